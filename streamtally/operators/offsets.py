@@ -251,12 +251,12 @@ def range_audit(ledger: DataFrame, log: DataFrame, extent: DataFrame) -> DataFra
     Range ends become +1/-1 events; a running sum over the sorted events of a slot gives the coverage
     depth of each elementary segment, and segment sizes in records come from ``count_below``.
     """
-    c = commits_with_previous(ledger).join(extent.select("topic", "partition", "smallest_offset"), ["topic", "partition"])
+    c = commits_with_previous(ledger).join(extent.select("topic", "partition", "smallest_offset"), ["topic", "partition"], "left")
     prev = F.when(F.col("has_prev"), F.col("prev_until_offset")).otherwise(F.col("smallest_offset"))
     c = c.withColumn("lo", prev)
     stats = c.groupBy(*SLOT).agg(
         F.count(F.lit(1)).alias("commits"),
-        F.sum(F.when(F.col("until_offset") < F.col("lo"), 1).otherwise(0)).cast("bigint").alias("rewinds"),
+        F.sum(F.when(F.coalesce(F.col("until_offset") < F.col("lo"), F.lit(False)), 1).otherwise(0)).cast("bigint").alias("rewinds"),
     )
     fwd = c.where(F.col("until_offset") > F.col("lo"))
     events = fwd.select(*SLOT, F.col("lo").alias("pos"), F.lit(1).alias("d")).unionByName(

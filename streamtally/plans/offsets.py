@@ -232,6 +232,23 @@ def ledger_range_audit(spark: SparkSession, base_dir: str) -> DataFrame:
     return O.range_audit(common.ledger(spark, base_dir), log, offset_extent(log))
 
 
+LEDGER_RANGE_AUDIT_SQL = f"""
+WITH {_COMMITS_SQL}, {_EXTENT_SQL},
+c AS (SELECT o.*, coalesce(o.prev, e.smallest_offset) AS lo FROM ordered o LEFT JOIN extent e USING (topic, "partition")),
+stats AS (SELECT topic, group_id, "partition", count(*) AS commits, count(*) FILTER (WHERE until_offset < lo) AS rewinds FROM c GROUP BY ALL),
+recs AS (SELECT DISTINCT topic, "partition", "offset" FROM log_records),
+cov AS (
+  SELECT c.topic, c.group_id, c."partition", r."offset", count(*) AS n
+  FROM c JOIN recs r ON r.topic = c.topic AND r."partition" = c."partition" AND r."offset" >= c.lo AND r."offset" < c.until_offset
+  WHERE c.until_offset > c.lo GROUP BY ALL
+),
+x AS (SELECT topic, group_id, "partition", count(*) AS consumed, count(*) FILTER (WHERE n >= 2) AS reconsumed FROM cov GROUP BY ALL)
+SELECT s.topic, s.group_id, s."partition", s.commits, s.rewinds,
+       coalesce(x.consumed, 0) AS consumed_records, coalesce(x.reconsumed, 0) AS reconsumed_records
+FROM stats s LEFT JOIN x USING (topic, group_id, "partition")
+"""
+
+
 def merge_positions(current: DataFrame, commits: DataFrame) -> DataFrame:
     """Upsert commits into a current-positions table: the winning commit per (topic, group, partition)."""
     return merge_by_key(

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from streamtally.functions.routing import constant_partition, key_hash_partition
 from streamtally.operators import publishing as P
 from streamtally.plans import common
+from streamtally.plans.duck import utf8_repair
 from streamtally.session import new_run_dir
 from streamtally.sinks.tables import append_rows
 
@@ -64,3 +65,18 @@ def publish_routed_messages(spark: SparkSession, base_dir: str, partitions: int
 def delivery_report(spark: SparkSession, base_dir: str) -> DataFrame:
     """Where each outgoing message landed, as ``partition---offset``, or ``send Fail``."""
     return P.delivery_report(common.outgoing(spark, base_dir), common.log(spark, base_dir))
+
+
+DELIVERY_REPORT_SQL = f"""
+WITH h AS (
+  SELECT topic, "partition", "offset", unnest(list_filter(headers, lambda x: x.key = 'msg_id')) AS h FROM log_records
+),
+land AS (SELECT topic, "partition", "offset", {utf8_repair('h.value')} AS t FROM h),
+first AS (
+  SELECT topic, t, arg_min("partition", ("partition", "offset")) AS p, arg_min("offset", ("partition", "offset")) AS o
+  FROM land GROUP BY ALL
+)
+SELECT m.msg_id, f.p AS "partition", f.o AS "offset",
+       coalesce(CAST(f.p AS VARCHAR) || '---' || CAST(f.o AS VARCHAR), 'send Fail') AS status
+FROM outgoing_messages m LEFT JOIN first f ON f.topic = m.topic AND f.t = CAST(m.msg_id AS VARCHAR)
+"""
