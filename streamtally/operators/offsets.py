@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from streamtally.functions.text import decode_utf8
 from streamtally.functions.timebuckets import floor_millis, floor_time
 from streamtally.session import checkpoint_root
 from streamtally.operators.records import OFFSET_CHUNK, distinct_records
@@ -297,3 +298,26 @@ def range_audit(ledger: DataFrame, log: DataFrame, extent: DataFrame) -> DataFra
         F.coalesce("consumed_records", F.lit(0)).cast("bigint").alias("consumed_records"),
         F.coalesce("reconsumed_records", F.lit(0)).cast("bigint").alias("reconsumed_records"),
     )
+
+
+def resume_starts(log: DataFrame, ledger: DataFrame, topic: str, group_id: str) -> DataFrame:
+    """Per partition of ``topic``: the group's position raised to the first offset, or the first offset."""
+    t = log.where(F.col("topic") == F.lit(topic))
+    ext = t.groupBy("topic", "partition").agg(F.min("offset").alias("smallest_offset"))
+    pos = lookup_positions(ledger, topic, group_id)
+    start = F.coalesce(F.greatest("until_offset", "smallest_offset"), F.col("smallest_offset"))
+    return ext.join(pos, "partition", "left").select("topic", "partition", start.alias("start_offset"))
+
+
+def resume_scan(log: DataFrame, ledger: DataFrame, topic: str, group_id: str) -> DataFrame:
+    """Decoded records the group still has to read: offset at or above its partition's start.
+
+    The start table has one row per partition of the topic, so it is broadcast to the scan.
+    """
+    starts = resume_starts(log, ledger, topic, group_id)
+    t = log.where(F.col("topic") == F.lit(topic))
+    recs = distinct_records(t, "key", "value", "timestamp").join(F.broadcast(starts), ["topic", "partition"])
+    recs = recs.where(F.col("offset") >= F.col("start_offset"))
+    return recs.select(
+        "partition", "offset", decode_utf8("key").alias("key"), decode_utf8("value").alias("value"), "timestamp"
+    )

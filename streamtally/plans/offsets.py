@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from streamtally.operators import offsets as O
 from streamtally.operators.records import offset_extent
 from streamtally.plans import common
+from streamtally.plans.duck import utf8_repair
 from streamtally.session import new_run_dir
 from streamtally.sinks.tables import append_rows, merge_by_key, overwrite_partitions
 
@@ -48,6 +49,22 @@ SELECT "partition", until_offset FROM positions WHERE topic = 'test' AND group_i
 """
 
 
+def resume_scan(spark: SparkSession, base_dir: str, topic: str = TEST_TOPIC, group_id: str = TEST_GROUP) -> DataFrame:
+    """The records a group still has to read, from its stored positions onward."""
+    return O.resume_scan(common.log(spark, base_dir), common.ledger(spark, base_dir), topic, group_id)
+
+
+RESUME_SCAN_SQL = f"""
+WITH {_POSITIONS_SQL},
+ext AS (SELECT "partition", min("offset") AS smallest FROM log_records WHERE topic = 'test' GROUP BY ALL),
+st AS (SELECT e."partition", coalesce(greatest(p.until_offset, e.smallest), e.smallest) AS start
+       FROM ext e LEFT JOIN positions p ON p.topic = 'test' AND p.group_id = 'test' AND p."partition" = e."partition"),
+r AS (SELECT DISTINCT "partition", "offset", key, value, "timestamp" FROM log_records WHERE topic = 'test')
+SELECT r."partition", r."offset", {utf8_repair('r.key')} AS key, {utf8_repair('r.value')} AS value, r."timestamp"
+FROM r JOIN st USING ("partition") WHERE r."offset" >= st.start
+"""
+
+
 def offset_store_export(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every group's current positions as cells keyed by ``topic:group_id``."""
     return O.export_cells(common.ledger(spark, base_dir))

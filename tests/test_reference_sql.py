@@ -33,6 +33,7 @@ CASES = [
     (records.retry_duplicates, records.RETRY_DUPLICATES_SQL),
     (records.key_activity_sessions, records.KEY_ACTIVITY_SESSIONS_SQL),
     (offsets.offset_lookup, offsets.OFFSET_LOOKUP_SQL),
+    (offsets.resume_scan, offsets.RESUME_SCAN_SQL),
     (offsets.offset_store_export, offsets.OFFSET_STORE_EXPORT_SQL),
     (offsets.offset_store_import, offsets.OFFSET_STORE_IMPORT_SQL),
     (offsets.migrate_offset_store, offsets.MIGRATE_OFFSET_STORE_SQL),
@@ -61,7 +62,8 @@ CASES = [
 ]
 
 FAST = {"whole_log_word_count", "late_records", "offset_gaps", "consumer_lag", "ledger_range_audit",
-        "land_message_log", "offset_store_import", "delivery_report", "key_activity_sessions"}
+        "land_message_log", "offset_store_import", "delivery_report", "key_activity_sessions", "resume_scan",
+        "word_count_by_key", "message_quality_audit", "retry_duplicates", "offset_rewinds", "partition_dump"}
 
 
 @pytest.mark.parametrize("job,sql", CASES, ids=[j.__name__ for j, _ in CASES])
