@@ -81,13 +81,18 @@ def delivery_report(outgoing: DataFrame, log: DataFrame) -> DataFrame:
     not matter because only the minimum landing is kept.
     """
     land = landings(log).where(parse_decimal_long(F.col("msg_text")).isNotNull())
-    first = land.groupBy("topic", "msg_text").agg(F.min(F.struct("partition", "offset")).alias("at"))
+    # Smallest (partition, offset) in two hash aggregations with fixed-width buffers.
+    per_part = land.groupBy("topic", "msg_text", "partition").agg(F.min("offset").alias("lo"))
+    first = per_part.groupBy("topic", "msg_text").agg(
+        F.min("partition").alias("first_partition"), F.min_by("lo", "partition").alias("first_offset")
+    )
     out = outgoing.select("msg_id", "topic", F.col("msg_id").cast("string").alias("msg_text")).join(
         first, ["topic", "msg_text"], "left"
     )
     status = F.coalesce(
-        F.concat(F.col("at.partition").cast("string"), F.lit("---"), F.col("at.offset").cast("string")), F.lit("send Fail")
+        F.concat(F.col("first_partition").cast("string"), F.lit("---"), F.col("first_offset").cast("string")),
+        F.lit("send Fail"),
     )
     return out.select(
-        "msg_id", F.col("at.partition").alias("partition"), F.col("at.offset").alias("offset"), status.alias("status")
+        "msg_id", F.col("first_partition").alias("partition"), F.col("first_offset").alias("offset"), status.alias("status")
     )

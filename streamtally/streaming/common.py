@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql import functions as F
 
 from streamtally.operators.records import KEY
@@ -29,10 +30,10 @@ def drop_landed_copies(stream: DataFrame, horizon: str | None = None) -> DataFra
     return stream.withWatermark("timestamp", horizon).dropDuplicatesWithinWatermark(KEY)
 
 
-def run_until_caught_up(
+def start_until_caught_up(
     stream: DataFrame, checkpoint: str, body: Callable[[DataFrame, int], None] | None = None, **sink
-) -> None:
-    """Run a query over everything available now, then stop (``trigger(availableNow=True)``).
+) -> StreamingQuery:
+    """Start a query that reads everything available now, then stops (``trigger(availableNow=True)``).
 
     With ``body`` the sink is ``foreachBatch``; otherwise ``sink`` holds ``format``, ``path``,
     ``partition_by`` and ``output_mode`` for a built-in sink.
@@ -45,10 +46,23 @@ def run_until_caught_up(
         if sink.get("partition_by"):
             w = w.partitionBy(*sink["partition_by"])
         w = w.option("path", sink["path"])
-    q = w.start()
-    q.awaitTermination()
-    if q.exception() is not None:
-        raise q.exception()
+    return w.start()
+
+
+def await_all(queries: list[StreamingQuery]) -> None:
+    """Wait for every query; raise the first failure."""
+    for q in queries:
+        q.awaitTermination()
+    for q in queries:
+        if q.exception() is not None:
+            raise q.exception()
+
+
+def run_until_caught_up(
+    stream: DataFrame, checkpoint: str, body: Callable[[DataFrame, int], None] | None = None, **sink
+) -> None:
+    """Run a query over everything available now and wait for it to stop."""
+    await_all([start_until_caught_up(stream, checkpoint, body, **sink)])
 
 
 def latest_per_key(df: DataFrame, key: list[str], order: str) -> DataFrame:

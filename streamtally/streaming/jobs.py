@@ -16,8 +16,8 @@ from streamtally.plans import common
 from streamtally.session import new_run_dir
 from streamtally.sources.tables import table_path
 from streamtally.streaming import resumable, stateful
-from streamtally.streaming.common import log_stream
-from streamtally.streaming.subscriptions import run_subscription
+from streamtally.streaming.common import await_all, log_stream
+from streamtally.streaming.subscriptions import start_subscription
 from streamtally.streaming.wordcounts import count_from_positions, read_interval_counts
 
 TEST_TOPIC = "test"
@@ -142,10 +142,11 @@ def subscription_word_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     subs = common.subscriptions(spark, base_dir)
     starts = start_positions(subs, common.ledger(spark, base_dir), offset_extent(log)).checkpoint(eager=True)
     groups = [r.group_id for r in subs.select("group_id").orderBy("group_id").toLocalIterator()]
-    for g in groups:
-        safe = "".join(ch if ch.isalnum() or ch in "-_" else "_" for ch in g)
+    running = []
+    for i, g in enumerate(groups):
         one = starts.where(F.col("group_id") == F.lit(g))
-        run_subscription(log_stream(spark, base_dir), one, f"{run}/out", f"{run}/groups/{safe}/checkpoint", g)
+        running.append(start_subscription(log_stream(spark, base_dir), one, f"{run}/out", f"{run}/groups/{i}/checkpoint", g))
+    await_all(running)
     counts = spark.read.parquet(f"{run}/out")
     return counts.groupBy("group_id", "word").agg(F.sum("count").cast("bigint").alias("count"))
 

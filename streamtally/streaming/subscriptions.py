@@ -8,12 +8,13 @@ no written batch exceeds the subscription's rate cap.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, Window
+from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql import functions as F
 
 from streamtally.functions.text import decode_utf8
 from streamtally.operators.words import explode_words
 from streamtally.sinks.tables import overwrite_partitions
-from streamtally.streaming.common import drop_landed_copies, run_until_caught_up
+from streamtally.streaming.common import drop_landed_copies, start_until_caught_up
 
 
 class CappedCountWriter:
@@ -38,9 +39,9 @@ class CappedCountWriter:
         overwrite_partitions(counts, self.out_dir, ["group_id", "micro_batch"])
 
 
-def run_subscription(stream: DataFrame, starts: DataFrame, out_dir: str, checkpoint: str, group_id: str) -> None:
-    """Run one group's stream; ``starts`` holds its topic, partitions, start_offset and cap settings."""
+def start_subscription(stream: DataFrame, starts: DataFrame, out_dir: str, checkpoint: str, group_id: str) -> StreamingQuery:
+    """Start one group's stream; ``starts`` holds its topic, partitions, start_offset and cap settings."""
     cap = (F.col("max_rate_per_partition").cast("bigint") * F.col("interval_s").cast("bigint")).alias("cap")
     s = starts.select("topic", "partition", "start_offset", cap)
     joined = stream.join(F.broadcast(s), ["topic", "partition"]).where(F.col("offset") >= F.col("start_offset"))
-    run_until_caught_up(drop_landed_copies(joined), checkpoint, CappedCountWriter(out_dir, group_id))
+    return start_until_caught_up(drop_landed_copies(joined), checkpoint, CappedCountWriter(out_dir, group_id))
