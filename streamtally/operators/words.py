@@ -72,10 +72,23 @@ def sliding_counts(log: DataFrame, size_s: int, slide_s: int) -> DataFrame:
     return fanned.groupBy("window_start", "word").agg(F.sum("count").cast("bigint").alias("count"))
 
 
-def top_words(counts: DataFrame, group: Sequence[str], k: int) -> DataFrame:
-    """Keep ranks 1..k per group: count descending, then word ascending in code point order."""
-    w = Window.partitionBy(*group).orderBy(F.col("count").desc(), F.col("word").asc())
-    ranked = counts.withColumn("rank", F.row_number().over(w).cast("int"))
+# Salt buckets for the first phase of a per-group top-k.
+TOP_K_SALTS = 64
+
+
+def top_words(counts: DataFrame, group: Sequence[str], k: int, salts: int = TOP_K_SALTS) -> DataFrame:
+    """Keep ranks 1..k per group: count descending, then word ascending in code point order.
+
+    Two phases, so a group with a huge vocabulary is never ranked in one task: words are spread over
+    ``salts`` buckets by hash and the top k of each bucket survive; the final ranking sees at most
+    ``salts x k`` rows per group. The order is total, so the result equals a single ranking.
+    """
+    order = [F.col("count").desc(), F.col("word").asc()]
+    salted = counts.withColumn("_salt", F.pmod(F.xxhash64("word"), F.lit(salts)))
+    first = Window.partitionBy(*group, "_salt").orderBy(*order)
+    survivors = salted.withColumn("_r", F.row_number().over(first)).where(F.col("_r") <= k).drop("_r", "_salt")
+    final = Window.partitionBy(*group).orderBy(*order)
+    ranked = survivors.withColumn("rank", F.row_number().over(final).cast("int"))
     return ranked.where(F.col("rank") <= k)
 
 

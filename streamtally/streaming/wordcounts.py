@@ -89,3 +89,31 @@ def count_from_positions(
     )
     s = drop_landed_copies(s.drop("start_offset"), dedup_horizon)
     run_until_caught_up(s, checkpoint, IntervalCountWriter(out_dir, seconds))
+
+
+def start_live_counts(
+    stream: DataFrame,
+    start_positions: DataFrame,
+    out_dir: str,
+    checkpoint: str,
+    topic: str,
+    seconds: int = 6,
+    interval: str = "6 seconds",
+):
+    """The continuous form: a micro-batch every ``interval`` of processing time, until stopped.
+
+    Returns the running ``StreamingQuery``; ``stop()`` it to end the job. Restarting with the same
+    checkpoint resumes after the last finished batch.
+    """
+    s = stream.where(F.col("topic") == F.lit(topic))
+    starts = F.broadcast(start_positions.select("topic", "partition", "start_offset"))
+    s = s.join(starts, ["topic", "partition"], "left").where(
+        F.col("start_offset").isNull() | (F.col("offset") >= F.col("start_offset"))
+    )
+    s = drop_landed_copies(s.drop("start_offset"))
+    return (
+        s.writeStream.foreachBatch(IntervalCountWriter(out_dir, seconds, show_preview=True))
+        .option("checkpointLocation", checkpoint)
+        .trigger(processingTime=interval)
+        .start()
+    )

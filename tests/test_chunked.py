@@ -78,3 +78,19 @@ def test_number_in_order(spark, chunk):
     for p in {r[1] for r in rows}:
         for i, o in enumerate(sorted(o for _, q, o, _ in rows if q == p)):
             assert got[(p, o)] == i
+
+
+@pytest.mark.parametrize("salts", [1, 2, 7, 64])
+def test_salted_top_words_equals_plain_ranking(spark, salts):
+    from streamtally.operators.words import top_words
+
+    rnd = random.Random(salts)
+    rows = [(g, f"w{rnd.randint(0, 40)}", rnd.randint(1, 6)) for g in range(3) for _ in range(80)]
+    agg = {}
+    for g, w, c in rows:
+        agg[(g, w)] = agg.get((g, w), 0) + c
+    df = spark.createDataFrame([(g, w, c) for (g, w), c in agg.items()], "g int, word string, count bigint")
+    got = {(r.g, r.rank): (r.word, r["count"]) for r in top_words(df, ["g"], 5, salts).collect()}
+    for g in range(3):
+        ranked = sorted(((w, c) for (h, w), c in agg.items() if h == g), key=lambda x: (-x[1], x[0]))[:5]
+        assert [got[(g, i + 1)] for i in range(len(ranked))] == ranked

@@ -178,3 +178,18 @@ def test_land_stream_rejects_files_without_log_columns(spark, scratch):
     pq.write_table(pa.table({"something": ["else"]}), os.path.join(src, "b.parquet"))
     with pytest.raises(Exception):
         stateful.land_stream(read_log_stream(spark, src), f"{scratch}/out", f"{scratch}/ck")
+
+
+def test_live_counts_with_processing_time_trigger(spark, scratch):
+    from streamtally.streaming.wordcounts import start_live_counts
+
+    src, out, ck = f"{scratch}/in", f"{scratch}/out", f"{scratch}/ck"
+    land(src, "a.parquet", [(0, 0, "old words", 0), (0, 1, "new new", 6)])
+    starts = spark.createDataFrame([("test", 0, 1)], "topic string, partition int, start_offset bigint")
+    q = start_live_counts(read_log_stream(spark, src), starts, out, ck, "test", interval="1 second")
+    try:
+        q.processAllAvailable()
+    finally:
+        q.stop()
+    got = {r.word: r["count"] for r in read_interval_counts(spark, out).collect()}
+    assert got == {"new": 2}
