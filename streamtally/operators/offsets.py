@@ -129,11 +129,6 @@ def import_cells(cells: DataFrame) -> tuple[DataFrame, DataFrame]:
     return good.select(*SLOT, "until_offset"), rejected
 
 
-def with_bounds(df: DataFrame, extent: DataFrame) -> DataFrame:
-    """Attach smallest_offset and end_offset of each (topic, partition)."""
-    return df.join(extent, ["topic", "partition"])
-
-
 def clamp(pos: Column, lo: Column, hi: Column) -> Column:
     return F.least(F.greatest(pos, lo), hi)
 

@@ -79,8 +79,10 @@ FROM positions
 
 
 def offset_store_import(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Current positions recovered from the cell store."""
-    positions, _ = O.import_cells(common.cells(spark, base_dir))
+    """Current positions recovered from the cell store; rejected row keys are quarantined with a reason."""
+    out = new_run_dir(spark, "offset_store_import")
+    positions, rejected = O.import_cells(common.cells(spark, base_dir))
+    rejected.write.mode("overwrite").parquet(f"{out}/rejected_row_keys")
     return positions
 
 

@@ -103,7 +103,9 @@ def stream_dedup_messages(spark: SparkSession, base_dir: str, topic: str = TEST_
 def mirror_topic(spark: SparkSession, base_dir: str, topic: str = TEST_TOPIC, target: str = "test-mirror", partitions: int = 6) -> DataFrame:
     """Topic ``test`` copied into ``test-mirror`` with key-hash routing and gap-free offsets."""
     run = new_run_dir(spark, "mirror_topic")
-    stateful.mirror(log_stream(spark, base_dir), f"{run}/out", f"{run}/checkpoint", topic, target, partitions)
+    for _ in range(2):
+        # The second run restarts on the same checkpoint: it finds nothing new and publishes nothing twice.
+        stateful.mirror(log_stream(spark, base_dir), f"{run}/out", f"{run}/checkpoint", topic, target, partitions)
     return spark.read.parquet(f"{run}/out/records").select("src_partition", "src_offset", "partition", "offset", "key", "value")
 
 
