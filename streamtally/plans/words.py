@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from streamtally.functions.normalize import normalized_words
+from streamtally.functions.normalize import needs_nfc, normalized_words
 from streamtally.functions.text import decode_utf8
 from streamtally.functions.timebuckets import floor_time
 from streamtally.operators import words as W
@@ -191,6 +191,9 @@ FROM texts WHERE text IS NOT NULL GROUP BY topic
 
 def normalized_word_count(spark: SparkSession, base_dir: str) -> DataFrame:
     """Counts of canonical word forms: NFC, White_Space splitting, edge punctuation stripped, lower case."""
-    recs = distinct_records(common.log(spark, base_dir), "value")
-    words = recs.select(F.explode(normalized_words(decode_utf8("value"))).alias("word"))
+    recs = distinct_records(common.log(spark, base_dir), "value").select(decode_utf8("value").alias("text"))
+    # Only text with characters NFC could change goes through Python; the rest stays in the JVM.
+    sensitive = recs.where(needs_nfc(F.col("text"))).select(F.explode(normalized_words(F.col("text"))).alias("word"))
+    plain = recs.where(~needs_nfc(F.col("text"))).select(F.explode(normalized_words(F.col("text"), composed=True)).alias("word"))
+    words = sensitive.unionByName(plain)
     return words.groupBy("word").agg(F.count(F.lit(1)).alias("count"))

@@ -155,3 +155,51 @@ def test_watermarked_windows_never_exceed_exact(spark, small_dir):
     exact = words.interval_word_count(spark, small_dir)
     j = got.join(exact.withColumnRenamed("count", "exact").withColumnRenamed("batch_start", "window_start"), ["window_start", "word"], "left")
     assert j.where(F.col("exact").isNull() | (F.col("count") > F.col("exact"))).count() == 0
+
+
+WHITE_SPACE = "\t\n\x0b\x0c\r \x85\xa0\u1680" + "".join(chr(c) for c in range(0x2000, 0x200B)) + "\u2028\u2029\u202f\u205f\u3000"
+
+
+def _normalized(text):
+    import re
+    import unicodedata
+
+    out = []
+    for piece in re.split("[" + re.escape(WHITE_SPACE) + "]+", unicodedata.normalize("NFC", text)):
+        a, b = 0, len(piece)
+        while a < b and unicodedata.category(piece[a]).startswith("P"):
+            a += 1
+        while b > a and unicodedata.category(piece[b - 1]).startswith("P"):
+            b -= 1
+        w = piece[a:b].lower()
+        if w:
+            out.append(w)
+    return out
+
+
+def test_normalized_word_count_matches_python(spark, small_dir):
+    want = Counter()
+    for r in _records(small_dir):
+        if r["value"] is not None:
+            want.update(_normalized(bytes(r["value"]).decode("utf-8", "replace")))
+    got = {r.word: r["count"] for r in words.normalized_word_count(spark, small_dir).collect()}
+    assert got == dict(want)
+
+
+def test_nfc_prefilter_leaves_only_composed_text():
+    import random
+    import re
+    import unicodedata
+
+    from streamtally.functions.normalize import nfc_stable_class
+
+    cls = re.compile(re.sub(r"\\x\{([0-9A-F]+)\}", lambda m: "\\U%08x" % int(m.group(1), 16), nfc_stable_class()))
+    rnd = random.Random(1)
+    from streamtally.functions.normalize import CANDIDATE_STABLE_BLOCKS
+
+    pool = [chr(rnd.randint(a, b)) for a, b in CANDIDATE_STABLE_BLOCKS for _ in range(400)]
+    pool += [chr(c) for c in range(0x20, 0x3400) if not (0xD800 <= c <= 0xDFFF)][::7]
+    for _ in range(20000):
+        s = "".join(rnd.choice(pool) for _ in range(rnd.randint(1, 4)))
+        if not cls.search(s):
+            assert unicodedata.normalize("NFC", s) == s, repr(s)
