@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from streamtally.functions.text import decode_utf8
 from streamtally.functions.timebuckets import floor_millis, floor_time
-from streamtally.session import checkpoint_root
+from streamtally.session import cut_lineage
 from streamtally.operators.records import OFFSET_CHUNK, distinct_records
 from streamtally.operators.sequence import count_below, previous_in_order, running_sum_through
 
@@ -252,8 +252,7 @@ def range_audit(ledger: DataFrame, log: DataFrame, extent: DataFrame) -> DataFra
     prev = F.when(F.col("has_prev"), F.col("prev_until_offset")).otherwise(F.col("smallest_offset"))
     # Commit-sized intermediates are checkpointed: each ordered step joins a per-chunk summary back
     # onto its input, and cutting the lineage keeps the plan linear instead of nesting those joins.
-    checkpoint_root(ledger.sparkSession)
-    c = c.withColumn("lo", prev).checkpoint(eager=True)
+    c = cut_lineage(c.withColumn("lo", prev))
     stats = c.groupBy(*SLOT).agg(
         F.count(F.lit(1)).alias("commits"),
         F.sum(F.when(F.coalesce(F.col("until_offset") < F.col("lo"), F.lit(False)), 1).otherwise(0)).cast("bigint").alias("rewinds"),
@@ -263,20 +262,22 @@ def range_audit(ledger: DataFrame, log: DataFrame, extent: DataFrame) -> DataFra
         fwd.select(*SLOT, F.col("until_offset").alias("pos"), F.lit(-1).alias("d"))
     )
     events = events.groupBy(*SLOT, "pos").agg(F.sum("d").alias("d"))
-    depth = running_sum_through(events, SLOT, "pos", "d", OFFSET_CHUNK).checkpoint(eager=True)
+    depth = cut_lineage(running_sum_through(events, SLOT, "pos", "d", OFFSET_CHUNK))
     # Each event row, paired with the previous one, closes the segment [prev_pos, pos) whose
     # coverage depth is the running sum through prev_pos.
     nxt = previous_in_order(depth.select(*SLOT, "pos", "depth"), SLOT, "pos", ["pos", "depth"], OFFSET_CHUNK)
-    segs = nxt.where(F.col("has_prev") & (F.col("prev_depth") > 0)).select(
-        *SLOT, F.col("prev_pos").alias("a"), F.col("pos").alias("b"), F.col("prev_depth").alias("depth")
-    ).checkpoint(eager=True)
+    segs = cut_lineage(
+        nxt.where(F.col("has_prev") & (F.col("prev_depth") > 0)).select(
+            *SLOT, F.col("prev_pos").alias("a"), F.col("pos").alias("b"), F.col("prev_depth").alias("depth")
+        )
+    )
     recs = distinct_records(log)
     pts = (
         segs.select("topic", "partition", F.col("a").alias("pos"), "group_id")
         .unionByName(segs.select("topic", "partition", F.col("b").alias("pos"), "group_id"))
         .distinct()
     )
-    below = count_below(recs, pts, OFFSET_CHUNK).checkpoint(eager=True)
+    below = cut_lineage(count_below(recs, pts, OFFSET_CHUNK))
     ba = below.select("topic", "partition", "group_id", F.col("pos").alias("a"), F.col("below").alias("below_a"))
     bb = below.select("topic", "partition", "group_id", F.col("pos").alias("b"), F.col("below").alias("below_b"))
     sized = segs.join(ba, ["topic", "partition", "group_id", "a"]).join(bb, ["topic", "partition", "group_id", "b"])

@@ -9,7 +9,7 @@ from streamtally.operators import offsets as O
 from streamtally.operators.records import offset_extent
 from streamtally.plans import common
 from streamtally.plans.duck import utf8_repair
-from streamtally.session import new_run_dir
+from streamtally.session import cut_lineage, new_run_dir
 from streamtally.sinks.tables import append_rows, merge_by_key, overwrite_partitions
 
 TEST_TOPIC = "test"
@@ -200,6 +200,22 @@ LEFT JOIN positions p ON p.topic = s.topic AND p.group_id = s.group_id AND p."pa
 """
 
 
+def kafka_start_offsets(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per subscription, the ``startingOffsets`` JSON that starts a Kafka stream where the group starts.
+
+    Every partition of the topic is named (Spark's Kafka source requires it), with the offset chosen
+    by the subscription's start rule.
+    """
+    log = common.log(spark, base_dir)
+    s = O.start_positions(common.subscriptions(spark, base_dir), common.ledger(spark, base_dir), offset_extent(log))
+    per_group = s.groupBy("group_id", "topic").agg(
+        F.map_from_entries(F.array_sort(F.collect_list(F.struct(F.col("partition").cast("string"), "start_offset")))).alias("m")
+    )
+    return per_group.select(
+        "group_id", "topic", F.to_json(F.create_map(F.col("topic"), F.col("m"))).alias("starting_offsets")
+    )
+
+
 def catch_up_plan(spark: SparkSession, base_dir: str) -> DataFrame:
     log = common.log(spark, base_dir)
     return O.catch_up_plan(common.subscriptions(spark, base_dir), common.ledger(spark, base_dir), offset_extent(log))
@@ -289,7 +305,7 @@ def upsert_positions(spark: SparkSession, table_path: str, commits: DataFrame) -
         if "PATH_NOT_FOUND" not in str(e) and "Path does not exist" not in str(e):
             raise
         current = spark.createDataFrame([], O.current_positions(commits).schema)
-    merged = merge_positions(current, commits).checkpoint(eager=True)
+    merged = cut_lineage(merge_positions(current, commits))
     overwrite_partitions(merged, table_path, ["topic", "group_id"])
 
 

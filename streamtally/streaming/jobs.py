@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from streamtally.operators.offsets import lookup_positions, start_positions
 from streamtally.operators.records import offset_extent
 from streamtally.plans import common
-from streamtally.session import new_run_dir
+from streamtally.session import cut_lineage, new_run_dir
 from streamtally.sources.tables import table_path
 from streamtally.streaming import resumable, stateful
 from streamtally.streaming.common import await_all, log_stream
@@ -36,7 +36,7 @@ def live_start_positions(log: DataFrame, topic: str, at: str) -> DataFrame:
 def live_word_count(spark: SparkSession, base_dir: str, topic: str = TEST_TOPIC, at: str = LIVE_START) -> DataFrame:
     """Per-interval counts of records that arrive after a job started at the latest offsets."""
     run = new_run_dir(spark, "live_word_count")
-    starts = live_start_positions(common.log(spark, base_dir), topic, at).checkpoint(eager=True)
+    starts = cut_lineage(live_start_positions(common.log(spark, base_dir), topic, at))
     count_from_positions(log_stream(spark, base_dir), starts, f"{run}/out", f"{run}/checkpoint", topic, 6, "all")
     return read_interval_counts(spark, f"{run}/out")
 
@@ -49,7 +49,7 @@ def group_word_count(spark: SparkSession, base_dir: str, topic: str = TEST_TOPIC
     """
     run = new_run_dir(spark, "group_word_count")
     pos = lookup_positions(common.ledger(spark, base_dir), topic, group_id)
-    starts = pos.select(F.lit(topic).alias("topic"), "partition", F.col("until_offset").alias("start_offset")).checkpoint(eager=True)
+    starts = cut_lineage(pos.select(F.lit(topic).alias("topic"), "partition", F.col("until_offset").alias("start_offset")))
     checkpoint = f"{run}/groups/{group_id}/checkpoint"
     for _ in range(2):
         count_from_positions(log_stream(spark, base_dir, 1), starts, f"{run}/out", checkpoint, topic, 6, "none")
@@ -113,7 +113,8 @@ def streaming_lag_monitor(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per micro-batch, each group's stored position against the log end seen so far."""
     run = new_run_dir(spark, "streaming_lag_monitor")
     stateful.lag_monitor(log_stream(spark, base_dir), table_path(base_dir, "offset_ledger"), f"{run}/out", f"{run}/checkpoint")
-    return spark.read.parquet(f"{run}/out/lag")
+    lag = spark.read.parquet(f"{run}/out/lag")
+    return lag.select("micro_batch", "topic", "group_id", "partition", "position", "end_offset", "offset_lag")
 
 
 def stream_land_log(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -142,7 +143,7 @@ def subscription_word_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     run = new_run_dir(spark, "subscription_word_counts")
     log = common.log(spark, base_dir)
     subs = common.subscriptions(spark, base_dir)
-    starts = start_positions(subs, common.ledger(spark, base_dir), offset_extent(log)).checkpoint(eager=True)
+    starts = cut_lineage(start_positions(subs, common.ledger(spark, base_dir), offset_extent(log)))
     groups = [r.group_id for r in subs.select("group_id").orderBy("group_id").toLocalIterator()]
     running = []
     for i, g in enumerate(groups):

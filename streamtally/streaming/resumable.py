@@ -14,6 +14,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from streamtally.session import cut_lineage
+
 from streamtally.operators.offsets import lookup_positions
 from streamtally.operators.records import distinct_records, offset_extent
 from streamtally.operators.words import explode_words
@@ -73,14 +75,14 @@ def run_resumable_count(
     the ledger table itself). The start state is one row per partition and is checkpointed, so later
     appends to the ledger cannot change the batches of this run.
     """
-    state = start_state(log, ledger, topic, group_id).checkpoint(eager=True)
+    state = cut_lineage(start_state(log, ledger, topic, group_id))
     batches = capped_batches(log, state, topic, cap)
     overwrite_partitions(batch_counts(batches), f"{out_dir}/counts", ["batch_id"])
     written = spark.read.parquet(f"{out_dir}/counts")
     rank = F.row_number().over(Window.partitionBy("batch_id").orderBy(F.col("count").desc(), F.col("word").asc()))
     preview = written.withColumn("rank", rank.cast("int")).where(F.col("rank") <= PREVIEW_ROWS)
     overwrite_partitions(preview, f"{out_dir}/preview", ["batch_id"])
-    commits = batch_commits(batches, group_id).checkpoint(eager=True)
+    commits = cut_lineage(batch_commits(batches, group_id))
     seqs = [r.commit_seq for r in commits.select("commit_seq").distinct().orderBy("commit_seq").toLocalIterator()]
     for seq in seqs:
         one = commits.where(F.col("commit_seq") == F.lit(seq)).withColumn("committed_at", F.current_timestamp())

@@ -13,6 +13,7 @@ from streamtally.operators.offsets import current_positions
 from streamtally.operators.sequence import number_in_order
 from streamtally.operators.words import explode_words
 from streamtally.sinks.tables import overwrite_partitions
+from streamtally.session import cut_lineage
 from streamtally.sources.tables import read_ledger
 from streamtally.streaming.common import drop_landed_copies, latest_per_key, run_until_caught_up
 
@@ -213,13 +214,12 @@ class DailyTotalsMerger:
         done = current.where(F.col("last_batch") >= F.lit(batch_id)).select("topic", "day").distinct()
         todo = counts.join(done, ["topic", "day"], "left_anti")
         cur = current.join(todo.select("topic", "day").distinct(), ["topic", "day"], "left_semi")
-        merged = (
+        merged = cut_lineage(
             cur.select("topic", "day", "word", F.col("count").alias("n"))
             .unionByName(todo)
             .groupBy("topic", "day", "word")
             .agg(F.sum("n").cast("bigint").alias("count"))
             .withColumn("last_batch", F.lit(batch_id).cast("bigint"))
-            .checkpoint(eager=True)
         )
         overwrite_partitions(merged, self.table, ["topic", "day"])
 

@@ -203,3 +203,20 @@ def test_nfc_prefilter_leaves_only_composed_text():
         s = "".join(rnd.choice(pool) for _ in range(rnd.randint(1, 4)))
         if not cls.search(s):
             assert unicodedata.normalize("NFC", s) == s, repr(s)
+
+
+def test_kafka_start_offsets_round_trip(spark, small_dir):
+    import json
+
+    from streamtally.plans import offsets
+
+    starts = {(r.group_id, r.partition): r.start_offset for r in offsets.subscription_start_positions(spark, small_dir).collect()}
+    rows = offsets.kafka_start_offsets(spark, small_dir).collect()
+    seen = set()
+    for r in rows:
+        js = json.loads(r.starting_offsets)
+        assert list(js) == [r.topic]
+        for p, off in js[r.topic].items():
+            assert starts[(r.group_id, int(p))] == off
+            seen.add((r.group_id, int(p)))
+    assert seen == set(starts)

@@ -24,3 +24,18 @@ def test_read_options_modes():
 def test_write_options_ack_all_no_retries():
     w = kafka_write_options("b:9092")
     assert w["kafka.acks"] == "all" and w["kafka.retries"] == "0"
+
+
+def test_recommended_settings_apply(spark):
+    from streamtally.session import RECOMMENDED_SETTINGS, apply_recommended_settings
+
+    before = {k: spark.conf.get(k, None) for k in RECOMMENDED_SETTINGS}
+    try:
+        apply_recommended_settings(spark)
+        assert all(spark.conf.get(k) == v for k, v in RECOMMENDED_SETTINGS.items())
+    finally:
+        for k, v in before.items():
+            if v is None:
+                spark.conf.unset(k)
+            else:
+                spark.conf.set(k, v)
