@@ -130,6 +130,7 @@ def import_cells(cells: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 
 def clamp(pos: Column, lo: Column, hi: Column) -> Column:
+    """Bound ``pos`` to [lo, hi]."""
     return F.least(F.greatest(pos, lo), hi)
 
 

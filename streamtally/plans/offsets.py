@@ -147,6 +147,7 @@ FROM slots s
 
 
 def offset_rewinds(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Commits that moved a group's position backwards, with the position they replaced."""
     return O.rewinds(common.ledger(spark, base_dir))
 
 
@@ -157,6 +158,7 @@ SELECT topic, group_id, "partition", commit_seq, prev AS previous_until, until_o
 
 
 def consumption_progress(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per group and UTC hour of commit time, commits and offsets advanced."""
     return O.progress_per_hour(common.ledger(spark, base_dir))
 
 
@@ -170,6 +172,7 @@ FROM ordered GROUP BY ALL
 
 
 def stale_positions(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Current positions below a partition's first offset or past its end (data removed or rewritten)."""
     log = common.log(spark, base_dir)
     return O.stale_positions(common.ledger(spark, base_dir), offset_extent(log))
 
@@ -217,6 +220,7 @@ def kafka_start_offsets(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def catch_up_plan(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Capped batches and seconds each stored-position subscription needs per partition to reach the end."""
     log = common.log(spark, base_dir)
     return O.catch_up_plan(common.subscriptions(spark, base_dir), common.ledger(spark, base_dir), offset_extent(log))
 

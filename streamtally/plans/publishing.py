@@ -17,6 +17,7 @@ PUBLISHED_COLUMNS = ["msg_id", "topic", "partition", "offset", "key", "value", "
 
 
 def encode_messages(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Outgoing messages in wire form: key and value as UTF-8 bytes."""
     return P.encode_messages(common.outgoing(spark, base_dir))
 
 

@@ -127,6 +127,7 @@ FROM (SELECT DISTINCT "offset", key, value FROM log_records WHERE topic = 'test'
 
 
 def partition_offset_bounds(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Earliest and end offsets, record counts and time range of every topic partition."""
     return R.partition_bounds(common.log(spark, base_dir))
 
 
@@ -178,6 +179,7 @@ FROM h WHERE high IS NOT NULL AND epoch_us(high) - epoch_us("timestamp") > 60000
 
 
 def partition_throughput(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Records and bytes per topic partition and minute, to size batch intervals and rate caps."""
     return R.throughput_per_minute(common.log(spark, base_dir))
 
 
@@ -189,6 +191,7 @@ FROM (SELECT DISTINCT topic, "partition", "offset", "timestamp", value FROM log_
 
 
 def key_skew(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Records per message key within each topic, its share and the partitions holding it: hot keys."""
     return R.key_skew(common.log(spark, base_dir))
 
 
@@ -200,6 +203,7 @@ SELECT topic, key, records, records / sum(records) OVER (PARTITION BY topic) AS
 
 
 def message_quality_audit(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per topic, records, repeated rows and the kinds of dirty bodies a word count meets."""
     return R.quality_audit(common.log(spark, base_dir))
 
 
@@ -218,6 +222,7 @@ FROM r GROUP BY topic
 
 
 def retry_duplicates(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Messages that landed more than once (retried sends), found by their msg_id header."""
     return R.retry_duplicates(common.log(spark, base_dir))
 
 

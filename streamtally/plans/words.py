@@ -48,6 +48,7 @@ SELECT word, count(*) AS "count" FROM tokens GROUP BY word
 
 
 def word_count_by_topic(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Words per topic over the whole log."""
     return W.count_words(common.log(spark, base_dir), ["topic"])
 
 
@@ -58,6 +59,7 @@ SELECT topic, word, count(*) AS "count" FROM tokens GROUP BY topic, word
 
 
 def word_count_by_partition(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Words per topic partition, the unit a consumer reads and its offsets track."""
     return W.count_words(common.log(spark, base_dir), ["topic", "partition"])
 
 
@@ -146,6 +148,7 @@ SELECT topic, hour_start, rank, word, "count" FROM r WHERE rank <= 5
 
 
 def distinct_words_per_minute(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Vocabulary size per topic and UTC minute: records, tokens and distinct words."""
     return W.vocabulary_per_minute(common.log(spark, base_dir))
 
 
@@ -178,6 +181,7 @@ FROM t GROUP BY word
 
 
 def message_length_stats(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Body length per topic in code points and in tokens."""
     return W.message_length_stats(common.log(spark, base_dir))
 
 

@@ -28,6 +28,7 @@ def overwrite_partitions(df: DataFrame, path: str, partition_by: Sequence[str])
 
 
 def append_rows(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
+    """Append ``df`` as Parquet, optionally partitioned."""
     w = df.write.mode("append")
     if partition_by:
         w = w.partitionBy(*partition_by)

@@ -66,3 +66,25 @@ def kafka_write_options(bootstrap_servers: str, acks: str = "all", retries: int
         "kafka.retries": str(int(retries)),
         "kafka.enable.idempotence": "false",
     }
+
+
+def kafka_log_columns(raw):
+    """Spark's Kafka source columns renamed to the log schema (``timestampType`` -> ``timestamp_type``)."""
+    from pyspark.sql import functions as F
+
+    return raw.select(
+        "topic",
+        "partition",
+        "offset",
+        "key",
+        "value",
+        "timestamp",
+        F.col("timestampType").alias("timestamp_type"),
+        "headers",
+    )
+
+
+def read_kafka_log_stream(spark, options: dict[str, str]):
+    """A Kafka topic as a log stream with headers (needs the ``spark-sql-kafka`` package)."""
+    raw = spark.readStream.format("kafka").options(**options).option("includeHeaders", "true").load()
+    return kafka_log_columns(raw)

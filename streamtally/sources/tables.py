@@ -22,29 +22,35 @@ def table_path(base_dir: str, name: str) -> str:
 
 
 def read_log(spark: SparkSession, path: str) -> DataFrame:
+    """The landed log with the fixed log schema."""
     return spark.read.schema(LOG_SCHEMA).parquet(path)
 
 
 def read_ledger(spark: SparkSession, path: str) -> DataFrame:
+    """The offset ledger with its fixed schema."""
     return spark.read.schema(LEDGER_SCHEMA).parquet(path)
 
 
 def read_cells(spark: SparkSession, path: str) -> DataFrame:
+    """The offset cells with their fixed schema."""
     return spark.read.schema(CELLS_SCHEMA).parquet(path)
 
 
 def read_outgoing(spark: SparkSession, path: str) -> DataFrame:
+    """Outgoing messages with their fixed schema."""
     return spark.read.schema(OUTGOING_SCHEMA).parquet(path)
 
 
 def read_subscriptions(spark: SparkSession, path: str) -> DataFrame:
+    """Consumer settings with their fixed schema."""
     return spark.read.schema(SUBSCRIPTIONS_SCHEMA).parquet(path)
 
 
 def read_log_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """The log as a file stream of Parquet files with the fixed log schema (no inference).
 
-    Files must arrive in offset order within each partition, as a broker appends them.
+    ``path`` may be a folder or a glob. Each file is read once per checkpoint; new files are picked up
+    in modification-time order, at most ``max_files_per_trigger`` per micro-batch.
     """
     reader = spark.readStream.schema(LOG_SCHEMA).option("mergeSchema", "false")
     if max_files_per_trigger is not None:

@@ -51,6 +51,7 @@ def capped_batches(log: DataFrame, state: DataFrame, topic: str, cap: int) -> Da
 
 
 def batch_counts(batches: DataFrame) -> DataFrame:
+    """Word counts per capped batch."""
     texts = batches.select("batch_id", decode_utf8("value").alias("text"))
     return explode_words(texts).groupBy("batch_id", "word").agg(F.count(F.lit(1)).alias("count"))
 
@@ -90,6 +91,7 @@ def run_resumable_count(
 
 
 def read_commits(spark: SparkSession, commits_path: str) -> DataFrame:
+    """Ledger rows appended by the runner."""
     return spark.read.schema(LEDGER_SCHEMA).parquet(commits_path)
 
 

@@ -36,6 +36,7 @@ def running_totals(stream: DataFrame, out_dir: str, checkpoint: str, topic: str,
 
 
 def read_running_totals(spark: SparkSession, out_dir: str) -> DataFrame:
+    """Final totals: the latest update of each word."""
     u = spark.read.parquet(f"{out_dir}/updates")
     return latest_per_key(u, ["word"], "micro_batch").select("word", F.col("total").cast("bigint").alias("total"), "last_batch_start")
 
@@ -72,6 +73,7 @@ def first_landing_per_message(stream: DataFrame, out_dir: str, checkpoint: str,
 
 
 def read_first_landings(spark: SparkSession, out_dir: str) -> DataFrame:
+    """Records without msg_id plus the current first landing of every msg_id."""
     ids = latest_per_key(spark.read.parquet(f"{out_dir}/ids"), ["msg_id"], "micro_batch").select("partition", "offset", "msg_id")
     plain = spark.read.parquet(f"{out_dir}/plain").select("partition", "offset", F.col("msg_id").cast("bigint"))
     return ids.unionByName(plain)
@@ -129,6 +131,7 @@ class MirrorWriter:
 
 
 def mirror(stream: DataFrame, out_dir: str, checkpoint: str, topic: str, target_topic: str, partitions: int = 6) -> None:
+    """Copy ``topic`` into ``target_topic`` with key-hash routing and gap-free offsets per partition."""
     s = drop_landed_copies(stream.where(F.col("topic") == F.lit(topic)))
     run_until_caught_up(s, checkpoint, MirrorWriter(out_dir, target_topic, partitions))
 
@@ -225,4 +228,5 @@ class DailyTotalsMerger:
 
 
 def daily_totals(stream: DataFrame, table: str, checkpoint: str) -> None:
+    """Merge every micro-batch's counts into the daily totals table, at most once per batch."""
     run_until_caught_up(drop_landed_copies(stream), checkpoint, DailyTotalsMerger(table))

@@ -39,3 +39,20 @@ def test_recommended_settings_apply(spark):
                 spark.conf.unset(k)
             else:
                 spark.conf.set(k, v)
+
+
+def test_kafka_columns_map_onto_the_log_schema(spark):
+    import datetime as dt
+
+    from streamtally.sources.kafka import kafka_log_columns
+    from streamtally.sources.schemas import LOG_SCHEMA
+
+    # A made-up row shaped like Spark's Kafka source output.
+    raw = spark.createDataFrame(
+        [(b"k", b"v", "test", 0, 5, dt.datetime(2026, 3, 2), 0, [("msg_id", b"7")])],
+        "key binary, value binary, topic string, partition int, offset bigint, timestamp timestamp, "
+        "timestampType int, headers array<struct<key:string,value:binary>>",
+    )
+    out = kafka_log_columns(raw)
+    assert [f.name for f in out.schema.fields] == [f.name for f in LOG_SCHEMA.fields]
+    assert [f.dataType for f in out.schema.fields] == [f.dataType for f in LOG_SCHEMA.fields]
