@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 
 def constant_partition(partition: int = 0) -> Column:
-    """Every message to one partition (the routing rule of the original producer: partition 0)."""
+    """Every message to one partition (the default rule sends everything to partition 0)."""
     return F.lit(partition).cast("int")
 
 

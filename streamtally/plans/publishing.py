@@ -53,7 +53,7 @@ SELECT m.msg_id, m.topic, m."partition",
        [{{'key': 'msg_id', 'value': encode(CAST(m.msg_id AS VARCHAR))}}] AS headers
 FROM m LEFT JOIN ends e ON e.topic = m.topic AND e."partition" = m."partition"
 """
-# Publish time is open, so the reference leaves out the timestamp column.
+# Publish time is set when the job runs, so this query leaves out the timestamp column.
 PUBLISH_MESSAGES_SQL = PUBLISH_SQL_TEMPLATE.format(rule="0")
 
 

@@ -1,4 +1,4 @@
-"""Per-batch word counts from a stream, the reference's count jobs.
+"""Per-batch word counts from a stream: each micro-batch counted on its own, as a DStream count job does.
 
 The count of a micro-batch is computed inside ``foreachBatch``, so counts reset every batch (a
 streaming ``groupBy().count()`` would carry running totals instead). Each micro-batch writes its own
