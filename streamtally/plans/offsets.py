@@ -10,6 +10,8 @@ from streamtally.operators.records import offset_extent
 from streamtally.plans import common
 from streamtally.plans.duck import utf8_repair
 from streamtally.session import cut_lineage, new_run_dir
+from streamtally.sources.schemas import LEDGER_SCHEMA
+from streamtally.sources.tables import read_parquet_or_empty
 from streamtally.sinks.tables import append_rows, merge_by_key, overwrite_partitions
 
 TEST_TOPIC = "test"
@@ -113,7 +115,7 @@ def migrate_offset_store(spark: SparkSession, base_dir: str) -> DataFrame:
     rows, rejected = O.migrate_cells(common.cells(spark, base_dir), common.ledger(spark, base_dir))
     append_rows(rows.withColumn("committed_at", F.current_timestamp()), f"{out}/ledger_appended")
     rejected.write.mode("overwrite").parquet(f"{out}/rejected_row_keys")
-    return spark.read.parquet(f"{out}/ledger_appended").select(*O.SLOT, "until_offset", "commit_seq")
+    return read_parquet_or_empty(spark, f"{out}/ledger_appended", LEDGER_SCHEMA).select(*O.SLOT, "until_offset", "commit_seq")
 
 
 MIGRATE_OFFSET_STORE_SQL = f"""
@@ -251,7 +253,7 @@ def rewind_group_to_time(
     out = new_run_dir(spark, "rewind_group_to_time")
     rows = O.rewind_to_time(common.log(spark, base_dir), common.ledger(spark, base_dir), topic, group_id, at)
     append_rows(rows.withColumn("committed_at", F.current_timestamp()), f"{out}/ledger_appended")
-    return spark.read.parquet(f"{out}/ledger_appended").select(*O.SLOT, "until_offset", "commit_seq")
+    return read_parquet_or_empty(spark, f"{out}/ledger_appended", LEDGER_SCHEMA).select(*O.SLOT, "until_offset", "commit_seq")
 
 
 REWIND_GROUP_TO_TIME_SQL = """
@@ -302,13 +304,8 @@ def upsert_positions(spark: SparkSession, table_path: str, commits: DataFrame) -
     checkpointed (cutting the read of the table from the plan) and then overwrite those partitions.
     """
     touched = commits.select("topic", "group_id").distinct()
-    try:
-        current = spark.read.parquet(table_path).select(*O.SLOT, "until_offset", "commit_seq", "committed_at")
-        current = current.join(touched, ["topic", "group_id"], "left_semi")
-    except Exception as e:
-        if "PATH_NOT_FOUND" not in str(e) and "Path does not exist" not in str(e):
-            raise
-        current = spark.createDataFrame([], O.current_positions(commits).schema)
+    current = read_parquet_or_empty(spark, table_path, LEDGER_SCHEMA).select(*O.SLOT, "until_offset", "commit_seq", "committed_at")
+    current = current.join(touched, ["topic", "group_id"], "left_semi")
     merged = cut_lineage(merge_positions(current, commits))
     overwrite_partitions(merged, table_path, ["topic", "group_id"])
 
@@ -319,7 +316,8 @@ def positions_upsert(spark: SparkSession, base_dir: str) -> DataFrame:
     ledger = common.ledger(spark, base_dir)
     upsert_positions(spark, f"{out}/positions", ledger)
     upsert_positions(spark, f"{out}/positions", ledger)
-    return spark.read.parquet(f"{out}/positions").select(*O.SLOT, "until_offset", "commit_seq", "committed_at")
+    positions = read_parquet_or_empty(spark, f"{out}/positions", LEDGER_SCHEMA)
+    return positions.select(*O.SLOT, "until_offset", "commit_seq", "committed_at")
 
 
 POSITIONS_UPSERT_SQL = f"""

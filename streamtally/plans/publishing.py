@@ -11,8 +11,13 @@ from streamtally.plans import common
 from streamtally.plans.duck import utf8_repair
 from streamtally.session import new_run_dir
 from streamtally.sinks.tables import append_rows
+from streamtally.sources.tables import read_parquet_or_empty
 
 HASH_PARTITIONS = 6
+PUBLISHED_SCHEMA = (
+    "msg_id bigint, topic string, partition int, offset bigint, key binary, value binary, timestamp timestamp, "
+    "headers array<struct<key:string,value:binary>>"
+)
 PUBLISHED_COLUMNS = ["msg_id", "topic", "partition", "offset", "key", "value", "timestamp", "headers"]
 
 
@@ -36,7 +41,7 @@ def _publish_job(spark: SparkSession, base_dir: str, rule, job: str) -> DataFram
     log = common.log(spark, base_dir)
     published = P.publish(common.outgoing(spark, base_dir), log, rule)
     append_rows(published, f"{out}/published", ["topic", "partition"])
-    return spark.read.parquet(f"{out}/published").select(*PUBLISHED_COLUMNS)
+    return read_parquet_or_empty(spark, f"{out}/published", PUBLISHED_SCHEMA).select(*PUBLISHED_COLUMNS)
 
 
 def publish_messages(spark: SparkSession, base_dir: str) -> DataFrame:

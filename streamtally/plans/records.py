@@ -13,6 +13,8 @@ from streamtally.operators.sessions import activity_sessions
 from streamtally.plans import common
 from streamtally.plans.duck import floor_ts, utf8_repair
 from streamtally.session import new_run_dir
+from streamtally.sources.schemas import CLEAN_LOG_SCHEMA, LOG_SCHEMA
+from streamtally.sources.tables import read_parquet_or_empty
 from streamtally.sinks.tables import write_partitioned, write_text_lines
 
 TEST_TOPIC = "test"
@@ -40,7 +42,7 @@ def dedup_log(spark: SparkSession, base_dir: str) -> DataFrame:
     """One row per (topic, partition, offset) with the raw columns, written as a table by topic."""
     out = new_run_dir(spark, "dedup_log")
     write_dedup_log(common.log(spark, base_dir), out)
-    return spark.read.parquet(out).select(*LOG_COLUMNS)
+    return read_parquet_or_empty(spark, out, LOG_SCHEMA).select(*LOG_COLUMNS)
 
 
 DEDUP_LOG_SQL = """
@@ -74,7 +76,7 @@ def land_log(log: DataFrame, table_path: str, quarantine_path: str) -> None:
     """
     spark = log.sparkSession
     write_partitioned(land_rows(log), table_path, ["topic", "partition"])
-    landed = spark.read.parquet(table_path)
+    landed = read_parquet_or_empty(spark, table_path, CLEAN_LOG_SCHEMA)
     write_partitioned(landed.where(F.col("malformed")), quarantine_path, ["topic", "partition"])
 
 
@@ -82,7 +84,7 @@ def land_message_log(spark: SparkSession, base_dir: str) -> DataFrame:
     """The clean log: decoded, de-duplicated, with msg_id and a malformed flag."""
     out = new_run_dir(spark, "land_message_log")
     land_log(common.log(spark, base_dir), f"{out}/log", f"{out}/quarantine")
-    return spark.read.parquet(f"{out}/log").select(*LANDED_COLUMNS)
+    return read_parquet_or_empty(spark, f"{out}/log", CLEAN_LOG_SCHEMA).select(*LANDED_COLUMNS)
 
 
 LAND_MESSAGE_LOG_SQL = f"""

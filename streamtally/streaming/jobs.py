@@ -14,7 +14,7 @@ from streamtally.operators.offsets import lookup_positions, start_positions
 from streamtally.operators.records import offset_extent
 from streamtally.plans import common
 from streamtally.session import cut_lineage, new_run_dir
-from streamtally.sources.tables import table_path
+from streamtally.sources.tables import read_parquet_or_empty, table_path
 from streamtally.streaming import resumable, stateful
 from streamtally.streaming.common import await_all, log_stream
 from streamtally.streaming.subscriptions import start_subscription
@@ -90,7 +90,8 @@ def watermarked_window_word_count(spark: SparkSession, base_dir: str, topic: str
     """Event-time 6-second window counts with a 10-minute watermark (late records dropped)."""
     run = new_run_dir(spark, "watermarked_window_word_count")
     stateful.windowed_counts(log_stream(spark, base_dir), f"{run}/out", f"{run}/checkpoint", topic)
-    return spark.read.parquet(f"{run}/out/windows").select("window_start", "window_end", "word", "count")
+    w = read_parquet_or_empty(spark, f"{run}/out/windows", "window_start timestamp, window_end timestamp, word string, count bigint")
+    return w.select("window_start", "window_end", "word", "count")
 
 
 def stream_dedup_messages(spark: SparkSession, base_dir: str, topic: str = TEST_TOPIC) -> DataFrame:
@@ -106,14 +107,19 @@ def mirror_topic(spark: SparkSession, base_dir: str, topic: str = TEST_TOPIC, ta
     for _ in range(2):
         # The second run restarts on the same checkpoint: it finds nothing new and publishes nothing twice.
         stateful.mirror(log_stream(spark, base_dir), f"{run}/out", f"{run}/checkpoint", topic, target, partitions)
-    return spark.read.parquet(f"{run}/out/records").select("src_partition", "src_offset", "partition", "offset", "key", "value")
+    recs = read_parquet_or_empty(spark, f"{run}/out/records", stateful.MIRROR_SCHEMA)
+    return recs.select("src_partition", "src_offset", "partition", "offset", "key", "value")
 
 
 def streaming_lag_monitor(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per micro-batch, each group's stored position against the log end seen so far."""
     run = new_run_dir(spark, "streaming_lag_monitor")
     stateful.lag_monitor(log_stream(spark, base_dir), table_path(base_dir, "offset_ledger"), f"{run}/out", f"{run}/checkpoint")
-    lag = spark.read.parquet(f"{run}/out/lag")
+    lag = read_parquet_or_empty(
+        spark,
+        f"{run}/out/lag",
+        "topic string, group_id string, partition int, position bigint, end_offset bigint, offset_lag bigint, micro_batch bigint",
+    )
     return lag.select("micro_batch", "topic", "group_id", "partition", "position", "end_offset", "offset_lag")
 
 
@@ -123,10 +129,13 @@ def stream_land_log(spark: SparkSession, base_dir: str) -> DataFrame:
     for _ in range(2):
         stateful.land_stream(log_stream(spark, base_dir), f"{run}/out", f"{run}/checkpoint")
     cols = ["topic", "partition", "offset", "key", "value", "timestamp", "timestamp_type", "msg_id", "malformed"]
-    return spark.read.schema(
+    landed = read_parquet_or_empty(
+        spark,
+        f"{run}/out/log",
         "key string, value string, offset bigint, timestamp timestamp, timestamp_type int, msg_id bigint, malformed boolean, "
-        "topic string, partition int"
-    ).parquet(f"{run}/out/log").select(*cols)
+        "topic string, partition int",
+    )
+    return landed.select(*cols)
 
 
 def daily_word_totals_upsert(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -134,7 +143,7 @@ def daily_word_totals_upsert(spark: SparkSession, base_dir: str) -> DataFrame:
     run = new_run_dir(spark, "daily_word_totals_upsert")
     for _ in range(2):
         stateful.daily_totals(log_stream(spark, base_dir), f"{run}/totals", f"{run}/checkpoint")
-    t = spark.read.schema("word string, count bigint, last_batch bigint, topic string, day date").parquet(f"{run}/totals")
+    t = read_parquet_or_empty(spark, f"{run}/totals", stateful.DAILY_SCHEMA)
     return t.select("topic", "day", "word", "count")
 
 
@@ -150,7 +159,9 @@ def subscription_word_counts(spark: SparkSession, base_dir: str) -> DataFrame:
         one = starts.where(F.col("group_id") == F.lit(g))
         running.append(start_subscription(log_stream(spark, base_dir), one, f"{run}/out", f"{run}/groups/{i}/checkpoint", g))
     await_all(running)
-    counts = spark.read.parquet(f"{run}/out")
+    counts = read_parquet_or_empty(
+        spark, f"{run}/out", "capped_batch bigint, word string, count bigint, group_id string, micro_batch bigint"
+    )
     return counts.groupBy("group_id", "word").agg(F.sum("count").cast("bigint").alias("count"))
 
 

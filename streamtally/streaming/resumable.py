@@ -22,9 +22,11 @@ from streamtally.operators.words import explode_words
 from streamtally.functions.text import decode_utf8
 from streamtally.sinks.tables import append_rows, overwrite_partitions
 from streamtally.sources.schemas import LEDGER_SCHEMA
+from streamtally.sources.tables import read_parquet_or_empty
 from streamtally.streaming.wordcounts import PREVIEW_ROWS
 
 LEDGER_COLUMNS = [f.name for f in LEDGER_SCHEMA.fields]
+COUNTS_SCHEMA = "word string, count bigint, batch_id bigint"
 
 
 def start_state(log: DataFrame, ledger: DataFrame, topic: str, group_id: str) -> DataFrame:
@@ -79,7 +81,7 @@ def run_resumable_count(
     state = cut_lineage(start_state(log, ledger, topic, group_id))
     batches = capped_batches(log, state, topic, cap)
     overwrite_partitions(batch_counts(batches), f"{out_dir}/counts", ["batch_id"])
-    written = spark.read.parquet(f"{out_dir}/counts")
+    written = read_parquet_or_empty(spark, f"{out_dir}/counts", COUNTS_SCHEMA)
     rank = F.row_number().over(Window.partitionBy("batch_id").orderBy(F.col("count").desc(), F.col("word").asc()))
     preview = written.withColumn("rank", rank.cast("int")).where(F.col("rank") <= PREVIEW_ROWS)
     overwrite_partitions(preview, f"{out_dir}/preview", ["batch_id"])
@@ -92,7 +94,7 @@ def run_resumable_count(
 
 def read_commits(spark: SparkSession, commits_path: str) -> DataFrame:
     """Ledger rows appended by the runner."""
-    return spark.read.schema(LEDGER_SCHEMA).parquet(commits_path)
+    return read_parquet_or_empty(spark, commits_path, LEDGER_SCHEMA)
 
 
 def committed_counts(spark: SparkSession, out_dir: str, ledger: DataFrame, topic: str, group_id: str) -> DataFrame:
@@ -100,5 +102,5 @@ def committed_counts(spark: SparkSession, out_dir: str, ledger: DataFrame, topic
     done = ledger.where((F.col("topic") == F.lit(topic)) & (F.col("group_id") == F.lit(group_id))).select(
         F.col("commit_seq").alias("batch_id")
     ).distinct()
-    counts = spark.read.parquet(f"{out_dir}/counts")
+    counts = read_parquet_or_empty(spark, f"{out_dir}/counts", COUNTS_SCHEMA)
     return counts.join(done, "batch_id", "left_semi").select("batch_id", "word", "count")

@@ -14,9 +14,15 @@ from streamtally.operators.sequence import number_in_order
 from streamtally.operators.words import explode_words
 from streamtally.sinks.tables import overwrite_partitions
 from streamtally.session import cut_lineage
-from streamtally.sources.tables import read_ledger
+from streamtally.sources.tables import read_ledger, read_parquet_or_empty
 from streamtally.streaming.common import drop_landed_copies, latest_per_key, run_until_caught_up
 
+DAILY_SCHEMA = "word string, count bigint, last_batch bigint, topic string, day date"
+MIRROR_SCHEMA = (
+    "src_partition int, src_offset bigint, topic string, offset bigint, key binary, value binary, "
+    "headers array<struct<key:string,value:binary>>, timestamp timestamp, partition int, micro_batch bigint"
+)
+
 # Offsets per numbering chunk when mirrored records get target offsets.
 MIRROR_CHUNK = 1 << 20
 
@@ -37,7 +43,7 @@ def running_totals(stream: DataFrame, out_dir: str, checkpoint: str, topic: str,
 
 def read_running_totals(spark: SparkSession, out_dir: str) -> DataFrame:
     """Final totals: the latest update of each word."""
-    u = spark.read.parquet(f"{out_dir}/updates")
+    u = read_parquet_or_empty(spark, f"{out_dir}/updates", "word string, total bigint, last_batch_start timestamp, micro_batch bigint")
     return latest_per_key(u, ["word"], "micro_batch").select("word", F.col("total").cast("bigint").alias("total"), "last_batch_start")
 
 
@@ -74,8 +80,9 @@ def first_landing_per_message(stream: DataFrame, out_dir: str, checkpoint: str,
 
 def read_first_landings(spark: SparkSession, out_dir: str) -> DataFrame:
     """Records without msg_id plus the current first landing of every msg_id."""
-    ids = latest_per_key(spark.read.parquet(f"{out_dir}/ids"), ["msg_id"], "micro_batch").select("partition", "offset", "msg_id")
-    plain = spark.read.parquet(f"{out_dir}/plain").select("partition", "offset", F.col("msg_id").cast("bigint"))
+    ids = read_parquet_or_empty(spark, f"{out_dir}/ids", "msg_id bigint, partition int, offset bigint, micro_batch bigint")
+    ids = latest_per_key(ids, ["msg_id"], "micro_batch").select("partition", "offset", "msg_id")
+    plain = read_parquet_or_empty(spark, f"{out_dir}/plain", "partition int, offset bigint, msg_id bigint")
     return ids.unionByName(plain)
 
 
@@ -104,13 +111,8 @@ class MirrorWriter:
         ).withColumn("_chunk", F.floor(F.col("src_offset") / F.lit(MIRROR_CHUNK)).cast("bigint"))
         numbered = number_in_order(routed, ["partition"], ["src_partition", "src_offset"], ["src_partition", "_chunk"])
         ends_path = f"{self.out_dir}/ends"
-        try:
-            ends = spark.read.parquet(ends_path).where(F.col("micro_batch") < F.lit(batch_id))
-            ends = ends.groupBy("partition").agg(F.max("end").alias("base"))
-        except Exception as e:
-            if "PATH_NOT_FOUND" not in str(e) and "does not exist" not in str(e):
-                raise
-            ends = spark.createDataFrame([], "partition int, base bigint")
+        ends = read_parquet_or_empty(spark, ends_path, "partition int, end bigint, micro_batch bigint")
+        ends = ends.where(F.col("micro_batch") < F.lit(batch_id)).groupBy("partition").agg(F.max("end").alias("base"))
         placed = numbered.join(F.broadcast(ends), "partition", "left").select(
             "src_partition",
             "src_offset",
@@ -123,11 +125,13 @@ class MirrorWriter:
             "timestamp",
             F.lit(batch_id).cast("bigint").alias("micro_batch"),
         )
-        overwrite_partitions(placed, f"{self.out_dir}/records", ["micro_batch"])
-        written = spark.read.parquet(f"{self.out_dir}/records/micro_batch={batch_id}")
-        new_ends = written.groupBy("partition").agg((F.max("offset") + 1).alias("end"))
-        new_ends = new_ends.withColumn("micro_batch", F.lit(batch_id).cast("bigint"))
-        overwrite_partitions(new_ends, ends_path, ["micro_batch"])
+        placed = placed.persist()
+        try:
+            overwrite_partitions(placed, f"{self.out_dir}/records", ["micro_batch"])
+            new_ends = placed.groupBy("partition", "micro_batch").agg((F.max("offset") + 1).alias("end"))
+            overwrite_partitions(new_ends, ends_path, ["micro_batch"])
+        finally:
+            placed.unpersist()
 
 
 def mirror(stream: DataFrame, out_dir: str, checkpoint: str, topic: str, target_topic: str, partitions: int = 6) -> None:
@@ -207,13 +211,7 @@ class DailyTotalsMerger:
         texts = batch.select("topic", utc_day("timestamp").alias("day"), decode_utf8("value").alias("text"))
         counts = explode_words(texts).groupBy("topic", "day", "word").agg(F.count(F.lit(1)).alias("n"))
         touched = counts.select("topic", "day").distinct()
-        try:
-            current = spark.read.schema("word string, count bigint, last_batch bigint, topic string, day date").parquet(self.table)
-            current = current.join(touched, ["topic", "day"], "left_semi")
-        except Exception as e:
-            if "PATH_NOT_FOUND" not in str(e) and "does not exist" not in str(e):
-                raise
-            current = spark.createDataFrame([], "word string, count bigint, last_batch bigint, topic string, day date")
+        current = read_parquet_or_empty(spark, self.table, DAILY_SCHEMA).join(touched, ["topic", "day"], "left_semi")
         done = current.where(F.col("last_batch") >= F.lit(batch_id)).select("topic", "day").distinct()
         todo = counts.join(done, ["topic", "day"], "left_anti")
         cur = current.join(todo.select("topic", "day").distinct(), ["topic", "day"], "left_semi")

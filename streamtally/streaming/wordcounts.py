@@ -17,11 +17,13 @@ from streamtally.functions.text import decode_utf8
 from streamtally.functions.timebuckets import floor_time
 from streamtally.operators.words import explode_words
 from streamtally.sinks.tables import overwrite_partitions
+from streamtally.sources.tables import read_parquet_or_empty
 from streamtally.streaming.common import drop_landed_copies, run_until_caught_up
 
 log = logging.getLogger(__name__)
 
 PREVIEW_ROWS = 10
+COUNTS_SCHEMA = "batch_start timestamp, word string, count bigint, micro_batch bigint"
 
 
 def interval_tokens(records: DataFrame, seconds: int) -> DataFrame:
@@ -40,15 +42,17 @@ class IntervalCountWriter:
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         counts = interval_tokens(batch, self.seconds).groupBy("batch_start", "word").agg(F.count(F.lit(1)).alias("count"))
-        counts = counts.withColumn("micro_batch", F.lit(batch_id).cast("bigint"))
-        overwrite_partitions(counts, f"{self.out_dir}/counts", ["micro_batch"])
-        written = batch.sparkSession.read.parquet(f"{self.out_dir}/counts/micro_batch={batch_id}")
-        preview = batch_preview(written.groupBy("word").agg(F.sum("count").alias("count")), PREVIEW_ROWS)
-        preview = preview.withColumn("micro_batch", F.lit(batch_id).cast("bigint"))
-        overwrite_partitions(preview, f"{self.out_dir}/preview", ["micro_batch"])
-        if self.show_preview:
-            rows = preview.orderBy("rank").collect()
-            log.info("batch %d: %s%s", batch_id, [(r.word, r["count"]) for r in rows], " ..." if len(rows) == PREVIEW_ROWS else "")
+        counts = counts.withColumn("micro_batch", F.lit(batch_id).cast("bigint")).persist()
+        try:
+            overwrite_partitions(counts, f"{self.out_dir}/counts", ["micro_batch"])
+            preview = batch_preview(counts.groupBy("word").agg(F.sum("count").alias("count")), PREVIEW_ROWS)
+            preview = preview.withColumn("micro_batch", F.lit(batch_id).cast("bigint"))
+            overwrite_partitions(preview, f"{self.out_dir}/preview", ["micro_batch"])
+            if self.show_preview:
+                rows = preview.orderBy("rank").collect()
+                log.info("batch %d: %s%s", batch_id, [(r.word, r["count"]) for r in rows], " ..." if len(rows) == PREVIEW_ROWS else "")
+        finally:
+            counts.unpersist()
 
 
 def batch_preview(counts: DataFrame, rows: int) -> DataFrame:
@@ -60,7 +64,7 @@ def batch_preview(counts: DataFrame, rows: int) -> DataFrame:
 
 def read_interval_counts(spark: SparkSession, out_dir: str) -> DataFrame:
     """Counts per interval and word over every finished micro-batch."""
-    c = spark.read.parquet(f"{out_dir}/counts")
+    c = read_parquet_or_empty(spark, f"{out_dir}/counts", COUNTS_SCHEMA)
     return c.groupBy("batch_start", "word").agg(F.sum("count").cast("bigint").alias("count"))
 
 
