@@ -14,7 +14,7 @@ from streamtally.functions.text import decode_utf8
 from streamtally.functions.timebuckets import floor_millis, floor_time
 from streamtally.session import cut_lineage
 from streamtally.operators.records import OFFSET_CHUNK, distinct_records
-from streamtally.operators.sequence import count_below, previous_in_order, running_sum_through
+from streamtally.operators.sequence import count_below, first_at_or_after, previous_in_order, running_sum_through
 
 PAIR = ["topic", "group_id"]
 SLOT = ["topic", "group_id", "partition"]
@@ -318,3 +318,26 @@ def resume_scan(log: DataFrame, ledger: DataFrame, topic: str, group_id: str) ->
     return recs.select(
         "partition", "offset", decode_utf8("key").alias("key"), decode_utf8("value").alias("value"), "timestamp"
     )
+
+
+def consumer_time_lag(ledger: DataFrame, log: DataFrame) -> DataFrame:
+    """For each ledger group and partition of its topic: how far its position trails in record time.
+
+    The first unread record is found with an as-of lookup at the group's start (position clamped into
+    the partition, or its first offset); the lag is the partition's newest record time minus that
+    record's time, in seconds, never negative, and 0 when nothing is left to read.
+    """
+    recs = distinct_records(log, "timestamp")
+    bounds = recs.groupBy("topic", "partition").agg(
+        F.min("offset").alias("smallest_offset"), (F.max("offset") + 1).alias("end_offset"), F.max("timestamp").alias("last_time")
+    )
+    pairs = ledger.select(*PAIR).distinct()
+    pos = current_positions(ledger).select(*SLOT, F.col("until_offset").alias("position"))
+    slots = pairs.join(bounds, "topic").join(pos, SLOT, "left")
+    start = F.coalesce(clamp(F.col("position"), F.col("smallest_offset"), F.col("end_offset")), F.col("smallest_offset"))
+    slots = slots.withColumn("pos", start)
+    first = first_at_or_after(recs, slots.select("topic", "partition", "pos", "group_id"), "timestamp", OFFSET_CHUNK)
+    j = slots.join(first.withColumnRenamed("timestamp", "first_unread_time"), ["topic", "partition", "group_id", "pos"])
+    lag_us = F.unix_micros("last_time") - F.unix_micros("first_unread_time")
+    lag = F.when(F.col("first_unread_time").isNull(), F.lit(0.0)).otherwise(F.greatest(lag_us, F.lit(0)) / F.lit(1e6))
+    return j.select(*SLOT, "position", "first_unread_time", "last_time", lag.alias("time_lag_s"))

@@ -12,6 +12,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 
 def _chunk_of(order: str, chunk: int):
@@ -126,3 +127,45 @@ def running_sum_through(df: DataFrame, keys: Sequence[str], order: str, col: str
     summary = summary.select(*keys, "_chunk", F.coalesce(F.sum("_chunk_sum").over(ws), F.lit(0)).alias("_carry"))
     j = d.join(summary, [*keys, "_chunk"], "left")
     return j.select(*df.columns, (F.col("_carry") + F.col("_in_sum")).alias("depth"))
+
+
+def first_at_or_after(
+    records: DataFrame, points: DataFrame, value: str, chunk: int, key: Sequence[str] = ("topic", "partition")
+) -> DataFrame:
+    """As-of lookup: for each point (key..., ``pos``, tags), ``value`` of the first record with offset >= pos.
+
+    ``records`` holds the key columns, ``offset`` and ``value``. Inside each (key, chunk) rows are
+    ordered by position descending, records before points at equal positions, so the record a point
+    needs is the last record seen by a running frame (linear, unlike a frame reaching forward). A point
+    whose chunk has no record at or after it takes the first record of the next non-empty chunk from a
+    per-chunk summary. Null when no record lies at or after the point.
+    """
+    key = list(key)
+    tags = [c for c in points.columns if c not in key and c != "pos"]
+    tag = F.struct(*[F.col(c) for c in tags])
+    boxed = T.StructType([T.StructField("v", records.schema[value].dataType)])
+    pts = points.select(*key, "pos", F.lit(0).alias("_is_rec"), tag.alias("_tag"), F.lit(None).cast(boxed).alias("_box"))
+    recs = records.select(
+        *key,
+        F.col("offset").alias("pos"),
+        F.lit(1).alias("_is_rec"),
+        F.lit(None).cast(pts.schema["_tag"].dataType).alias("_tag"),
+        F.struct(F.col(value).alias("v")).alias("_box"),
+    )
+    u = recs.unionByName(pts).withColumn("_chunk", _chunk_of("pos", chunk))
+    w = (
+        Window.partitionBy(*key, "_chunk")
+        .orderBy(F.col("pos").desc(), F.col("_is_rec").desc())
+        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    )
+    # The box is null on point rows only, so ignorenulls skips points but keeps null record values.
+    u = u.withColumn("_next", F.last("_box", ignorenulls=True).over(w))
+    firsts = u.where(F.col("_is_rec") == 1).groupBy(*key, "_chunk").agg(F.min_by("_box", "pos").alias("_own"))
+    at = u.where(F.col("_is_rec") == 0)
+    empty = at.select(*key, "_chunk").distinct().join(firsts.select(*key, "_chunk"), [*key, "_chunk"], "left_anti")
+    chunks = firsts.unionByName(empty.withColumn("_own", F.lit(None).cast(boxed)))
+    wn = Window.partitionBy(*key).orderBy(F.col("_chunk").desc()).rowsBetween(Window.unboundedPreceding, -1)
+    nxt = chunks.select(*key, "_chunk", F.last("_own", ignorenulls=True).over(wn).alias("_later"))
+    j = at.join(nxt, [*key, "_chunk"], "left")
+    found = F.coalesce(F.col("_next"), F.col("_later"))
+    return j.select(*key, "pos", *[F.col("_tag")[c].alias(c) for c in tags], found["v"].alias(value))

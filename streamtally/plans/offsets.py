@@ -148,6 +148,34 @@ FROM slots s
 """
 
 
+def consumer_time_lag(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How many seconds of record time each ledger group's position trails the newest record, per partition."""
+    return O.consumer_time_lag(common.ledger(spark, base_dir), common.log(spark, base_dir))
+
+
+CONSUMER_TIME_LAG_SQL = f"""
+WITH {_POSITIONS_SQL},
+recs AS (SELECT DISTINCT topic, "partition", "offset", "timestamp" FROM log_records),
+b AS (SELECT topic, "partition", min("offset") AS lo, max("offset") + 1 AS hi, max("timestamp") AS last_time FROM recs GROUP BY ALL),
+pairs AS (SELECT DISTINCT topic, group_id FROM offset_ledger),
+slots AS (
+  SELECT p.topic, p.group_id, b."partition", pos.until_offset AS position, b.last_time,
+         coalesce(least(greatest(pos.until_offset, b.lo), b.hi), b.lo) AS start
+  FROM pairs p JOIN b USING (topic)
+  LEFT JOIN positions pos ON pos.topic = p.topic AND pos.group_id = p.group_id AND pos."partition" = b."partition"
+),
+f AS (
+  SELECT s.*, (SELECT arg_min(r."timestamp", r."offset") FROM recs r
+               WHERE r.topic = s.topic AND r."partition" = s."partition" AND r."offset" >= s.start) AS first_unread_time
+  FROM slots s
+)
+SELECT topic, group_id, "partition", position, first_unread_time, last_time,
+       CASE WHEN first_unread_time IS NULL THEN 0.0
+            ELSE greatest(epoch_us(last_time) - epoch_us(first_unread_time), 0) / 1e6 END AS time_lag_s
+FROM f
+"""
+
+
 def offset_rewinds(spark: SparkSession, base_dir: str) -> DataFrame:
     """Commits that moved a group's position backwards, with the position they replaced."""
     return O.rewinds(common.ledger(spark, base_dir))

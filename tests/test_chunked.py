@@ -94,3 +94,17 @@ def test_salted_top_words_equals_plain_ranking(spark, salts):
     for g in range(3):
         ranked = sorted(((w, c) for (h, w), c in agg.items() if h == g), key=lambda x: (-x[1], x[0]))[:5]
         assert [got[(g, i + 1)] for i in range(len(ranked))] == ranked
+
+
+@pytest.mark.parametrize("chunk", [1, 6, 50, 1 << 20])
+def test_first_at_or_after(spark, chunk):
+    from streamtally.operators.sequence import first_at_or_after
+
+    rows = _rows(seed=13, n=30)
+    recs = spark.createDataFrame(rows, "topic string, partition int, offset bigint, v bigint")
+    pts = [("t", p, x, i) for i, (p, x) in enumerate([(p, x) for p in range(4) for x in (-5, 0, 33, 150, 398, 399, 400, 999)])]
+    points = spark.createDataFrame(pts, "topic string, partition int, pos bigint, id int")
+    got = {r.id: r.v for r in first_at_or_after(recs, points, "v", chunk).collect()}
+    for _, p, x, i in pts:
+        later = sorted((o, v) for _, q, o, v in rows if q == p and o >= x)
+        assert got[i] == (later[0][1] if later else None), (p, x)

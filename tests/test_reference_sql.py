@@ -38,6 +38,7 @@ CASES = [
     (offsets.offset_store_import, offsets.OFFSET_STORE_IMPORT_SQL),
     (offsets.migrate_offset_store, offsets.MIGRATE_OFFSET_STORE_SQL),
     (offsets.consumer_lag, offsets.CONSUMER_LAG_SQL),
+    (offsets.consumer_time_lag, offsets.CONSUMER_TIME_LAG_SQL),
     (offsets.offset_rewinds, offsets.OFFSET_REWINDS_SQL),
     (offsets.consumption_progress, offsets.CONSUMPTION_PROGRESS_SQL),
     (offsets.stale_positions, offsets.STALE_POSITIONS_SQL),
@@ -62,7 +63,7 @@ CASES = [
 ]
 
 FAST = {"whole_log_word_count", "late_records", "offset_gaps", "consumer_lag", "ledger_range_audit",
-        "land_message_log", "offset_store_import", "delivery_report", "key_activity_sessions", "resume_scan",
+        "land_message_log", "consumer_time_lag", "offset_store_import", "delivery_report", "key_activity_sessions", "resume_scan",
         "word_count_by_key", "message_quality_audit", "retry_duplicates", "offset_rewinds", "partition_dump"}
 
 
