@@ -11,7 +11,7 @@ from streamtally.plans import common
 from streamtally.plans.duck import utf8_repair
 from streamtally.session import cut_lineage, new_run_dir
 from streamtally.sources.schemas import LEDGER_SCHEMA
-from streamtally.sources.tables import read_parquet_or_empty
+from streamtally.sources.tables import path_exists, read_parquet_or_empty
 from streamtally.sinks.tables import append_rows, merge_by_key, overwrite_partitions
 
 TEST_TOPIC = "test"
@@ -334,7 +334,10 @@ def upsert_positions(spark: SparkSession, table_path: str, commits: DataFrame) -
     touched = commits.select("topic", "group_id").distinct()
     current = read_parquet_or_empty(spark, table_path, LEDGER_SCHEMA).select(*O.SLOT, "until_offset", "commit_seq", "committed_at")
     current = current.join(touched, ["topic", "group_id"], "left_semi")
-    merged = cut_lineage(merge_positions(current, commits))
+    merged = merge_positions(current, commits)
+    if path_exists(spark, table_path):
+        # The merge reads partitions it is about to replace: cut the lineage first.
+        merged = cut_lineage(merged)
     overwrite_partitions(merged, table_path, ["topic", "group_id"])
 
 

@@ -14,7 +14,7 @@ from streamtally.operators.sequence import number_in_order
 from streamtally.operators.words import explode_words
 from streamtally.sinks.tables import overwrite_partitions
 from streamtally.session import cut_lineage
-from streamtally.sources.tables import read_ledger, read_parquet_or_empty
+from streamtally.sources.tables import path_exists, read_ledger, read_parquet_or_empty
 from streamtally.streaming.common import drop_landed_copies, latest_per_key, run_until_caught_up
 
 DAILY_SCHEMA = "word string, count bigint, last_batch bigint, topic string, day date"
@@ -215,13 +215,16 @@ class DailyTotalsMerger:
         done = current.where(F.col("last_batch") >= F.lit(batch_id)).select("topic", "day").distinct()
         todo = counts.join(done, ["topic", "day"], "left_anti")
         cur = current.join(todo.select("topic", "day").distinct(), ["topic", "day"], "left_semi")
-        merged = cut_lineage(
+        merged = (
             cur.select("topic", "day", "word", F.col("count").alias("n"))
             .unionByName(todo)
             .groupBy("topic", "day", "word")
             .agg(F.sum("n").cast("bigint").alias("count"))
             .withColumn("last_batch", F.lit(batch_id).cast("bigint"))
         )
+        if path_exists(spark, self.table):
+            # The merge reads partitions it is about to replace: cut the lineage first.
+            merged = cut_lineage(merged)
         overwrite_partitions(merged, self.table, ["topic", "day"])
 
 
