@@ -30,8 +30,9 @@ def distinct_records(log: DataFrame, *cols: str | Column) -> DataFrame:
 def chunked_records(log: DataFrame, *cols: str | Column, chunk: int = OFFSET_CHUNK) -> DataFrame:
     """One row per record, hash-partitioned by (topic, partition, offset chunk).
 
-    The single shuffle both removes landed copies and co-locates each chunk, so windows and joins on
-    (topic, partition, chunk) that follow need no further exchange.
+    The single shuffle both removes landed copies and gathers each partition's offsets into bounded
+    chunks, so a partitioned write produces few files per partition directory and no task holds more
+    than one chunk's worth of a hot partition.
     """
     chunked = log.select(*KEY, *cols).withColumn("chunk", F.floor(F.col("offset") / F.lit(chunk)).cast("bigint"))
     return chunked.repartition("topic", "partition", "chunk").distinct()
@@ -59,18 +60,16 @@ def dedup_log(log: DataFrame) -> DataFrame:
     return log.distinct().select(*log.columns)
 
 
-def land_records(log: DataFrame) -> DataFrame:
-    """Clean log rows: one per record, decoded, with message id and a malformed-text flag."""
-    features = log.select(
-        *KEY,
+def landed_columns() -> list[Column]:
+    """The clean log's columns after the key: decoded key and value, time, msg_id, malformed flag."""
+    return [
         decode_utf8("key").alias("key"),
         decode_utf8("value").alias("value"),
-        "timestamp",
-        "timestamp_type",
+        F.col("timestamp"),
+        F.col("timestamp_type"),
         msg_id_from_headers("headers").alias("msg_id"),
         (is_malformed_utf8("key") | is_malformed_utf8("value")).alias("malformed"),
-    )
-    return features.distinct()
+    ]
 
 
 def scan_partition(log: DataFrame, topic: str, partition: int) -> DataFrame:

@@ -5,8 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from streamtally.functions.headers import msg_id_from_headers
-from streamtally.functions.text import decode_utf8, is_malformed_utf8
 from streamtally.operators import records as R
 from streamtally.operators.sequence import previous_in_order, running_max_before
 from streamtally.operators.sessions import activity_sessions
@@ -56,15 +54,7 @@ def land_rows(log: DataFrame) -> DataFrame:
     One shuffle keyed by (topic, partition, offset chunk) removes landed copies and groups each
     partition's offsets, so each task writes few, large files per partition directory.
     """
-    return R.chunked_records(
-        log,
-        decode_utf8("key").alias("key"),
-        decode_utf8("value").alias("value"),
-        "timestamp",
-        "timestamp_type",
-        msg_id_from_headers("headers").alias("msg_id"),
-        (is_malformed_utf8("key") | is_malformed_utf8("value")).alias("malformed"),
-    ).drop("chunk")
+    return R.chunked_records(log, *R.landed_columns()).drop("chunk")
 
 
 def land_log(log: DataFrame, table_path: str, quarantine_path: str) -> None:

@@ -7,9 +7,10 @@ from pyspark.sql import functions as F
 
 from streamtally.functions.headers import msg_id_from_headers
 from streamtally.functions.routing import key_hash_partition
-from streamtally.functions.text import decode_utf8, is_malformed_utf8
+from streamtally.functions.text import decode_utf8
 from streamtally.functions.timebuckets import floor_time, utc_day
 from streamtally.operators.offsets import current_positions
+from streamtally.operators.records import landed_columns
 from streamtally.operators.sequence import number_in_order
 from streamtally.operators.words import explode_words
 from streamtally.sinks.tables import overwrite_partitions
@@ -181,17 +182,7 @@ def land_stream(stream: DataFrame, out_dir: str, checkpoint: str) -> None:
             c, F.when(F.col(c).isNull(), F.raise_error(F.lit(f"landed file without column {c}; schema rejected"))).otherwise(F.col(c))
         )
     s = drop_landed_copies(checked)
-    rows = s.select(
-        "topic",
-        "partition",
-        "offset",
-        decode_utf8("key").alias("key"),
-        decode_utf8("value").alias("value"),
-        "timestamp",
-        "timestamp_type",
-        msg_id_from_headers("headers").alias("msg_id"),
-        (is_malformed_utf8("key") | is_malformed_utf8("value")).alias("malformed"),
-    )
+    rows = s.select("topic", "partition", "offset", *landed_columns())
     run_until_caught_up(rows, checkpoint, path=f"{out_dir}/log", format="parquet", partition_by=["topic", "partition"])
 
 
