@@ -193,3 +193,46 @@ def test_live_counts_with_processing_time_trigger(spark, scratch):
         q.stop()
     got = {r.word: r["count"] for r in read_interval_counts(spark, out).collect()}
     assert got == {"new": 2}
+
+
+def test_resumable_crash_between_counts_and_ledger_replays_once(spark, scratch, monkeypatch):
+    src = f"{scratch}/in"
+    land(src, "a.parquet", [(0, o, f"w{o % 2}", o) for o in range(9)])
+    log = spark.read.schema(stateful_log_schema()).parquet(src)
+    ledger_path, out = f"{scratch}/ledger", f"{scratch}/out"
+    empty = spark.createDataFrame([], LEDGER_SCHEMA)
+
+    real_append = resumable.append_rows
+    calls = {"n": 0}
+
+    def crash_on_second_commit(df, path, partition_by=()):
+        calls["n"] += 1
+        if calls["n"] == 2:
+            raise RuntimeError("injected failure between a batch's counts and its ledger commit")
+        real_append(df, path, partition_by)
+
+    monkeypatch.setattr(resumable, "append_rows", crash_on_second_commit)
+    with pytest.raises(RuntimeError):
+        resumable.run_resumable_count(spark, log, empty, ledger_path, out, "test", "g", 4)
+    monkeypatch.setattr(resumable, "append_rows", real_append)
+    # Restart: read the ledger once more and resume after the last committed batch.
+    resumable.run_resumable_count(spark, log, resumable.read_commits(spark, ledger_path), ledger_path, out, "test", "g", 4)
+    commits = resumable.read_commits(spark, ledger_path)
+    assert sorted((r.commit_seq, r.until_offset) for r in commits.collect()) == [(0, 4), (1, 8), (2, 9)]
+    counts = resumable.committed_counts(spark, out, commits, "test", "g").collect()
+    assert sum(r["count"] for r in counts) == 9
+    assert {(r.batch_id, r.word): r["count"] for r in counts} == {(0, "w0"): 2, (0, "w1"): 2, (1, "w0"): 2, (1, "w1"): 2, (2, "w0"): 1}
+
+
+def test_landing_rerun_leaves_table_unchanged(spark, scratch):
+    from streamtally.plans.records import land_log
+
+    src = f"{scratch}/in"
+    # Made-up records: one malformed body, one landed copy.
+    land(src, "a.parquet", [(0, 0, "ok", 0), (0, 1, "bad \udcff".encode("utf-8", "surrogateescape").decode("latin-1"), 1), (0, 0, "ok", 0)])
+    log = spark.read.schema(stateful_log_schema()).parquet(src)
+    land_log(log, f"{scratch}/t", f"{scratch}/q")
+    first = sorted(tuple(r) for r in spark.read.parquet(f"{scratch}/t").collect())
+    land_log(log, f"{scratch}/t", f"{scratch}/q")
+    assert sorted(tuple(r) for r in spark.read.parquet(f"{scratch}/t").collect()) == first
+    assert len(first) == 2
