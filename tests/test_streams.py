@@ -35,14 +35,14 @@ T0 = dt.datetime(2026, 3, 2, tzinfo=dt.timezone.utc)
 
 
 def land(folder, name, rows):
-    """Write one landed file: rows of (partition, offset, value text or None, seconds after T0)."""
+    """Write one landed file: rows of (partition, offset, value text, bytes or None, seconds after T0)."""
     os.makedirs(folder, exist_ok=True)
     data = {
         "topic": ["test"] * len(rows),
         "partition": [r[0] for r in rows],
         "offset": [r[1] for r in rows],
         "key": [None] * len(rows),
-        "value": [None if r[2] is None else r[2].encode() for r in rows],
+        "value": [r[2] if r[2] is None or isinstance(r[2], bytes) else r[2].encode() for r in rows],
         "timestamp": [T0 + dt.timedelta(seconds=r[3]) for r in rows],
         "timestamp_type": [0] * len(rows),
         "headers": [None] * len(rows),
@@ -229,10 +229,12 @@ def test_landing_rerun_leaves_table_unchanged(spark, scratch):
 
     src = f"{scratch}/in"
     # Made-up records: one malformed body, one landed copy.
-    land(src, "a.parquet", [(0, 0, "ok", 0), (0, 1, "bad \udcff".encode("utf-8", "surrogateescape").decode("latin-1"), 1), (0, 0, "ok", 0)])
+    land(src, "a.parquet", [(0, 0, "ok", 0), (0, 1, b"bad \xff", 1), (0, 0, "ok", 0)])
     log = spark.read.schema(stateful_log_schema()).parquet(src)
     land_log(log, f"{scratch}/t", f"{scratch}/q")
     first = sorted(tuple(r) for r in spark.read.parquet(f"{scratch}/t").collect())
     land_log(log, f"{scratch}/t", f"{scratch}/q")
     assert sorted(tuple(r) for r in spark.read.parquet(f"{scratch}/t").collect()) == first
     assert len(first) == 2
+    quarantined = spark.read.parquet(f"{scratch}/q").collect()
+    assert [(r.offset, r.value, r.malformed) for r in quarantined] == [(1, "bad \ufffd", True)]
