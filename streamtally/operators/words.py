@@ -56,20 +56,19 @@ def interval_counts(log: DataFrame, seconds: int, name: str = "batch_start") ->
 def sliding_counts(log: DataFrame, size_s: int, slide_s: int) -> DataFrame:
     """Word counts over windows [s, s + size) for every s a multiple of ``slide_s``.
 
-    Tokens are first counted per slide-wide bucket; each bucket count is then added to the
-    size/slide windows covering it, so the fan-out happens after the partial aggregation.
+    Each record's tokens are emitted once per window covering its timestamp (size / slide windows)
+    and counted in one aggregation; the partial count per task absorbs the fan-out before the shuffle.
     """
     if size_s % slide_s != 0:
         raise ValueError("window size must be a multiple of the slide")
-    per_bucket = interval_counts(log, slide_s, "bucket")
     k = size_s // slide_s
-    shifted = per_bucket.select("word", "count", "bucket", F.explode(F.sequence(F.lit(0), F.lit(k - 1))).alias("shift"))
-    fanned = shifted.select(
-        "word",
-        "count",
-        F.timestamp_micros(F.unix_micros("bucket") - F.col("shift") * F.lit(slide_s * 1_000_000)).alias("window_start"),
+    texts = record_texts(log, floor_time("timestamp", slide_s).alias("bucket"))
+    tokens = explode_words(texts).select("bucket", "word")
+    shifts = F.explode(F.sequence(F.lit(0), F.lit(k - 1))).alias("shift")
+    fanned = tokens.select("word", "bucket", shifts).select(
+        "word", F.timestamp_micros(F.unix_micros("bucket") - F.col("shift") * F.lit(slide_s * 1_000_000)).alias("window_start")
     )
-    return fanned.groupBy("window_start", "word").agg(F.sum("count").cast("bigint").alias("count"))
+    return fanned.groupBy("window_start", "word").agg(F.count(F.lit(1)).alias("count"))
 
 
 # Salt buckets for the first phase of a per-group top-k.

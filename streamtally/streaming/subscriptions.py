@@ -7,7 +7,7 @@ no written batch exceeds the subscription's rate cap.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql import functions as F
 
@@ -25,11 +25,13 @@ class CappedCountWriter:
         self.group_id = group_id
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        w = Window.partitionBy("partition")
-        first = F.min("offset").over(w)
-        capped = batch.withColumn(
+        # The batch's first offset per partition: one row per partition, so it is broadcast back.
+        firsts = batch.groupBy("topic", "partition").agg(F.min("offset").alias("first"))
+        capped = batch.join(F.broadcast(firsts), ["topic", "partition"]).withColumn(
             "capped_batch",
-            F.when(F.col("cap").isNull(), F.lit(0)).otherwise(F.floor((F.col("offset") - first) / F.col("cap"))).cast("bigint"),
+            F.when(F.col("cap").isNull(), F.lit(0))
+            .otherwise(F.floor((F.col("offset") - F.col("first")) / F.col("cap")))
+            .cast("bigint"),
         )
         texts = capped.select("capped_batch", decode_utf8("value").alias("text"))
         counts = explode_words(texts).groupBy("capped_batch", "word").agg(F.count(F.lit(1)).alias("count"))
