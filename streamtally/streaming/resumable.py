@@ -11,14 +11,14 @@ batch ids present in the ledger, and the rerun overwrites those partitions.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from streamtally.session import cut_lineage
 
 from streamtally.operators.offsets import lookup_positions
 from streamtally.operators.records import distinct_records, offset_extent
-from streamtally.operators.words import explode_words
+from streamtally.operators.words import explode_words, top_words
 from streamtally.functions.text import decode_utf8
 from streamtally.sinks.tables import append_rows, overwrite_partitions
 from streamtally.sources.schemas import LEDGER_SCHEMA
@@ -82,8 +82,7 @@ def run_resumable_count(
     batches = capped_batches(log, state, topic, cap)
     overwrite_partitions(batch_counts(batches), f"{out_dir}/counts", ["batch_id"])
     written = read_parquet_or_empty(spark, f"{out_dir}/counts", COUNTS_SCHEMA)
-    rank = F.row_number().over(Window.partitionBy("batch_id").orderBy(F.col("count").desc(), F.col("word").asc()))
-    preview = written.withColumn("rank", rank.cast("int")).where(F.col("rank") <= PREVIEW_ROWS)
+    preview = top_words(written, ["batch_id"], PREVIEW_ROWS)
     overwrite_partitions(preview, f"{out_dir}/preview", ["batch_id"])
     commits = cut_lineage(batch_commits(batches, group_id))
     seqs = [r.commit_seq for r in commits.select("commit_seq").distinct().orderBy("commit_seq").toLocalIterator()]
