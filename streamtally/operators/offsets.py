@@ -216,20 +216,23 @@ def rewind_to_time(log: DataFrame, ledger: DataFrame, topic: str, group_id: str,
         F.min(F.when(F.col("timestamp") >= ts, F.col("offset"))).alias("first_at"),
         (F.max("offset") + 1).alias("end_offset"),
     )
-    seq = next_commit_seq(ledger, topic, group_id)
-    return per_part.crossJoin(seq).select(
+    seq = next_commit_seq_by_topic(ledger, topic, group_id)
+    return per_part.join(F.broadcast(seq), "topic", "left").select(
         "topic",
         F.lit(group_id).alias("group_id"),
         "partition",
         F.coalesce("first_at", "end_offset").alias("until_offset"),
-        "commit_seq",
+        F.coalesce("commit_seq", F.lit(0)).cast("bigint").alias("commit_seq"),
     )
 
 
-def next_commit_seq(ledger: DataFrame, topic: str, group_id: str) -> DataFrame:
-    """One row: one past the largest commit_seq of the pair, or 0."""
+def next_commit_seq_by_topic(ledger: DataFrame, topic: str, group_id: str) -> DataFrame:
+    """At most one row (the topic's): one past the largest commit_seq of the pair; absent when none.
+
+    Joined on ``topic`` with a 0 default, so callers attach it without a cross join.
+    """
     pair = ledger.where((F.col("topic") == F.lit(topic)) & (F.col("group_id") == F.lit(group_id)))
-    return pair.agg(F.coalesce(F.max("commit_seq") + 1, F.lit(0)).cast("bigint").alias("commit_seq"))
+    return pair.groupBy("topic").agg((F.max("commit_seq") + 1).cast("bigint").alias("commit_seq"))
 
 
 def migrate_cells(cells: DataFrame, ledger: DataFrame) -> tuple[DataFrame, DataFrame]:

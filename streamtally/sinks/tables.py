@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
@@ -47,5 +47,9 @@ def merge_by_key(current: DataFrame, updates: DataFrame, key: Sequence[str], win
     total on distinct rows.
     """
     both = current.unionByName(updates)
-    w = Window.partitionBy(*key).orderBy(*[F.col(c).desc() for c in winner])
-    return both.withColumn("_rank", F.row_number().over(w)).where(F.col("_rank") == 1).drop("_rank")
+    rest = [c for c in both.columns if c not in key and c not in winner]
+    # Largest struct in (winner..., rest...) order: a hash aggregation that combines per task before
+    # the shuffle, so a key with many updates never sorts all of them in one task.
+    best = F.max(F.struct(*[F.col(c) for c in (*winner, *rest)])).alias("_best")
+    picked = both.groupBy(*key).agg(best)
+    return picked.select(*key, *[F.col(f"_best.{c}").alias(c) for c in (*winner, *rest)]).select(*both.columns)

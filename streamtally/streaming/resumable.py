@@ -14,9 +14,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from streamtally.session import cut_lineage
+from streamtally.session import cut_lineage, new_run_dir
 
-from streamtally.operators.offsets import lookup_positions
+from streamtally.operators.offsets import lookup_positions, next_commit_seq_by_topic
 from streamtally.operators.records import distinct_records, offset_extent
 from streamtally.operators.words import explode_words, top_words
 from streamtally.functions.text import decode_utf8
@@ -37,10 +37,11 @@ def start_state(log: DataFrame, ledger: DataFrame, topic: str, group_id: str) ->
     t = log.where(F.col("topic") == F.lit(topic))
     ext = offset_extent(t)
     pos = lookup_positions(ledger, topic, group_id).withColumnRenamed("until_offset", "position")
-    pair = ledger.where((F.col("topic") == F.lit(topic)) & (F.col("group_id") == F.lit(group_id)))
-    base = pair.agg(F.coalesce(F.max("commit_seq") + 1, F.lit(0)).cast("bigint").alias("base"))
+    base = next_commit_seq_by_topic(ledger, topic, group_id).withColumnRenamed("commit_seq", "base")
     start = F.coalesce(F.greatest("position", "smallest_offset"), F.col("smallest_offset"))
-    return ext.join(pos, "partition", "left").crossJoin(base).select("topic", "partition", start.alias("start"), "base")
+    return ext.join(pos, "partition", "left").join(F.broadcast(base), "topic", "left").select(
+        "topic", "partition", start.alias("start"), F.coalesce("base", F.lit(0)).cast("bigint").alias("base")
+    )
 
 
 def capped_batches(log: DataFrame, state: DataFrame, topic: str, cap: int) -> DataFrame:
@@ -84,7 +85,11 @@ def run_resumable_count(
     written = read_parquet_or_empty(spark, f"{out_dir}/counts", COUNTS_SCHEMA)
     preview = top_words(written, ["batch_id"], PREVIEW_ROWS)
     overwrite_partitions(preview, f"{out_dir}/preview", ["batch_id"])
-    commits = cut_lineage(batch_commits(batches, group_id))
+    # Staged once, range-partitioned and sorted by commit_seq: each per-batch append below reads only
+    # the row groups whose commit_seq statistics cover its batch instead of every staged row.
+    staged = new_run_dir(spark, "resumable-commits")
+    batch_commits(batches, group_id).repartitionByRange("commit_seq").sortWithinPartitions("commit_seq", "partition").write.parquet(staged)
+    commits = spark.read.parquet(staged)
     seqs = [r.commit_seq for r in commits.select("commit_seq").distinct().orderBy("commit_seq").toLocalIterator()]
     for seq in seqs:
         one = commits.where(F.col("commit_seq") == F.lit(seq)).withColumn("committed_at", F.current_timestamp())
