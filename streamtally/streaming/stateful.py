@@ -200,7 +200,14 @@ class DailyTotalsMerger:
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         texts = batch.select("topic", utc_day("timestamp").alias("day"), decode_utf8("value").alias("text"))
-        counts = explode_words(texts).groupBy("topic", "day", "word").agg(F.count(F.lit(1)).alias("n"))
+        # Used three times below (touched days, skipped days, the merge): computed once.
+        counts = explode_words(texts).groupBy("topic", "day", "word").agg(F.count(F.lit(1)).alias("n")).persist()
+        try:
+            self._merge(spark, counts, batch_id)
+        finally:
+            counts.unpersist()
+
+    def _merge(self, spark: SparkSession, counts: DataFrame, batch_id: int) -> None:
         touched = counts.select("topic", "day").distinct()
         current = read_parquet_or_empty(spark, self.table, DAILY_SCHEMA).join(touched, ["topic", "day"], "left_semi")
         done = current.where(F.col("last_batch") >= F.lit(batch_id)).select("topic", "day").distinct()

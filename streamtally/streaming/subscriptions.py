@@ -25,6 +25,15 @@ class CappedCountWriter:
         self.group_id = group_id
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
+        # The batch is read twice (its first offsets, then its records): persisted, so the source scan
+        # and the de-duplication state run once per micro-batch.
+        rows = batch.select("topic", "partition", "offset", "value", "cap").persist()
+        try:
+            self._write(rows, batch_id)
+        finally:
+            rows.unpersist()
+
+    def _write(self, batch: DataFrame, batch_id: int) -> None:
         # The batch's first offset per partition: one row per partition, so it is broadcast back.
         firsts = batch.groupBy("topic", "partition").agg(F.min("offset").alias("first"))
         capped = batch.join(F.broadcast(firsts), ["topic", "partition"]).withColumn(
