@@ -134,21 +134,26 @@ def clamp(pos: Column, lo: Column, hi: Column) -> Column:
     return F.least(F.greatest(pos, lo), hi)
 
 
-def consumer_lag(ledger: DataFrame, log: DataFrame, extent: DataFrame) -> DataFrame:
-    """For each ledger group and each partition of its topic: position, end, offset and record lag."""
+def consumer_lag(ledger: DataFrame, log: DataFrame) -> DataFrame:
+    """For each ledger group and each partition of its topic: position, end, offset and record lag.
+
+    Extent and record totals come from one aggregation over the distinct records, so the log's
+    offset columns feed one de-duplication shared by the totals and the position counts.
+    """
+    recs = distinct_records(log)
+    extent = recs.groupBy("topic", "partition").agg(
+        F.min("offset").alias("smallest_offset"),
+        (F.max("offset") + 1).alias("end_offset"),
+        F.count(F.lit(1)).alias("records"),
+    )
     pairs = ledger.select(*PAIR).distinct()
     slots = pairs.join(extent, "topic")
     pos = current_positions(ledger).select(*SLOT, F.col("until_offset").alias("position"))
     slots = slots.join(pos, SLOT, "left")
     start = F.coalesce(clamp(F.col("position"), F.col("smallest_offset"), F.col("end_offset")), F.col("smallest_offset"))
     slots = slots.withColumn("pos", start)
-    recs = distinct_records(log)
     below = count_below(recs, slots.select("topic", "partition", "pos", "group_id"), OFFSET_CHUNK)
-    totals = recs.groupBy("topic", "partition").agg(F.count(F.lit(1)).alias("records"))
-    out = (
-        slots.join(below, ["topic", "partition", "group_id", "pos"])
-        .join(totals, ["topic", "partition"])
-    )
+    out = slots.join(below, ["topic", "partition", "group_id", "pos"])
     return out.select(
         *SLOT,
         "position",

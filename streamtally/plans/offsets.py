@@ -128,8 +128,7 @@ FROM imported i LEFT JOIN seqs s USING (topic, group_id)
 
 def consumer_lag(spark: SparkSession, base_dir: str) -> DataFrame:
     """How far each ledger group's position trails the log end, in offsets and in records."""
-    log = common.log(spark, base_dir)
-    return O.consumer_lag(common.ledger(spark, base_dir), log, offset_extent(log))
+    return O.consumer_lag(common.ledger(spark, base_dir), common.log(spark, base_dir))
 
 
 CONSUMER_LAG_SQL = f"""
