@@ -220,3 +220,24 @@ def test_kafka_start_offsets_round_trip(spark, small_dir):
             assert starts[(r.group_id, int(p))] == off
             seen.add((r.group_id, int(p)))
     assert seen == set(starts)
+
+
+def test_merge_by_key_keeps_the_largest_winner_per_key(spark):
+    from streamtally.sinks.tables import merge_by_key
+
+    # One hot key with many updates (some with null ordering fields), plus keys only in one side.
+    current = [("a", 1, 5, "x"), ("b", 2, 1, "y"), ("c", None, 9, "z")]
+    updates = [("a", i % 7, i, f"u{i}") for i in range(200)] + [("a", None, 999, "n"), ("d", 3, 0, None), ("c", 0, 1, "w")]
+    schema = "k string, seq int, at int, v string"
+    got = merge_by_key(spark.createDataFrame(current, schema), spark.createDataFrame(updates, schema), ["k"], ["seq", "at"])
+    assert got.columns == ["k", "seq", "at", "v"]
+
+    def order(r):
+        # Descending winner order with nulls last: a null field never wins over a value.
+        return tuple((x is not None, x if x is not None else 0) for x in r[1:3]) + ((r[3] is not None, r[3] or ""),)
+
+    best = {}
+    for r in current + updates:
+        if r[0] not in best or order(r) > order(best[r[0]]):
+            best[r[0]] = r
+    assert sorted(tuple(r) for r in got.collect()) == sorted(best.values())
