@@ -110,6 +110,15 @@ class MirrorWriter:
             "headers",
             "timestamp",
         ).withColumn("_chunk", F.floor(F.col("src_offset") / F.lit(MIRROR_CHUNK)).cast("bigint"))
+        # Numbering reads the batch twice (row numbers and chunk sizes): persisted, so the source scan
+        # and the de-duplication state run once per micro-batch.
+        routed = routed.persist()
+        try:
+            self._place(spark, routed, batch_id)
+        finally:
+            routed.unpersist()
+
+    def _place(self, spark: SparkSession, routed: DataFrame, batch_id: int) -> None:
         numbered = number_in_order(routed, ["partition"], ["src_partition", "src_offset"], ["src_partition", "_chunk"])
         ends_path = f"{self.out_dir}/ends"
         ends = read_parquet_or_empty(spark, ends_path, "partition int, end bigint, micro_batch bigint")
