@@ -53,12 +53,16 @@ def word_spans(data: np.ndarray, borders: np.ndarray) -> tuple[np.ndarray, np.nd
 
     Words are runs of bytes other than space and U+0009 to U+000D; no word crosses two texts.
     """
-    inside = (data != 32) & ((data - np.uint8(9)) >= 5)
-    before = np.zeros(len(data), bool)
+    return spans((data != 32) & ((data - np.uint8(9)) >= 5), borders)
+
+
+def spans(inside: np.ndarray, borders: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Start and end of every run of true values within one text, and the n + 1 borders between the texts' runs."""
+    before = np.zeros(len(inside), bool)
     before[1:] = inside[:-1]
-    after = np.zeros(len(data), bool)
+    after = np.zeros(len(inside), bool)
     after[:-1] = inside[1:]
-    cuts = borders[(borders > 0) & (borders < len(data))]
+    cuts = borders[(borders > 0) & (borders < len(inside))]
     before[cuts] = False
     after[cuts - 1] = False
     starts = np.flatnonzero(inside & ~before)

@@ -14,32 +14,33 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from streamtally.llm.exchange import Answers, ask_all, in_blocks, lookup
+from streamtally.llm.exchange import Answers, ask_all, in_blocks, lookup, repeated
 from streamtally.session import cut_lineage
 
 _COLUMNS = "doc_id long, text_sha256 string, normalised binary"
 
 
-def _digests(docs: pa.Table) -> tuple[list[bytes], list[bytes]]:
-    """Each text with A-Z lower-cased (bytes.lower changes nothing else), and its SHA-256."""
-    texts = [(x or b"").lower() for x in docs["text"].cast(pa.binary()).to_pylist()]
-    return texts, [sha256(x).digest() for x in texts]
+class _Texts:
+    """A block's texts with A-Z lower-cased (bytes.lower changes nothing else), and their digests."""
 
+    def __init__(self, docs: pa.Table):
+        self.ids = docs["doc_id"]
+        self.texts = [(x or b"").lower() for x in docs["text"].cast(pa.binary()).to_pylist()]
+        self.digests = [sha256(x).digest() for x in self.texts]
+        self.prints = np.frombuffer(b"".join(x[:8] for x in self.digests), "<u8")
 
-def _fingerprints(docs: pa.Table, _: Answers) -> np.ndarray:
-    return np.frombuffer(b"".join(x[:8] for x in _digests(docs)[1]), "<u8")
 
+def _fingerprints(block: _Texts, _: Answers) -> np.ndarray:
+    return block.prints
 
-def _mark(docs: pa.Table, answers: Answers) -> pa.Table:
-    texts, digests = _digests(docs)
-    prints = np.frombuffer(b"".join(x[:8] for x in digests), "<u8")
-    _, back, count = np.unique(prints, return_inverse=True, return_counts=True)
-    suspect = lookup(prints, answers[0]) | (count[back] > 1)
+
+def _mark(block: _Texts, answers: Answers) -> pa.Table:
+    suspect = lookup(block.prints, answers[0]) | repeated(block.prints)
     return pa.table(
         {
-            "doc_id": docs["doc_id"],
-            "text_sha256": pa.array([x.hex() for x in digests], pa.string()),
-            "normalised": pa.array([x if s else None for x, s in zip(texts, suspect, strict=True)], pa.binary()),
+            "doc_id": block.ids,
+            "text_sha256": pa.array([x.hex() for x in block.digests], pa.string()),
+            "normalised": pa.array([x if s else None for x, s in zip(block.texts, suspect, strict=True)], pa.binary()),
         }
     )
 
@@ -54,7 +55,7 @@ def exact_duplicates(docs: DataFrame) -> DataFrame:
     text_sha256.
     """
     blocks = in_blocks(docs.select("doc_id", "text"), "doc_id")
-    marked = cut_lineage(ask_all(blocks, [(_fingerprints, False)], _mark, _COLUMNS))
+    marked = cut_lineage(ask_all(blocks, _Texts, [(_fingerprints, False)], _mark, _COLUMNS))
     groups = (
         marked.where("normalised is not null")
         .groupBy("text_sha256")

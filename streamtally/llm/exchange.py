@@ -9,6 +9,7 @@ share therefore costs one entry per block, and only bits travel back.
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from typing import TypeVar
 
 import numpy as np
 import pyarrow as pa
@@ -17,6 +18,8 @@ from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+T = TypeVar("T")
+
 _SENT = "owner int, block int, question int, keys binary"
 _ANSWERED = "block int, owner int, question int, bits binary"
 
@@ -108,11 +111,12 @@ def _owner_borders(owners: int) -> np.ndarray:
     return np.array([(i << 64) // owners for i in range(1, owners)], np.uint64)
 
 
-def _sender(ask, earlier_asks: Sequence, question: int, owners: int):
+def _sender(read, earlier_asks: Sequence, ask, question: int, owners: int):
     def send(key, docs, answers):
         rows = []
         if docs.num_rows:
-            keys = np.unique(ask(docs, _replay(docs, earlier_asks, answers)))
+            state = read(docs)
+            keys = np.unique(ask(state, _replay(state, earlier_asks, answers)))
             cuts = [0, *np.searchsorted(keys, _owner_borders(owners)), len(keys)]
             rows = [(o, keys[a:b]) for o, (a, b) in enumerate(zip(cuts[:-1], cuts[1:], strict=True)) if b > a]
         return pa.table(
@@ -130,14 +134,14 @@ def _sender(ask, earlier_asks: Sequence, question: int, owners: int):
     return send if question else send_first
 
 
-def _replay(docs: pa.Table, asks: Sequence, answers: pa.Table | None) -> Answers:
+def _replay(state, asks: Sequence, answers: pa.Table | None) -> Answers:
     """The keys that this block asked in each earlier question, with the bits that came back."""
     known: Answers = []
     by_question: dict[int, list] = {}
     for row in answers.to_pylist() if answers is not None else []:
         by_question.setdefault(row["question"], []).append((row["owner"], row["bits"]))
     for question, ask in enumerate(asks):
-        keys = np.unique(ask(docs, known))
+        keys = np.unique(ask(state, known))
         bits = [np.zeros(0, bool)]
         for _, packed in sorted(by_question.get(question, [])):
             count, *_ = np.frombuffer(packed[:8], "<u8")
@@ -168,29 +172,31 @@ def _answerer(earlier_only: bool):
 
 def ask_all(
     blocks: DataFrame,
-    questions: Sequence[tuple[Callable[[pa.Table, Answers], np.ndarray], bool]],
-    finish: Callable[[pa.Table, Answers], pa.Table],
+    read: Callable[[pa.Table], T],
+    questions: Sequence[tuple[Callable[[T, Answers], np.ndarray], bool]],
+    finish: Callable[[T, Answers], pa.Table],
     schema: str,
 ) -> DataFrame:
     """Put questions about keys to all blocks in turn, then finish each block with all answers.
 
-    A question is (keys, earlier_only): ``keys(docs, answers so far)`` gives the block's 64-bit keys, and
-    each comes back with a bit: whether another block holds it too, or with ``earlier_only`` whether a
-    block of smaller ids does. ``finish(docs, answers)`` returns the block's result rows.
+    ``read(docs)`` prepares a block, once per task. A question is (keys, earlier_only): ``keys(prepared,
+    answers so far)`` gives the block's 64-bit keys, and each comes back with a bit: whether another block
+    holds it too, or with ``earlier_only`` whether a block of smaller ids does. ``finish(prepared,
+    answers)`` returns the block's result rows.
     """
-    owners = int(blocks.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    partitions = int(blocks.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     answers, asks = None, []
     for question, (ask, earlier_only) in enumerate(questions):
-        send = _sender(ask, list(asks), question, owners)
-        if answers is None:
-            sent = blocks.groupBy("block").applyInArrow(send, _SENT)
-        else:
-            sent = blocks.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(send, _SENT)
-        got = sent.groupBy("owner").applyInArrow(_answerer(earlier_only), _ANSWERED)
-        answers = got if answers is None else answers.unionByName(got)
+        send = _sender(read, list(asks), ask, question, partitions)
+        documents = blocks.groupBy("block")
+        sent = documents.cogroup(answers.groupBy("block")) if asks else documents
+        got = sent.applyInArrow(send, _SENT).groupBy("owner").applyInArrow(_answerer(earlier_only), _ANSWERED)
+        got = got.repartition(partitions, "block")
+        answers = answers.unionByName(got) if asks else got
         asks.append(ask)
 
     def end(docs, answered):
-        return finish(docs, _replay(docs, asks, answered))
+        state = read(docs)
+        return finish(state, _replay(state, asks, answered))
 
     return blocks.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(end, schema)

@@ -2,14 +2,23 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from streamtally.llm.decontamination import find_benchmark_items
 from streamtally.llm.exact_dedup import exact_duplicates
+from streamtally.llm.mixing import mix_sources
 from streamtally.llm.substring_dedup import remove_repeated_passages
 from streamtally.llm.suffix_dedup import remove_repeated_strings
+from streamtally.llm.token_files import document_tokens, write_token_files
+from streamtally.llm.toxicity import fit_toxicity, held_out, score_toxicity
+from streamtally.session import new_run_dir
 from streamtally.sources.tables import table_path
 
+END_OF_TEXT = 2
+
 
 def _table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(base_dir, name))
@@ -30,3 +39,30 @@ def string_dedup(spark: SparkSession, base_dir: str) -> DataFrame:
 def exact_dedup(spark: SparkSession, base_dir: str) -> DataFrame:
     """For every document the copy of its text that stays."""
     return exact_duplicates(_table(spark, base_dir, "documents"))
+
+
+def benchmark_leaks(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every document that contains a benchmark item, with the item and how much of it."""
+    return find_benchmark_items(_table(spark, base_dir, "documents"), _table(spark, base_dir, "benchmark"))
+
+
+def source_mix(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How many words of each document a mix of 150% of all words takes, with sources weighing 5, 2 and 1."""
+    documents, _ = mix_sources(_table(spark, base_dir, "documents"))
+    return documents.select("doc_id", "size", "source_size", "target", "taken")
+
+
+def token_files(spark: SparkSession, base_dir: str, docs: DataFrame | None = None) -> DataFrame:
+    """Every document's place in the packed token files written for this run, read back from them."""
+    path = new_run_dir(spark, "token-files")
+    tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    write_token_files(_table(spark, base_dir, "documents") if docs is None else docs, path, tokenizer, END_OF_TEXT)
+    return document_tokens(spark, path)
+
+
+def toxicity_scores(spark: SparkSession, base_dir: str, docs: DataFrame | None = None) -> DataFrame:
+    """The toxicity of every document, learned from the labels that aren't held out."""
+    labels = _table(spark, base_dir, "labels").where(~held_out())
+    model = fit_toxicity(_table(spark, base_dir, "documents"), labels)
+    scored = score_toxicity(_table(spark, base_dir, "documents") if docs is None else docs, model)
+    return scored.select("doc_id", held_out().alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted"))

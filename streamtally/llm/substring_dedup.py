@@ -89,9 +89,13 @@ class _Block:
         self.data, self.bytes = text_bytes(self.docs["text"])
         starts, ends, self.borders = word_spans(self.data, self.bytes)
         self.words = name_spans(self.data, starts, ends)
+        self.named: tuple[np.ndarray, np.ndarray, np.ndarray] | None = None
+        self.open_windows: tuple[np.ndarray, np.ndarray] | None = None
 
     def symbols(self, rounds: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Names of neighbouring pairs of the last round's symbols, with the words that decide each."""
+        if self.named:
+            return self.named
         text = np.repeat(np.arange(len(self.borders) - 1), np.diff(self.borders))
         symbols = _Symbols(self.words, text)
         for turn in range(rounds):
@@ -99,10 +103,13 @@ class _Block:
             symbols.name_pairs(turn)
         first, last = np.minimum(symbols.first[:-1], symbols.first[1:]), np.maximum(symbols.last[:-1], symbols.last[1:])
         inner = (symbols.text[1:] == symbols.text[:-1]) & (first >= 0) & (last < _FAR)
-        return name_pair(symbols.names[:-1], symbols.names[1:])[inner], first[inner], last[inner]
+        self.named = name_pair(symbols.names[:-1], symbols.names[1:])[inner], first[inner], last[inner]
+        return self.named
 
     def windows(self, width: int, rounds: int, answers: Answers) -> tuple[np.ndarray, np.ndarray]:
         """Starts and names of the windows in which no symbol is known to be without a second occurrence."""
+        if self.open_windows:
+            return self.open_windows
         names, first, last = self.symbols(rounds)
         alone = ~(lookup(names, answers[0]) | repeated(names)) & (last - first <= width)
         open_ = window_fits(self.borders, width)
@@ -110,7 +117,8 @@ class _Block:
         np.add.at(ruled_out, np.clip(last[alone] - width, 0, len(open_)), 1)
         np.subtract.at(ruled_out, np.clip(first[alone] + 1, 0, len(open_)), 1)
         at = np.flatnonzero(open_ & (np.cumsum(ruled_out)[:-1] == 0))
-        return at, name_windows(self.words, width)[at]
+        self.open_windows = at, name_windows(self.words, width)[at]
+        return self.open_windows
 
 
 def _first_ids(ids: pa.ChunkedArray) -> np.ndarray:
@@ -129,14 +137,13 @@ def remove_repeated_passages(docs: DataFrame, width: int = 13, rounds: int = 2)
     Texts are compared by 64-bit names of their windows, after the shared symbols have singled them out.
     """
 
-    def symbols(docs: pa.Table, _: Answers) -> np.ndarray:
-        return _Block(docs).symbols(rounds)[0]
+    def symbols(block: _Block, _: Answers) -> np.ndarray:
+        return block.symbols(rounds)[0]
 
-    def windows(docs: pa.Table, answers: Answers) -> np.ndarray:
-        return _Block(docs).windows(width, rounds, answers)[1]
+    def windows(block: _Block, answers: Answers) -> np.ndarray:
+        return block.windows(width, rounds, answers)[1]
 
-    def remove(docs: pa.Table, answers: Answers) -> pa.Table:
-        block = _Block(docs)
+    def remove(block: _Block, answers: Answers) -> pa.Table:
         at, names = block.windows(width, rounds, answers)
         document = _first_ids(block.docs["doc_id"])[np.searchsorted(block.borders, at, "right") - 1]
         order = np.argsort(names, kind="stable")
@@ -160,4 +167,4 @@ def remove_repeated_passages(docs: DataFrame, width: int = 13, rounds: int = 2)
         )
 
     blocks = in_blocks(docs.select("doc_id", "text"), "doc_id")
-    return ask_all(blocks, [(symbols, False), (windows, True)], remove, _RESULT)
+    return ask_all(blocks, _Block, [(symbols, False), (windows, True)], remove, _RESULT)

@@ -61,42 +61,40 @@ def _chosen(seeds: np.ndarray, width: int) -> np.ndarray:
     return np.where(at - np.arange(len(at)) <= width - width // 2, at, at - width // 2)
 
 
-def _halves(block: pa.Table, width: int):
-    """Per piece of the block: its first byte, window borders, and each window's half: place and names."""
-    data, borders = text_bytes(block["text"])
-    for first, last in pieces(borders, _PIECE):
-        part = data[borders[first] : borders[last]]
-        if len(part) < width:
-            continue
-        seeds, half, full = name_prefixes(part, [_SEED, width // 2, width])
-        fits = window_fits(borders[first : last + 1] - borders[first], width)
-        yield int(borders[first]), fits, _chosen(seeds, width), half, full
-
-
-def _half_names(block: pa.Table, width: int) -> np.ndarray:
-    found = [np.zeros(0, np.uint64)]
-    for _, fits, at, half, _ in _halves(block, width):
-        used = np.zeros(len(half), bool)
-        used[at[fits]] = True
-        found.append(scramble(half[used]))
-    return np.concatenate(found)
-
-
-def _windows(block: pa.Table, width: int, answers: Answers) -> tuple[np.ndarray, np.ndarray]:
-    """Starts and names of all windows whose half-length string occurs more than once."""
-    names = _half_names(block, width)
-    shared = lookup(names, answers[0]) | repeated(names)
-    starts, found, done = [np.zeros(0, np.int64)], [np.zeros(0, np.uint64)], 0
-    for first, fits, at, half, full in _halves(block, width):
-        used = np.zeros(len(half), bool)
-        used[at[fits]] = True
-        count = int(used.sum())
-        used[used] = shared[done : done + count]
-        done += count
-        here = np.flatnonzero(fits & used[at])
-        starts.append(here + first)
-        found.append(scramble(full[here]))
-    return np.concatenate(starts), np.concatenate(found)
+class _Block:
+    """The names of a block's strings: half-length ones where they stand for windows, and full-length ones."""
+
+    def __init__(self, docs: pa.Table, width: int):
+        self.docs = by_id(docs.sort_by("text"))
+        self.data, self.borders = text_bytes(self.docs["text"])
+        halves, self.parts = [np.zeros(0, np.uint64)], []
+        for first, last in pieces(self.borders, _PIECE):
+            part = self.data[self.borders[first] : self.borders[last]]
+            if len(part) < width:
+                continue
+            seeds, half, full = name_prefixes(part, [_SEED, width // 2, width])
+            at = _chosen(seeds, width)
+            starts = np.flatnonzero(window_fits(self.borders[first : last + 1] - self.borders[first], width))
+            used = np.zeros(len(half), bool)
+            used[at[starts]] = True
+            number = (np.cumsum(used) - 1 + sum(map(len, halves))).astype(np.int32)
+            halves.append(scramble(half[used]))
+            self.parts.append((int(self.borders[first]), starts.astype(np.int32), number[at[starts]], full[starts]))
+        self.halves = np.concatenate(halves)
+        self.open_windows: tuple[np.ndarray, np.ndarray] | None = None
+
+    def windows(self, answers: Answers) -> tuple[np.ndarray, np.ndarray]:
+        """Starts and names of all windows whose half-length string occurs more than once."""
+        if not self.open_windows:
+            shared = lookup(self.halves, answers[0]) | repeated(self.halves)
+            starts, names = [np.zeros(0, np.int64)], [np.zeros(0, np.uint64)]
+            for first, at, half, full in self.parts:
+                open_ = shared[half]
+                starts.append(at[open_].astype(np.int64) + first)
+                names.append(scramble(full[open_]))
+            self.parts = []
+            self.open_windows = np.concatenate(starts), np.concatenate(names)
+        return self.open_windows
 
 
 def remove_repeated_strings(docs: DataFrame, width: int = 100) -> DataFrame:
@@ -112,14 +110,18 @@ def remove_repeated_strings(docs: DataFrame, width: int = 100) -> DataFrame:
     if width < 2 * _SEED + 2:
         raise ValueError("width must be 34 or more")
 
-    def remove(docs: pa.Table, answers: Answers) -> pa.Table:
-        docs = in_order(docs)
-        at, names = _windows(docs, width, answers)
-        seen = lookup(names, answers[1])
-        order = np.argsort(names, kind="stable")
-        seen[order[1:]] |= names[order[1:]] == names[order[:-1]]
-        del order, names
-        data, borders = text_bytes(docs["text"])
+    def remove(block: _Block, answers: Answers) -> pa.Table:
+        at, names = block.windows(answers)
+        order = np.argsort(names)
+        fresh = np.ones(len(order), bool)
+        fresh[1:] = names[order[1:]] != names[order[:-1]]
+        groups = np.flatnonzero(fresh)
+        seen = np.ones(len(order), bool)
+        if len(order):
+            seen[np.minimum.reduceat(order, groups)] = False
+            seen[order] |= np.repeat(answers[1][1], np.diff(groups, append=len(order)))
+        del order, names, fresh
+        data, borders = block.data, block.borders
         gone = covered(at[seen], width, len(data))
         opens = gone.copy()
         opens[1:] &= ~gone[:-1]
@@ -128,7 +130,7 @@ def remove_repeated_strings(docs: DataFrame, width: int = 100) -> DataFrame:
         texts = [data[a:b][~gone[a:b]].tobytes() for a, b in zip(borders[:-1], borders[1:], strict=True)]
         return pa.table(
             {
-                "doc_id": docs["doc_id"],
+                "doc_id": block.docs["doc_id"],
                 "n_bytes": pa.array(np.diff(borders), pa.int64()),
                 "n_removed": pa.array(sums_by_text(gone, borders), pa.int64()),
                 "n_spans": pa.array(sums_by_text(opens, borders), pa.int64()),
@@ -136,12 +138,6 @@ def remove_repeated_strings(docs: DataFrame, width: int = 100) -> DataFrame:
             }
         )
 
-    def in_order(docs: pa.Table) -> pa.Table:
-        return by_id(docs.sort_by("text"))
-
-    blocks = in_blocks(docs.select("doc_id", "text"), "doc_id", per_partition=4)
-    questions = [
-        (lambda docs, _: _half_names(docs, width), False),
-        (lambda docs, answers: _windows(docs, width, answers)[1], True),
-    ]
-    return ask_all(blocks, questions, remove, _RESULT)
+    blocks = in_blocks(docs.select("doc_id", "text"), "doc_id")
+    questions = [(lambda block, _: block.halves, False), (lambda block, answers: block.windows(answers)[1], True)]
+    return ask_all(blocks, lambda docs: _Block(docs, width), questions, remove, _RESULT)
