@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 
 from streamtally.llm.decontamination import find_benchmark_items
 from streamtally.llm.exact_dedup import exact_duplicates
+from streamtally.llm.html_extraction import extract_main_text
+from streamtally.llm.jaccard_join import near_duplicates
 from streamtally.llm.mixing import mix_sources
 from streamtally.llm.substring_dedup import remove_repeated_passages
 from streamtally.llm.suffix_dedup import remove_repeated_strings
@@ -24,6 +26,11 @@ def _table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(base_dir, name))
 
 
+def default_tokenizer() -> str:
+    """The byte-level BPE file in the folder that TOKENIZER_DIR names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+
+
 def passage_dedup(spark: SparkSession, base_dir: str) -> DataFrame:
     """What is left of every document once passages of 13 or more words seen earlier are removed."""
     kept = remove_repeated_passages(_table(spark, base_dir, "documents"))
@@ -52,17 +59,26 @@ def source_mix(spark: SparkSession, base_dir: str) -> DataFrame:
     return documents.select("doc_id", "size", "source_size", "target", "taken")
 
 
-def token_files(spark: SparkSession, base_dir: str, docs: DataFrame | None = None) -> DataFrame:
+def token_files(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every document's place in the packed token files written for this run, read back from them."""
     path = new_run_dir(spark, "token-files")
-    tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
-    write_token_files(_table(spark, base_dir, "documents") if docs is None else docs, path, tokenizer, END_OF_TEXT)
+    write_token_files(_table(spark, base_dir, "documents"), path, default_tokenizer(), END_OF_TEXT)
     return document_tokens(spark, path)
 
 
-def toxicity_scores(spark: SparkSession, base_dir: str, docs: DataFrame | None = None) -> DataFrame:
+def toxicity_scores(spark: SparkSession, base_dir: str) -> DataFrame:
     """The toxicity of every document, learned from the labels that aren't held out."""
     labels = _table(spark, base_dir, "labels").where(~held_out())
     model = fit_toxicity(_table(spark, base_dir, "documents"), labels)
-    scored = score_toxicity(_table(spark, base_dir, "documents") if docs is None else docs, model)
+    scored = score_toxicity(_table(spark, base_dir, "documents"), model)
     return scored.select("doc_id", held_out().alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted"))
+
+
+def near_duplicate_groups(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every document's group of texts that share at least 90% of their three-word shingles."""
+    return near_duplicates(_table(spark, base_dir, "documents"), width=3, percent=90)
+
+
+def page_texts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The main text of every web page."""
+    return extract_main_text(_table(spark, base_dir, "pages")).withColumn("n_chars", F.char_length("text").cast("long"))
