@@ -76,7 +76,7 @@ def in_blocks(docs: DataFrame, order: str, per_partition: int = 2) -> DataFrame:
     partitions = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     count = max(2, partitions * per_partition)
     at = [i / count for i in range(1, count)]
-    found = docs.agg(F.percentile_approx(order, at, 20 * count).alias("at")).first()["at"] or []
+    found = docs.agg(F.percentile_approx(order, at, 20 * count).alias("at")).first()["at"] or [0]
     splits = [float("-inf"), *sorted({float(x) for x in found if x is not None}), float("inf")]
     value = F.coalesce(F.col(order).cast("double"), F.lit(float("-inf")))
     placed = Bucketizer(splits=splits, inputCol="_order", outputCol="_block").transform(docs.withColumn("_order", value))
