@@ -20,7 +20,7 @@ def header_text(name: str, headers: Column | str = "headers") -> Column:
 
 def parse_decimal_long(text: Column) -> Column:
     """A plain decimal integer (optional sign, digits only, no spaces) as bigint; null otherwise."""
-    return F.when(text.rlike(r"^[+-]?[0-9]+$"), text.try_cast("bigint"))
+    return F.when(text.rlike(r"\A[+-]?[0-9]+\z"), text.try_cast("bigint"))
 
 
 def msg_id_from_headers(headers: Column | str = "headers") -> Column:

@@ -90,7 +90,7 @@ def export_cells(ledger: DataFrame) -> DataFrame:
 
 def _plain_int(text: Column, kind: str) -> Column:
     """Strict decimal parse: optional sign and digits only, within the range of ``kind``."""
-    return F.when(text.rlike(r"^[+-]?[0-9]+$"), text.try_cast(kind))
+    return F.when(text.rlike(r"\A[+-]?[0-9]+\z"), text.try_cast(kind))
 
 
 def import_cells(cells: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -104,13 +104,14 @@ def import_cells(cells: DataFrame) -> tuple[DataFrame, DataFrame]:
         cells.where(F.col("family") == F.lit(OFFSET_FAMILY))
         .groupBy("row_key", "qualifier")
         .agg(F.max(F.struct("version", "value")).alias("w"))
-        .select("row_key", "qualifier", F.col("w.value").alias("value"))
+        .select("row_key", "qualifier", F.col("w.value").alias("value"), F.col("w.version").alias("version"))
     )
     sep = F.instr(F.col("row_key"), ":")
     parsed = cur.select(
         "row_key",
         "qualifier",
         "value",
+        "version",
         F.when(sep > 0, F.substring_index(F.col("row_key"), ":", 1)).alias("topic"),
         F.when(sep > 0, F.expr("substring(row_key, instr(row_key, ':') + 1)")).alias("group_id"),
         _plain_int(F.col("qualifier"), "int").alias("partition"),
@@ -126,7 +127,9 @@ def import_cells(cells: DataFrame) -> tuple[DataFrame, DataFrame]:
         F.min("reason").alias("reason"), F.count(F.lit(1)).alias("bad_cells")
     )
     good = checked.join(rejected.select("row_key"), "row_key", "left_anti")
-    return good.select(*SLOT, "until_offset"), rejected
+    # Qualifiers such as 1 and 01 name the same partition: its newest cell counts.
+    newest = good.groupBy(*SLOT).agg(F.max(F.struct("version", "until_offset")).alias("w"))
+    return newest.select(*SLOT, F.col("w.until_offset").alias("until_offset")), rejected
 
 
 def clamp(pos: Column, lo: Column, hi: Column) -> Column:

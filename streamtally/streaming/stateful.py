@@ -16,7 +16,7 @@ from streamtally.operators.words import explode_words
 from streamtally.sinks.tables import overwrite_partitions
 from streamtally.session import cut_lineage
 from streamtally.sources.tables import path_exists, read_ledger, read_parquet_or_empty
-from streamtally.streaming.common import drop_landed_copies, latest_per_key, run_until_caught_up
+from streamtally.streaming.common import continuing, drop_landed_copies, latest_per_key, run_until_caught_up
 
 DAILY_SCHEMA = "word string, count bigint, last_batch bigint, topic string, day date"
 MIRROR_SCHEMA = (
@@ -147,7 +147,7 @@ class MirrorWriter:
 def mirror(stream: DataFrame, out_dir: str, checkpoint: str, topic: str, target_topic: str, partitions: int = 6) -> None:
     """Copy ``topic`` into ``target_topic`` with key-hash routing and gap-free offsets per partition."""
     s = drop_landed_copies(stream.where(F.col("topic") == F.lit(topic)))
-    run_until_caught_up(s, checkpoint, MirrorWriter(out_dir, target_topic, partitions))
+    run_until_caught_up(s, checkpoint, continuing(MirrorWriter(out_dir, target_topic, partitions), checkpoint, f"{out_dir}/records"))
 
 
 def lag_monitor(stream: DataFrame, ledger_path: str, out_dir: str, checkpoint: str) -> None:
@@ -174,7 +174,7 @@ def lag_monitor(stream: DataFrame, ledger_path: str, out_dir: str, checkpoint: s
         )
         overwrite_partitions(rows, f"{out_dir}/lag", ["micro_batch"])
 
-    run_until_caught_up(ends, checkpoint, write, output_mode="complete")
+    run_until_caught_up(ends, checkpoint, continuing(write, checkpoint, f"{out_dir}/lag"), output_mode="complete")
 
 
 def land_stream(stream: DataFrame, out_dir: str, checkpoint: str) -> None:
@@ -237,4 +237,4 @@ class DailyTotalsMerger:
 
 def daily_totals(stream: DataFrame, table: str, checkpoint: str) -> None:
     """Merge every micro-batch's counts into the daily totals table, at most once per batch."""
-    run_until_caught_up(drop_landed_copies(stream), checkpoint, DailyTotalsMerger(table))
+    run_until_caught_up(drop_landed_copies(stream), checkpoint, continuing(DailyTotalsMerger(table), checkpoint, table, "last_batch"))

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from streamtally.functions.text import decode_utf8
 from streamtally.operators.words import explode_words
 from streamtally.sinks.tables import overwrite_partitions
-from streamtally.streaming.common import drop_landed_copies, start_until_caught_up
+from streamtally.streaming.common import continuing, drop_landed_copies, start_until_caught_up
 
 
 class CappedCountWriter:
@@ -55,4 +55,5 @@ def start_subscription(stream: DataFrame, starts: DataFrame, out_dir: str, check
     cap = (F.col("max_rate_per_partition").cast("bigint") * F.col("interval_s").cast("bigint")).alias("cap")
     s = starts.select("topic", "partition", "start_offset", cap)
     joined = stream.join(F.broadcast(s), ["topic", "partition"]).where(F.col("offset") >= F.col("start_offset"))
-    return start_until_caught_up(drop_landed_copies(joined), checkpoint, CappedCountWriter(out_dir, group_id))
+    numbered = continuing(CappedCountWriter(out_dir, group_id), checkpoint, out_dir, only=F.col("group_id") == group_id)
+    return start_until_caught_up(drop_landed_copies(joined), checkpoint, numbered)

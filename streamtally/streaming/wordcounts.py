@@ -10,15 +10,15 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from streamtally.functions.text import decode_utf8
 from streamtally.functions.timebuckets import floor_time
-from streamtally.operators.words import explode_words
+from streamtally.operators.words import explode_words, top_words
 from streamtally.sinks.tables import overwrite_partitions
 from streamtally.sources.tables import read_parquet_or_empty
-from streamtally.streaming.common import drop_landed_copies, run_until_caught_up
+from streamtally.streaming.common import continuing, drop_landed_copies, run_until_caught_up
 
 log = logging.getLogger(__name__)
 
@@ -33,7 +33,7 @@ def interval_tokens(records: DataFrame, seconds: int) -> DataFrame:
 
 
 class IntervalCountWriter:
-    """foreachBatch body: counts per interval and word, a ten-row preview, one partition per batch."""
+    """foreachBatch body: counts per interval and word, a ten-row preview of each interval, one partition per batch."""
 
     def __init__(self, out_dir: str, seconds: int, show_preview: bool = False):
         self.out_dir = out_dir
@@ -45,23 +45,15 @@ class IntervalCountWriter:
         counts = counts.withColumn("micro_batch", F.lit(batch_id).cast("bigint")).persist()
         try:
             overwrite_partitions(counts, f"{self.out_dir}/counts", ["micro_batch"])
-            preview = batch_preview(counts.groupBy("word").agg(F.sum("count").alias("count")), PREVIEW_ROWS)
-            preview = preview.withColumn("micro_batch", F.lit(batch_id).cast("bigint"))
+            preview = top_words(counts, ["batch_start"], PREVIEW_ROWS).select("batch_start", "rank", "word", "count", "micro_batch")
             overwrite_partitions(preview, f"{self.out_dir}/preview", ["micro_batch"])
             if self.show_preview:
-                rows = preview.orderBy("rank").collect()
-                log.info("batch %d: %s%s", batch_id, [(r.word, r["count"]) for r in rows], " ..." if len(rows) == PREVIEW_ROWS else "")
+                for r in preview.orderBy("batch_start", "rank").toLocalIterator():
+                    log.info("%s %d: %s %d", r.batch_start, r.rank, r.word, r["count"])
         finally:
             counts.unpersist()
 
 
-def batch_preview(counts: DataFrame, rows: int) -> DataFrame:
-    """Top ``rows`` words of one batch, count descending then word; the limit runs per task first."""
-    top = counts.orderBy(F.col("count").desc(), F.col("word").asc()).limit(rows)
-    rank = F.row_number().over(Window.orderBy(F.col("count").desc(), F.col("word").asc())).cast("int")
-    return top.withColumn("rank", rank)
-
-
 def read_interval_counts(spark: SparkSession, out_dir: str) -> DataFrame:
     """Counts per interval and word over every finished micro-batch."""
     c = read_parquet_or_empty(spark, f"{out_dir}/counts", COUNTS_SCHEMA)
@@ -92,7 +84,7 @@ def count_from_positions(
         F.col("start_offset").isNull() | (F.col("offset") >= F.col("start_offset"))
     )
     s = drop_landed_copies(s.drop("start_offset"), dedup_horizon)
-    run_until_caught_up(s, checkpoint, IntervalCountWriter(out_dir, seconds))
+    run_until_caught_up(s, checkpoint, continuing(IntervalCountWriter(out_dir, seconds), checkpoint, f"{out_dir}/counts"))
 
 
 def start_live_counts(
@@ -116,7 +108,7 @@ def start_live_counts(
     )
     s = drop_landed_copies(s.drop("start_offset"))
     return (
-        s.writeStream.foreachBatch(IntervalCountWriter(out_dir, seconds, show_preview=True))
+        s.writeStream.foreachBatch(continuing(IntervalCountWriter(out_dir, seconds, show_preview=True), checkpoint, f"{out_dir}/counts"))
         .option("checkpointLocation", checkpoint)
         .trigger(processingTime=interval)
         .start()
