@@ -86,27 +86,36 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, sample: int = 10_000, steps
 
 
 def _fit(data: np.ndarray, borders: np.ndarray, toxic: np.ndarray, steps: int, least_share: float) -> ToxicityModel:
-    read = _read(data, borders)
     weights, bias = np.zeros(_DIMENSIONS), -6.0
-    if not len(toxic) or not len(read.words):
+    in_docs, in_toxic = np.zeros(_DIMENSIONS), np.zeros(_DIMENSIONS)
+    parts, texts, sentences = [], [np.zeros(0, np.int64)], 0
+    for first, last in pieces(borders, _PIECE):
+        read = _read(data[borders[first] : borders[last]], borders[first : last + 1] - borders[first])
+        sentence = np.repeat(np.arange(len(read.text)), np.diff(read.first_word))
+        in_text = np.unique(read.text[sentence] * _DIMENSIONS + read.words)
+        in_docs += np.bincount(in_text % _DIMENSIONS, minlength=_DIMENSIONS)
+        in_toxic += np.bincount(in_text % _DIMENSIONS, toxic[first + in_text // _DIMENSIONS], _DIMENSIONS)
+        parts.append((read.words.astype(np.int32), (sentence + sentences).astype(np.int32)))
+        texts.append(read.text + first)
+        sentences += len(read.text)
+    text = np.concatenate(texts)
+    if not in_docs.any():
         return ToxicityModel(weights.astype(np.float32), bias)
 
-    word_sentence = np.repeat(np.arange(len(read.text)), np.diff(read.first_word))
-    in_text = np.unique(read.text[word_sentence] * _DIMENSIONS + read.words)
-    in_docs = np.bincount(in_text % _DIMENSIONS, minlength=_DIMENSIONS)
-    least_docs = max(3, least_share * len(toxic))
-    in_toxic = np.bincount(in_text % _DIMENSIONS, toxic[in_text // _DIMENSIONS], _DIMENSIONS)
     # Start from how much likelier each word makes a toxic document, as the fit alone finds rare words slowly.
+    # Weights are never negative, so words that make it no likelier are left out.
     prior, rate = (toxic.sum() + 1) / (len(toxic) + 2), (in_toxic + 0.1) / (in_docs + 2)
-    weights = np.maximum(0, np.log(rate / (1 - rate)) - np.log(prior / (1 - prior))) * (in_docs >= least_docs)
-    common = (in_docs >= least_docs)[read.words]
-    words, word_sentence = read.words[common], word_sentence[common]
-    borders = np.searchsorted(word_sentence, np.arange(len(read.text) + 1))
+    odds = np.log(rate / (1 - rate)) - np.log(prior / (1 - prior))
+    weights = np.maximum(0, odds) * (in_docs >= max(3, least_share * len(toxic)))
+    parts = [(w[used], s[used]) for w, s in parts for used in [weights[w] > 0]]
+    words, word_sentence = (np.concatenate(x) for x in zip(*parts, strict=True))
+    del parts, texts
+    borders = np.searchsorted(word_sentence, np.arange(sentences + 1))
     mean, square = np.zeros(_DIMENSIONS + 1), np.zeros(_DIMENSIONS + 1)
     for step in range(1, steps + 1):
-        chance, any_ = _scores(_sums(weights[words], borders) + bias, read.text, len(toxic))
+        chance, any_ = _scores(_sums(weights[words], borders) + bias, text, len(toxic))
         any_ = np.maximum(any_, 1e-9)
-        pull = chance * ((any_ - toxic) / np.where(toxic > 0, any_, 1.0) * (toxic > 0) + (toxic <= 0))[read.text]
+        pull = chance * ((any_ - toxic) / np.where(toxic > 0, any_, 1.0) * (toxic > 0) + (toxic <= 0))[text]
         slope = np.append(np.bincount(words, pull[word_sentence], _DIMENSIONS) + 0.01 * weights + 1.0, pull.sum())
         mean = 0.9 * mean + 0.1 * slope
         square = 0.99 * square + 0.01 * slope**2
