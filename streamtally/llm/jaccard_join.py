@@ -5,9 +5,9 @@ parts of three sub-parts each: some part then holds at most one difference, so t
 are the same in both sets. Hashes of all such choices are the signatures, made per band of set sizes.
 
 Sets that share a signature are compared with one of them, the pivot, not with each other. A set that the
-pivot isn't linked with can only be linked to sets that differ from the pivot in some of the same elements
-(or, far from the pivot, that share its own first elements), so those elements make the next, smaller
-buckets. This goes on until no bucket is left, and loses no connection.
+pivot isn't linked with can only be linked to sets that differ from the pivot in nearly the same elements,
+so the rarest of those elements make the next, smaller buckets. This goes on until no bucket is left, and
+loses no connection.
 """
 
 from __future__ import annotations
@@ -16,7 +16,7 @@ from functools import cache
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from streamtally.llm.arrays import lower_ascii, name_spans, name_windows, scramble, text_bytes, word_spans
@@ -94,51 +94,58 @@ def _finish(block: _Block, answers: Answers) -> pa.Table:
     )
 
 
+def _smaller_buckets(compared: DataFrame, percent: int) -> DataFrame:
+    """Buckets in which every two linked sets meet that were compared with the same pivot: one row per member.
+
+    Linked sets differ from each other in at most k elements, so they differ from the pivot in nearly the same
+    ones. Of the elements in which a set differs from the pivot, sorted from rare to common, the first k + 1
+    hold a shared one, and the first k / 2 + 1 do for the set that is nearer to the pivot.
+    """
+    differing = compared.withColumn("shingle", F.explode("differ")).withColumn("all", F.size("differ")).drop("differ")
+    shared = differing.groupBy("pivot", "shingle").agg(F.count("*").alias("n")).where("n > 1")
+    own = Window.partitionBy("pivot", "id")
+    alone = F.col("all") - F.count("*").over(own)
+    most = F.floor(F.col("size") * (100 - percent) / percent)
+    return (
+        differing.join(shared, ["pivot", "shingle"])
+        .withColumn("rank", alone + F.row_number().over(own.orderBy("n", "shingle")))
+        .where(F.col("rank") <= most + 1)
+        .select(
+            "id",
+            "weight",
+            F.xxhash64("pivot", "shingle").alias("bucket"),
+            (~F.col("linked")).alias("open"),
+            (F.col("rank") <= F.floor(most / 2) + 1).alias("near"),
+        )
+    )
+
+
 def _links(sets: DataFrame, percent: int) -> DataFrame:
     """Links between different sets (id, signatures, shingles) that connect all linked ones: a, b."""
-    near = 1 - percent / 100
-    ratio = (100 - percent) / (100 + percent)
-    members = sets.select("id", F.size("signatures").alias("weight"), F.explode("signatures").alias("bucket"), F.lit(True).alias("open"))
     own = sets.select("id", "shingles")
     other = sets.select(F.col("id").alias("pivot"), F.col("shingles").alias("pivot_shingles"))
+    members = sets.select("id", F.size("signatures").alias("weight"), F.explode("signatures").alias("bucket"), F.lit(True).alias("open"), F.lit(True).alias("near"))
     links = None
     while True:
         best = F.max(F.struct("weight", (-F.col("id")).alias("id")))
-        pivots = members.groupBy("bucket").agg((-best["id"]).alias("pivot"), F.count("*").alias("n"), F.max("open").alias("any"))
-        pairs = members.join(pivots.where("n > 1 and any"), "bucket").where("id != pivot").select("id", "weight", "pivot").distinct()
-        both = F.size(F.array_intersect("shingles", "pivot_shingles"))
+        pivots = members.groupBy("bucket").agg((-best["id"]).alias("pivot"), F.count("*").alias("n"), F.max("open").alias("any_open"), F.max("near").alias("any_near"))
+        pairs = members.join(pivots.where("n > 1 and any_open and any_near"), "bucket").where("id != pivot").select("id", "weight", "pivot").distinct()
         compared = (
             pairs.join(other, "pivot")
             .join(own, "id")
-            .withColumn("both", both)
-            .withColumn("union", F.size("shingles") + F.size("pivot_shingles") - F.col("both"))
-            .withColumn("linked", F.col("both") * 100 >= F.col("union") * percent)
-            .withColumn("apart", 1 - F.col("both") / F.col("union"))
-        )
-        added, removed = F.array_except("shingles", "pivot_shingles"), F.array_except("pivot_shingles", "shingles")
-        mixed = F.transform(F.array_sort(F.transform(removed, lambda e: F.struct(F.xxhash64(e, "id").alias("h"), e.alias("e")))), lambda s: s["e"])
-        differ = F.concat(added, mixed)
-        enough = F.size("differ") - F.floor(F.size("differ") * F.lit((1 - ratio) / 2) - 1e-9).cast("int")
-        first = F.size("shingles") - F.ceil(F.size("shingles") * F.lit(percent) / 100).cast("int") + 1
-        nothing = F.array().cast("array<long>")
-        compared = compared.withColumn("differ", F.when(F.col("apart") <= 4 * near + 1e-9, differ).otherwise(nothing)).select(
-            "id",
-            "pivot",
-            "weight",
-            "linked",
-            F.when(F.col("linked"), F.slice("differ", 1, F.greatest(enough, F.lit(0)))).otherwise(F.col("differ")).alias("differ"),
-            F.when(F.col("apart") > 3 * near - 1e-9, F.slice("shingles", 1, first)).otherwise(nothing).alias("first"),
+            .withColumn("added", F.array_except("shingles", "pivot_shingles"))
+            .withColumn("size", F.size("shingles"))
+            .withColumn("both", F.col("size") - F.size("added"))
+            .withColumn("linked", F.col("both") * 100 >= (F.size("added") + F.size("pivot_shingles")) * percent)
+            .select("id", "pivot", "weight", "linked", "size", F.concat("added", F.array_except("pivot_shingles", "shingles")).alias("differ"))
         )
         compared = cut_lineage(compared)
         found = compared.where("linked").select(F.col("id").alias("a"), F.col("pivot").alias("b"))
         links = found if links is None else links.unionByName(found)
-        if compared.where("not linked").isEmpty():
+        unsettled = compared.where("not linked").select("pivot").distinct()
+        if unsettled.isEmpty():
             return links
-        keys = F.concat(
-            F.transform("differ", lambda e: F.xxhash64("pivot", F.lit(1), e)),
-            F.transform("first", lambda e: F.xxhash64("pivot", F.lit(2), e)),
-        )
-        members = compared.select("id", "weight", F.explode(keys).alias("bucket"), (~F.col("linked")).alias("open"))
+        members = _smaller_buckets(compared.join(unsettled, "pivot", "left_semi"), percent)
 
 
 def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:

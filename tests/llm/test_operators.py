@@ -96,23 +96,46 @@ def test_repeated_strings(docs, rows, empty):
     assert remove_repeated_strings(empty).count() == 0
 
 
-def test_near_duplicates(docs, rows, empty):
+def near_duplicates_by_hand(texts, most_words, percent):
+    """Set size and component of every text, from comparing all pairs."""
     sets = {}
-    for i, text, *_ in rows:
+    for i, text in texts:
         words = (text or "").encode().lower().split()
-        width = min(3, len(words))
+        width = min(most_words, len(words))
         sets[i] = {tuple(words[k : k + width]) for k in range(len(words) - width + 1)} if words else set()
     group = {i: i for i in sets}
     for a in sets:
         for b in sets:
-            if a < b and sets[a] and 100 * len(sets[a] & sets[b]) >= 90 * len(sets[a] | sets[b]):
+            if a < b and sets[a] and 100 * len(sets[a] & sets[b]) >= percent * len(sets[a] | sets[b]):
                 low, high = sorted((group[a], group[b]))
                 group = {i: low if g == high else g for i, g in group.items()}
+    return {i: (len(sets[i]), group[i]) for i in sets}
+
+
+def test_near_duplicates(docs, rows, empty):
     found = {r.doc_id: tuple(r)[1:] for r in near_duplicates(docs, width=3, percent=90).collect()}
-    assert found == {i: (len(sets[i]), group[i]) for i in sets}
+    assert found == near_duplicates_by_hand([r[:2] for r in rows], 3, 90)
     assert near_duplicates(empty).count() == 0
 
 
+@pytest.mark.parametrize(("width", "percent"), [(3, 90), (5, 80)])
+def test_near_duplicates_among_many_similar_texts(spark, width, percent):
+    # Made-up copies of copies around the threshold: many are close to the first text but not to each other.
+    rng = random.Random(percent)
+    texts = [[f"w{rng.randrange(2000)}" for _ in range(200)] for _ in range(3)]
+    for _ in range(150):
+        copy = list(rng.choice(texts[:3] if rng.random() < 0.7 else texts))
+        for _ in range(rng.randint(1, 9)):
+            at = rng.randrange(len(copy))
+            copy[at : at + rng.randint(0, 2)] = [f"w{rng.randrange(2000)}"] * rng.randint(0, 2)
+        texts.append(copy)
+    rows = [(i, " ".join(t)) for i, t in enumerate(texts)]
+    found = {r.doc_id: tuple(r)[1:] for r in near_duplicates(spark.createDataFrame(rows, "doc_id long, text string"), width, percent).collect()}
+    want = near_duplicates_by_hand(rows, width, percent)
+    assert 3 < len({group for _, group in want.values()}) < len(rows)
+    assert found == want
+
+
 def test_benchmark_items(spark, docs, rows, empty):
     words = rows[0][1].split()
     items = [(1, " ".join(words[60:95])), (2, "never seen words in any of these texts"), (3, None), (4, "one two")]
