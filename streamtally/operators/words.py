@@ -111,13 +111,11 @@ def vocabulary_per_minute(log: DataFrame) -> DataFrame:
 def first_seen(log: DataFrame) -> DataFrame:
     """Per word: first timestamp, its record (ties to smallest partition, then offset), occurrences.
 
-    Per record, the words are first reduced to distinct words with their token count, so the
-    earliest-occurrence aggregate sees each (record, word) once.
+    Tokens are grouped by word at once: each task reduces its own to one row per word before the shuffle.
     """
-    texts = record_texts(log, "timestamp")
-    per_rec = explode_words(texts).groupBy("partition", "offset", "timestamp", "word").agg(F.count(F.lit(1)).alias("n"))
-    agg = per_rec.groupBy("word").agg(
-        F.min(F.struct("timestamp", "partition", "offset")).alias("first"), F.sum("n").cast("bigint").alias("occurrences")
+    tokens = explode_words(record_texts(log, "timestamp"))
+    agg = tokens.groupBy("word").agg(
+        F.min(F.struct("timestamp", "partition", "offset")).alias("first"), F.count(F.lit(1)).alias("occurrences")
     )
     return agg.select(
         "word",
