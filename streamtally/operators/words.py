@@ -92,13 +92,17 @@ def top_words(counts: DataFrame, group: Sequence[str], k: int, salts: int = TOP_
 
 
 def vocabulary_per_minute(log: DataFrame) -> DataFrame:
-    """Per topic and UTC minute: records, tokens and distinct words."""
-    texts = record_texts(log, floor_time("timestamp", 60).alias("minute_start"))
+    """Per topic and UTC minute: records, tokens and distinct words.
+
+    Records are counted from the key columns alone, so message bodies are read and shuffled once.
+    """
+    minute = floor_time("timestamp", 60).alias("minute_start")
+    texts = record_texts(log, minute)
     per_word = explode_words(texts).groupBy("topic", "minute_start", "word").agg(F.count(F.lit(1)).alias("n"))
     vocab = per_word.groupBy("topic", "minute_start").agg(
         F.sum("n").cast("bigint").alias("tokens"), F.count(F.lit(1)).alias("distinct_words")
     )
-    records = texts.groupBy("topic", "minute_start").agg(F.count(F.lit(1)).alias("records"))
+    records = distinct_records(log, minute).groupBy("topic", "minute_start").agg(F.count(F.lit(1)).alias("records"))
     return records.join(vocab, ["topic", "minute_start"], "left").select(
         "topic",
         "minute_start",
