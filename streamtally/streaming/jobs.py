@@ -79,6 +79,17 @@ def resumable_offset_commits(
     return commits.select("topic", "group_id", "partition", "until_offset", "commit_seq")
 
 
+def stream_resumable_word_count(
+    spark: SparkSession, base_dir: str, topic: str = TEST_TOPIC, group_id: str = TEST_GROUP, cap: int = RESUMABLE_CAP
+) -> DataFrame:
+    """Word counts of a stream that starts from the ledger's positions and commits after each batch's counts."""
+    run = new_run_dir(spark, "stream_resumable_word_count")
+    ledger, commits = table_path(base_dir, "offset_ledger"), f"{run}/ledger"
+    resumable.stream_from_ledger(log_stream(spark, base_dir), ledger, commits, f"{run}/out", f"{run}/checkpoint", topic, group_id, cap)
+    counts = resumable.committed_counts(spark, f"{run}/out", resumable.read_commits(spark, commits), topic, group_id)
+    return counts.groupBy("word").agg(F.sum("count").cast("bigint").alias("count"))
+
+
 def running_word_totals(spark: SparkSession, base_dir: str, topic: str = TEST_TOPIC) -> DataFrame:
     """Word totals carried across micro-batches in the state store."""
     run = new_run_dir(spark, "running_word_totals")
@@ -214,6 +225,12 @@ FROM tokens t JOIN st USING ("partition"), base
 WHERE t.topic = 'test' AND t."offset" >= st.start GROUP BY ALL
 """
 
+STREAM_RESUMABLE_WORD_COUNT_SQL = f"""
+WITH {_words_cte()}, {_RESUMABLE_CTE}
+SELECT word, count(*) AS "count" FROM tokens t JOIN st USING ("partition")
+WHERE t.topic = 'test' AND t."offset" >= st.start GROUP BY word
+"""
+
 RESUMABLE_OFFSET_COMMITS_SQL = f"""
 WITH {_RESUMABLE_CTE}
 SELECT 'test' AS topic, 'test' AS group_id, r."partition", max(r."offset") + 1 AS until_offset,

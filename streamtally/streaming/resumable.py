@@ -1,31 +1,33 @@
-"""Resumable, rate-capped counting with an offset ledger (the table form of the capped Kafka job).
-
-At start-up the job reads the ledger once: each partition resumes at its group's latest position
-(raised to the partition's first offset), and batch ids continue after the group's last commit. Every
-record at or above its start gets ``batch_id = base + (offset - start) div cap``, so no batch reads more
-than ``cap`` offsets of a partition. Counts of all batches are written in one distributed job, each
-batch to its own partition (overwritten on replay); then one ledger write per batch, in batch order,
-records the positions. A crash between the two leaves counts without a ledger row: readers trust only
-batch ids present in the ledger, and the rerun overwrites those partitions.
+"""Resumable, rate-capped counting with an offset ledger, over a table or as a stream.
+
+The ledger alone says where a group goes on: each partition at the group's latest position, batch numbers
+after its last commit. Every unread record gets ``batch_id = base + (offset - start) div cap``, so no batch
+reads more than ``cap`` offsets of a partition. Counts are written first, each batch to its own partition;
+then one file with the ledger rows of all these batches appears at once. A crash between the two leaves
+counts without a ledger row: readers trust only batches that the ledger holds, and the rerun replaces them.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from streamtally.session import cut_lineage, new_run_dir
-
+from streamtally.functions.text import decode_utf8, space_split
 from streamtally.operators.offsets import lookup_positions, next_commit_seq_by_topic
 from streamtally.operators.records import distinct_records, offset_extent
-from streamtally.operators.words import explode_words, top_words
-from streamtally.functions.text import decode_utf8
+from streamtally.operators.words import top_words
+from streamtally.session import cut_lineage
 from streamtally.sinks.tables import append_rows, overwrite_partitions
 from streamtally.sources.schemas import LEDGER_SCHEMA
 from streamtally.sources.tables import read_parquet_or_empty
+from streamtally.streaming.common import run_until_caught_up
 from streamtally.streaming.wordcounts import PREVIEW_ROWS
 
 LEDGER_COLUMNS = [f.name for f in LEDGER_SCHEMA.fields]
+# A batch's counts are spread over so many files.
+FILES_PER_BATCH = 8
 COUNTS_SCHEMA = "word string, count bigint, batch_id bigint"
 
 
@@ -44,19 +46,24 @@ def start_state(log: DataFrame, ledger: DataFrame, topic: str, group_id: str) ->
     )
 
 
-def capped_batches(log: DataFrame, state: DataFrame, topic: str, cap: int) -> DataFrame:
-    """Records of ``topic`` at or above their partition's start, with their capped ``batch_id``."""
+def capped_batches(log: DataFrame, state: DataFrame, topic: str, cap: int, *cols: str) -> DataFrame:
+    """Records of ``topic`` at or above their partition's start: key, ``cols`` and their capped ``batch_id``."""
     t = log.where(F.col("topic") == F.lit(topic))
-    recs = distinct_records(t, "value").join(F.broadcast(state), ["topic", "partition"])
+    recs = distinct_records(t, *cols).join(F.broadcast(state), ["topic", "partition"])
     recs = recs.where(F.col("offset") >= F.col("start"))
     batch = F.col("base") + F.floor((F.col("offset") - F.col("start")) / F.lit(cap)).cast("bigint")
-    return recs.select("topic", "partition", "offset", "value", batch.alias("batch_id"))
+    return recs.select("topic", "partition", "offset", *cols, batch.alias("batch_id"))
 
 
 def batch_counts(batches: DataFrame) -> DataFrame:
-    """Word counts per capped batch."""
+    """Word counts per capped batch.
+
+    A null word with count 0 stands for records without words, so that every batch has a row and replaces
+    what a crashed run may have written under its number.
+    """
     texts = batches.select("batch_id", decode_utf8("value").alias("text"))
-    return explode_words(texts).groupBy("batch_id", "word").agg(F.count(F.lit(1)).alias("count"))
+    words = texts.select("batch_id", F.explode_outer(space_split("text")).alias("word"))
+    return words.groupBy("batch_id", "word").agg(F.count("word").alias("count"))
 
 
 def batch_commits(batches: DataFrame, group_id: str) -> DataFrame:
@@ -70,30 +77,65 @@ def batch_commits(batches: DataFrame, group_id: str) -> DataFrame:
     )
 
 
+def count_then_commit(log: DataFrame, state: DataFrame, commits_path: str, out_dir: str, topic: str, group_id: str, cap: int) -> None:
+    """Write counts and preview of every capped batch in ``log``, then the ledger rows of all of them."""
+    counts = batch_counts(capped_batches(log, state, topic, cap, "value"))
+    spread = F.pmod(F.xxhash64("word"), F.lit(FILES_PER_BATCH))
+    counts = counts.repartition("batch_id", spread).persist()
+    try:
+        overwrite_partitions(counts, f"{out_dir}/counts", ["batch_id"])
+        overwrite_partitions(top_words(counts.where("word is not null"), ["batch_id"], PREVIEW_ROWS), f"{out_dir}/preview", ["batch_id"])
+    finally:
+        counts.unpersist()
+    commits = batch_commits(capped_batches(log, state, topic, cap), group_id).withColumn("committed_at", F.current_timestamp())
+    # One row per batch and partition, in one file: either all of them are in the ledger or none.
+    append_rows(commits.select(*LEDGER_COLUMNS).repartition(1).sortWithinPartitions("commit_seq", "partition"), commits_path)
+
+
 def run_resumable_count(
     spark: SparkSession, log: DataFrame, ledger: DataFrame, commits_path: str, out_dir: str, topic: str, group_id: str, cap: int
 ) -> None:
-    """Count the group's unread records in capped batches, then commit each batch to the ledger.
+    """Count the group's unread records of a table in capped batches and commit them to the ledger.
 
     ``ledger`` is read once, at start-up; new commits are appended at ``commits_path`` (which may be
     the ledger table itself). The start state is one row per partition and is checkpointed, so later
     appends to the ledger cannot change the batches of this run.
     """
-    state = cut_lineage(start_state(log, ledger, topic, group_id))
-    batches = capped_batches(log, state, topic, cap)
-    overwrite_partitions(batch_counts(batches), f"{out_dir}/counts", ["batch_id"])
-    written = read_parquet_or_empty(spark, f"{out_dir}/counts", COUNTS_SCHEMA)
-    preview = top_words(written, ["batch_id"], PREVIEW_ROWS)
-    overwrite_partitions(preview, f"{out_dir}/preview", ["batch_id"])
-    # Staged once, range-partitioned and sorted by commit_seq: each per-batch append below reads only
-    # the row groups whose commit_seq statistics cover its batch instead of every staged row.
-    staged = new_run_dir(spark, "resumable-commits")
-    batch_commits(batches, group_id).repartitionByRange("commit_seq").sortWithinPartitions("commit_seq", "partition").write.parquet(staged)
-    commits = spark.read.parquet(staged)
-    seqs = [r.commit_seq for r in commits.select("commit_seq").distinct().orderBy("commit_seq").toLocalIterator()]
-    for seq in seqs:
-        one = commits.where(F.col("commit_seq") == F.lit(seq)).withColumn("committed_at", F.current_timestamp())
-        append_rows(one.select(*LEDGER_COLUMNS), commits_path)
+    count_then_commit(log, cut_lineage(start_state(log, ledger, topic, group_id)), commits_path, out_dir, topic, group_id, cap)
+
+
+class LedgerCountWriter:
+    """foreachBatch body: count what the ledger says is unread in a micro-batch, then commit it.
+
+    Positions are read from the ledger every time, so a replayed micro-batch, a copy that lands again later
+    and a new checkpoint (which reads the log from its start) all find their records read already. That
+    needs records of a partition to arrive in offset order between micro-batches, as a broker delivers them.
+    """
+
+    def __init__(self, ledger_path: str, commits_path: str, out_dir: str, topic: str, group_id: str, cap: int):
+        self.ledger_paths = sorted({ledger_path, commits_path})
+        self.commits_path, self.out_dir = commits_path, out_dir
+        self.topic, self.group_id, self.cap = topic, group_id, cap
+
+    def __call__(self, batch: DataFrame, _batch_id: int) -> None:
+        spark = batch.sparkSession
+        ledger = reduce(DataFrame.unionByName, [read_commits(spark, path) for path in self.ledger_paths])
+        read = lookup_positions(ledger, self.topic, self.group_id).withColumnRenamed("until_offset", "position")
+        offsets = batch.select("topic", "partition", "offset").where(F.col("topic") == F.lit(self.topic))
+        unread = offsets.join(F.broadcast(read), "partition", "left").where("position is null or offset >= position")
+        state = cut_lineage(start_state(unread, ledger, self.topic, self.group_id))
+        if not state.isEmpty():
+            count_then_commit(batch, state, self.commits_path, self.out_dir, self.topic, self.group_id, self.cap)
+
+
+def stream_from_ledger(
+    stream: DataFrame, ledger_path: str, commits_path: str, out_dir: str, checkpoint: str, topic: str, group_id: str, cap: int
+) -> None:
+    """Count a stream from the group's ledger positions until caught up, committing after each batch's counts.
+
+    ``commits_path`` may be the ledger itself; otherwise both are read for positions.
+    """
+    run_until_caught_up(stream, checkpoint, LedgerCountWriter(ledger_path, commits_path, out_dir, topic, group_id, cap))
 
 
 def read_commits(spark: SparkSession, commits_path: str) -> DataFrame:
@@ -107,4 +149,4 @@ def committed_counts(spark: SparkSession, out_dir: str, ledger: DataFrame, topic
         F.col("commit_seq").alias("batch_id")
     ).distinct()
     counts = read_parquet_or_empty(spark, f"{out_dir}/counts", COUNTS_SCHEMA)
-    return counts.join(done, "batch_id", "left_semi").select("batch_id", "word", "count")
+    return counts.where("word is not null").join(done, "batch_id", "left_semi").select("batch_id", "word", "count")

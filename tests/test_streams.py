@@ -203,19 +203,15 @@ def test_resumable_crash_between_counts_and_ledger_replays_once(spark, scratch,
     empty = spark.createDataFrame([], LEDGER_SCHEMA)
 
     real_append = resumable.append_rows
-    calls = {"n": 0}
+    def crash(df, path, partition_by=()):
+        raise RuntimeError("injected failure between the counts and their ledger commit")
 
-    def crash_on_second_commit(df, path, partition_by=()):
-        calls["n"] += 1
-        if calls["n"] == 2:
-            raise RuntimeError("injected failure between a batch's counts and its ledger commit")
-        real_append(df, path, partition_by)
-
-    monkeypatch.setattr(resumable, "append_rows", crash_on_second_commit)
+    monkeypatch.setattr(resumable, "append_rows", crash)
     with pytest.raises(RuntimeError):
         resumable.run_resumable_count(spark, log, empty, ledger_path, out, "test", "g", 4)
     monkeypatch.setattr(resumable, "append_rows", real_append)
-    # Restart: read the ledger once more and resume after the last committed batch.
+    assert resumable.read_commits(spark, ledger_path).isEmpty()
+    # Restart: read the ledger once more; the counts of the crashed run are replaced.
     resumable.run_resumable_count(spark, log, resumable.read_commits(spark, ledger_path), ledger_path, out, "test", "g", 4)
     commits = resumable.read_commits(spark, ledger_path)
     assert sorted((r.commit_seq, r.until_offset) for r in commits.collect()) == [(0, 4), (1, 8), (2, 9)]
