@@ -9,7 +9,7 @@ row per active minute, however many records a hot key has.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from streamtally.functions.text import decode_utf8
@@ -42,3 +42,26 @@ def activity_sessions(log: DataFrame, topic: str, gap_s: int = 1800) -> DataFram
         F.sum("actions").cast("bigint").alias("actions"),
         F.sum("purchases").cast("bigint").alias("purchases"),
     ).select(F.col("k").alias("key"), "session_start", "session_end", "actions", "purchases")
+
+
+def purchase_funnel(log: DataFrame, topic: str) -> DataFrame:
+    """Per item: users who viewed it, then put it in the cart, then bought it, each at a later time.
+
+    A user's first view, first cart after it and last purchase decide. They come from two aggregations that
+    combine per task and that landed copies don't change.
+    """
+    actions = log.where((F.col("topic") == F.lit(topic)) & F.col("key").isNotNull() & F.col("value").isNotNull())
+    parts = F.filter(F.split(decode_utf8("value"), " "), lambda p: p != "")
+    named = actions.select("key", "timestamp", F.get(parts, F.lit(0)).alias("action"), F.get(parts, F.lit(1)).alias("item"))
+    named = named.where(F.col("item").isNotNull() & F.col("action").isin("view", "add_cart", "purchase"))
+
+    def times(action: str) -> Column:
+        return F.when(F.col("action") == action, F.col("timestamp"))
+
+    views = named.groupBy("item", "key").agg(F.min(times("view")).alias("viewed")).where("viewed is not null")
+    later = named.where("action != 'view'").join(views, ["item", "key"]).where("timestamp > viewed")
+    carts = later.groupBy("item", "key").agg(F.min(times("add_cart")).alias("carted"), F.max(times("purchase")).alias("bought"))
+    users = views.join(carts, ["item", "key"], "left")
+    return users.groupBy("item").agg(
+        F.count("viewed").alias("viewers"), F.count("carted").alias("carters"), F.count_if(F.col("bought") > F.col("carted")).alias("buyers")
+    )

@@ -75,14 +75,14 @@ def sliding_counts(log: DataFrame, size_s: int, slide_s: int) -> DataFrame:
 TOP_K_SALTS = 64
 
 
-def top_words(counts: DataFrame, group: Sequence[str], k: int, salts: int = TOP_K_SALTS) -> DataFrame:
-    """Keep ranks 1..k per group: count descending, then word ascending in code point order.
+def top_words(counts: DataFrame, group: Sequence[str], k: int, salts: int = TOP_K_SALTS, by: str = "count") -> DataFrame:
+    """Keep ranks 1..k per group: ``by`` descending, then word ascending in code point order.
 
     Two phases, so a group with a huge vocabulary is never ranked in one task: words are spread over
     ``salts`` buckets by hash and the top k of each bucket survive; the final ranking sees at most
     ``salts x k`` rows per group. The order is total, so the result equals a single ranking.
     """
-    order = [F.col("count").desc(), F.col("word").asc()]
+    order = [F.col(by).desc(), F.col("word").asc()]
     salted = counts.withColumn("_salt", F.pmod(F.xxhash64("word"), F.lit(salts)))
     first = Window.partitionBy(*group, "_salt").orderBy(*order)
     survivors = salted.withColumn("_r", F.row_number().over(first)).where(F.col("_r") <= k).drop("_r", "_salt")
@@ -145,3 +145,23 @@ def message_length_stats(log: DataFrame) -> DataFrame:
         F.avg("chars").alias("avg_chars"),
         F.avg("tokens").alias("avg_tokens"),
     )
+
+
+def trending(log: DataFrame, k: int = 10, hours: int = 24) -> DataFrame:
+    """The ``k`` words of each topic and UTC hour whose share rose most against the ``hours`` before.
+
+    Words are ranked by the log-likelihood ratio of their two counts. A word's earlier count is a running
+    sum over its own hours (at most one row per hour of the log), so a frequent word is never sorted whole.
+    """
+    hourly = count_words(log.withColumn("hour", F.floor(F.unix_seconds("timestamp") / 3600)), ["topic", "hour"])
+    before = Window.orderBy("hour").rangeBetween(-hours, -1)
+    words = hourly.withColumn("before", F.coalesce(F.sum("count").over(before.partitionBy("topic", "word")), F.lit(0)))
+    sizes = hourly.groupBy("topic", "hour").agg(F.sum("count").alias("n"))
+    sizes = sizes.withColumn("m", F.sum("n").over(before.partitionBy("topic"))).where("m > 0")
+    a, b, n, m = (F.col(c).cast("double") for c in ("count", "before", "n", "m"))
+    rate = (a + b) / (n + m)
+    earlier = F.when(F.col("before") > 0, b * F.ln(b / (m * rate))).otherwise(0.0)
+    risen = words.join(sizes, ["topic", "hour"]).where(a / n > b / m)
+    scored = risen.withColumn("score", 2 * (a * F.ln(a / (n * rate)) + earlier))
+    hour_start = F.timestamp_seconds(F.col("hour") * 3600).alias("hour_start")
+    return top_words(scored, ["topic", "hour"], k, by="score").select("topic", hour_start, "rank", "word", "count", "before", "score")

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from streamtally.operators import records as R
 from streamtally.operators.sequence import previous_in_order, running_max_before
-from streamtally.operators.sessions import activity_sessions
+from streamtally.operators.sessions import activity_sessions, purchase_funnel
 from streamtally.plans import common
 from streamtally.plans.duck import floor_ts, utf8_repair
 from streamtally.session import new_run_dir
@@ -245,3 +245,20 @@ SELECT k AS key, min(ts) AS session_start, max(ts) AS session_end, count(*) AS a
        count(*) FILTER (WHERE purchase) AS purchases
 FROM s GROUP BY k, sid
 """
+
+
+def item_purchase_funnel(spark: SparkSession, base_dir: str, topic: str = "t-behavior") -> DataFrame:
+    """For every item, how many users viewed it, then put it in the cart, then bought it."""
+    return purchase_funnel(common.log(spark, base_dir), topic)
+
+
+ITEM_PURCHASE_FUNNEL_SQL = f"""
+WITH v AS (SELECT key, "timestamp" AS ts, list_filter(string_split({utf8_repair('value')}, ' '), lambda p: p <> '') AS p
+           FROM log_records WHERE topic = 't-behavior' AND key IS NOT NULL AND value IS NOT NULL),
+a AS (SELECT key, ts, p[1] AS action, p[2] AS item FROM v WHERE len(p) >= 2),
+carts AS (SELECT c.key, c.item, min(c.ts) AS ts FROM a c JOIN a v USING (key, item)
+          WHERE c.action = 'add_cart' AND v.action = 'view' AND c.ts > v.ts GROUP BY ALL),
+buys AS (SELECT DISTINCT b.key, b.item FROM a b JOIN carts c USING (key, item) WHERE b.action = 'purchase' AND b.ts > c.ts)
+SELECT item, count(DISTINCT a.key) AS viewers, count(DISTINCT c.key) AS carters, count(DISTINCT b.key) AS buyers
+FROM a LEFT JOIN carts c USING (key, item) LEFT JOIN buys b USING (key, item) WHERE action = 'view' GROUP BY item
+"""

@@ -147,6 +147,24 @@ SELECT topic, hour_start, rank, word, "count" FROM r WHERE rank <= 5
 """
 
 
+def trending_words(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The ten words of each topic and hour whose use rose most against the 24 hours before."""
+    return W.trending(common.log(spark, base_dir))
+
+
+TRENDING_WORDS_SQL = f"""
+WITH {RECORD_TEXTS},
+c AS (SELECT topic, epoch_us("timestamp") // 3600000000 AS h, word, count(*) AS a FROM tokens GROUP BY ALL),
+w AS (SELECT *, coalesce(sum(a) OVER (PARTITION BY topic, word ORDER BY h RANGE BETWEEN 24 PRECEDING AND 1 PRECEDING), 0) AS b FROM c),
+t AS (SELECT topic, h, sum(a) AS n FROM c GROUP BY ALL),
+s AS (SELECT *, sum(n) OVER (PARTITION BY topic ORDER BY h RANGE BETWEEN 24 PRECEDING AND 1 PRECEDING) AS m FROM t),
+r AS (SELECT *, (a + b)::DOUBLE / (n + m) AS r FROM w JOIN s USING (topic, h) WHERE m > 0 AND a * m > b * n),
+q AS (SELECT *, 2 * (a * ln(a / (n * r)) + CASE WHEN b > 0 THEN b * ln(b / (m * r)) ELSE 0 END) AS score FROM r),
+k AS (SELECT *, row_number() OVER (PARTITION BY topic, h ORDER BY score DESC, word) AS rank FROM q)
+SELECT topic, to_timestamp(h * 3600) AS hour_start, rank, word, a AS "count", b AS before, score FROM k WHERE rank <= 10
+"""
+
+
 def distinct_words_per_minute(spark: SparkSession, base_dir: str) -> DataFrame:
     """Vocabulary size per topic and UTC minute: records, tokens and distinct words."""
     return W.vocabulary_per_minute(common.log(spark, base_dir))

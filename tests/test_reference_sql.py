@@ -16,6 +16,7 @@ CASES = [
     (words.batch_preview, words.BATCH_PREVIEW_SQL),
     (words.sliding_window_word_count, words.SLIDING_WINDOW_WORD_COUNT_SQL),
     (words.top_words_per_hour, words.TOP_WORDS_PER_HOUR_SQL),
+    (words.trending_words, words.TRENDING_WORDS_SQL),
     (words.distinct_words_per_minute, words.DISTINCT_WORDS_PER_MINUTE_SQL),
     (words.first_seen_words, words.FIRST_SEEN_WORDS_SQL),
     (words.message_length_stats, words.MESSAGE_LENGTH_STATS_SQL),
@@ -32,6 +33,7 @@ CASES = [
     (records.message_quality_audit, records.MESSAGE_QUALITY_AUDIT_SQL),
     (records.retry_duplicates, records.RETRY_DUPLICATES_SQL),
     (records.key_activity_sessions, records.KEY_ACTIVITY_SESSIONS_SQL),
+    (records.item_purchase_funnel, records.ITEM_PURCHASE_FUNNEL_SQL),
     (offsets.offset_lookup, offsets.OFFSET_LOOKUP_SQL),
     (offsets.resume_scan, offsets.RESUME_SCAN_SQL),
     (offsets.offset_store_export, offsets.OFFSET_STORE_EXPORT_SQL),
@@ -55,6 +57,7 @@ CASES = [
     (streams.group_word_count, streams.GROUP_WORD_COUNT_SQL),
     (streams.resumable_word_count, streams.RESUMABLE_WORD_COUNT_SQL),
     (streams.resumable_offset_commits, streams.RESUMABLE_OFFSET_COMMITS_SQL),
+    (streams.stream_resumable_word_count, streams.STREAM_RESUMABLE_WORD_COUNT_SQL),
     (streams.running_word_totals, streams.RUNNING_WORD_TOTALS_SQL),
     (streams.stream_dedup_messages, streams.STREAM_DEDUP_MESSAGES_SQL),
     (streams.stream_land_log, records.LAND_MESSAGE_LOG_SQL),
@@ -64,7 +67,7 @@ CASES = [
 
 FAST = {"whole_log_word_count", "late_records", "offset_gaps", "consumer_lag", "ledger_range_audit",
         "land_message_log", "consumer_time_lag", "offset_store_import", "delivery_report", "key_activity_sessions", "resume_scan",
-        "word_count_by_key", "message_quality_audit", "retry_duplicates", "offset_rewinds", "partition_dump"}
+        "word_count_by_key", "message_quality_audit", "retry_duplicates", "offset_rewinds", "partition_dump", "trending_words", "item_purchase_funnel"}
 
 
 @pytest.mark.parametrize("job,sql", CASES, ids=[j.__name__ for j, _ in CASES])
