@@ -38,6 +38,7 @@ def quiet_dir(scratch):
     jobs.live_word_count,
     jobs.resumable_word_count,
     jobs.resumable_offset_commits,
+    jobs.stream_resumable_word_count,
     jobs.subscription_word_counts,
     jobs.daily_word_totals_upsert,
     jobs.running_word_totals,
