@@ -1,13 +1,15 @@
 """Main text of web pages by removing site templates.
 
-Every element outside a page's article is hashed with all it contains, and Spark counts on how many pages
-of its host each hash occurs. Elements that recur across many pages of a host are its template: menus,
-notices, boxes. They go, as do elements that say by their name what they are; the rest is the text.
+Elements are hashed with all they contain, and Spark counts on how many pages of its host each hash occurs.
+Elements that recur across many pages of a host are its template: menus, notices, boxes. They go, as do
+elements that say by their name what they are. Inside an article only containers are counted, so a sentence
+or heading that recurs stays. If an article holds most of what is left, text outside articles goes as well.
 """
 
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator
 from hashlib import blake2b
 from html import unescape
@@ -31,6 +33,7 @@ _ASIDE_NAMES = set(
     "ad ads advert advertisement banner breadcrumb breadcrumbs comment comments cookie cookies footer menu nav navbar navigation"
     " newsletter notice popup promo related share sidebar social sponsored subscribe".split()
 )
+_PROSE = set("p h1 h2 h3 h4 h5 h6 li dt dd blockquote pre address figcaption caption summary thead tbody tfoot tr td th".split())
 _SPACE = re.compile(r"\s+")
 _BROADCAST_ROWS = 200_000
 
@@ -46,11 +49,11 @@ def _subtree(html: str) -> int:
     return int.from_bytes(blake2b(_SPACE.sub(" ", html).encode("utf-8", "replace"), digest_size=8).digest(), "little", signed=True)
 
 
-def _walk(html: str) -> tuple[list[tuple[bool, tuple[int, ...], str]], dict[int, tuple[int, int]]]:
-    """Blocks of text as (in the article, open elements, text), and each element's range in the page."""
-    blocks: list[tuple[bool, tuple[int, ...], str]] = []
+def _walk(html: str) -> tuple[list[tuple[int, list[int], str]], dict[int, tuple[int, int]]]:
+    """Blocks of text as (outermost article or 0, open elements that may be template, text), and each element's range in the page."""
+    blocks: list[tuple[int, list[int], str]] = []
     ranges: dict[int, tuple[int, int]] = {}
-    stack: list[tuple[str, int, bool, bool]] = []
+    stack: list[tuple[str, int, bool, int]] = []
     text: list[str] = []
     at, count = 0, 0
 
@@ -58,7 +61,8 @@ def _walk(html: str) -> tuple[list[tuple[bool, tuple[int, ...], str]], dict[int,
         joined = _SPACE.sub(" ", unescape("".join(text))).strip()
         text.clear()
         if joined and not any(x[2] for x in stack):
-            blocks.append((any(x[3] for x in stack), tuple(x[1] for x in stack), joined))
+            article = stack[-1][3] if stack else 0
+            blocks.append((article, [n for tag, n, _, inside in stack if tag != "main" and not (inside and tag in _PROSE)], joined))
 
     for token in _TOKEN.finditer(html):
         text.append(html[at : token.start()])
@@ -80,35 +84,40 @@ def _walk(html: str) -> tuple[list[tuple[bool, tuple[int, ...], str]], dict[int,
             if tag in ("p", "li") and stack and stack[-1][0] == tag:
                 _, number, _, _ = stack.pop()
                 ranges[number] = (ranges[number][0], token.start())
-            in_article = any(x[3] for x in stack)
+            article = stack[-1][3] if stack else 0
             count += 1
             ranges[count] = (token.start(), len(html))
-            stack.append((tag, count, _is_aside(tag, token[4], in_article), tag in ("article", "main")))
+            stack.append((tag, count, _is_aside(tag, token[4], article > 0), article or (count if tag in ("article", "main") else 0)))
     text.append(html[at:])
     close_block()
     return blocks, ranges
 
 
 def _subtrees(html: str) -> set[int]:
-    """Hashes of all elements that hold text outside an article."""
+    """Hashes of all elements that may be template."""
     blocks, ranges = _walk(html)
-    return {_subtree(html[slice(*ranges[n])]) for n in {n for article, inside, _ in blocks if not article for n in inside}}
+    return {_subtree(html[slice(*ranges[n])]) for n in {n for _, inside, _ in blocks for n in inside}}
 
 
 def _main_text(html: str, template: set[int]) -> str:
     blocks, ranges = _walk(html)
-    if any(article for article, _, _ in blocks):
-        return "\n\n".join(text for article, _, text in blocks if article)
-    repeated = {n for n in {n for _, inside, _ in blocks for n in inside} if template and _subtree(html[slice(*ranges[n])]) in template}
-    return "\n\n".join(text for _, inside, text in blocks if not repeated.intersection(inside))
+    if template:
+        repeated = {n for n in {n for _, inside, _ in blocks for n in inside} if _subtree(html[slice(*ranges[n])]) in template}
+        blocks = [x for x in blocks if not repeated.intersection(x[1])]
+    sizes = Counter()
+    for article, _, text in blocks:
+        sizes[article] += len(text)
+    outside = sizes.pop(0, 0)
+    marked = max(sizes.values(), default=0) >= max(outside, 1)
+    return "\n\n".join(text for article, _, text in blocks if article or not marked)
 
 
 def extract_main_text(pages: DataFrame, least_pages: int = 5, least_share: float = 0.3) -> DataFrame:
     """The main text of every page: page_id, url, text.
 
     ``pages`` has page_id, url and html; other columns are ignored. An element is template when it occurs
-    on at least ``least_pages`` pages and ``least_share`` of all pages of its host. What a page marks as its
-    article is never taken for template. A null page is empty; pages without a url share one host.
+    on at least ``least_pages`` pages and ``least_share`` of all pages of its host. A null page is empty;
+    pages without a url share one host.
     """
 
     def hashes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -203,6 +203,26 @@ def test_page_text(spark):
     assert found == {**{i: f"Text {i} & more" for i in range(8)}, 8: "", 9: "T\n\na b\n\nc d"}
 
 
+def main_texts(spark, pages):
+    """Main texts of made-up pages of one host."""
+    rows = [(i, "http://h.example/x", html) for i, html in enumerate(pages)]
+    found = {r.page_id: r.text for r in extract_main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    return [found[i] for i in range(len(rows))]
+
+
+def test_page_text_without_boxes_that_recur_in_articles(spark):
+    box = "<div class='b7'><p>Get our letter</p></div>"
+    pages = [f"<article><h2>Summary</h2><p>Text {i}</p>{box}<p>Read on.</p></article>" for i in range(8)]
+    assert main_texts(spark, pages) == [f"Summary\n\nText {i}\n\nRead on." for i in range(8)]
+
+
+def test_page_text_beside_teaser_articles(spark):
+    recurring = "<article><h3>Another story</h3><p>that every page of the site names</p></article>"
+    pages = [f"<div>Text {i}</div>{recurring}" for i in range(8)]
+    pages.append("<article>One</article><article>Two</article><div>The text of this page</div>")
+    assert main_texts(spark, pages) == [*(f"Text {i}" for i in range(8)), "One\n\nTwo\n\nThe text of this page"]
+
+
 def test_tokens_match_the_tokenizer(spark, docs, rows, scratch):
     import os
 
