@@ -2,7 +2,7 @@
 
 Elements are hashed with all they contain, and Spark counts on how many pages of its host each hash occurs.
 Elements that recur across many pages of a host are its template: menus, notices, boxes. They go, as do
-elements that say by their name what they are. Inside an article only containers are counted, so a sentence
+elements that say by their tag or a whole class name what they are, except for a ``main`` in them. Inside an article only containers are counted, so a sentence
 or heading that recurs stays. If an article holds most of what is left, text outside articles goes as well.
 """
 
@@ -25,7 +25,7 @@ _TOKEN = re.compile(
     r"""|<(/?)([a-zA-Z][^\s/>]*)((?:"[^"]*"|'[^']*'|[^'">])*)>""",
     re.S | re.I,
 )
-_NAMED = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S+))""", re.I)
+_ATTRIBUTE = re.compile(r"""([^\s=/"']+)\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S+))""")
 _VOID = set("area base br col embed hr img input link meta source track wbr".split())
 _INLINE = set("a abbr b bdi bdo br cite code data del dfn em font i img ins kbd mark q s samp small span strong sub sup time tt u var wbr".split())
 _ASIDE = set("nav footer aside form select button iframe dialog svg".split())
@@ -34,6 +34,7 @@ _ASIDE_NAMES = set(
     " newsletter notice popup promo related share sidebar social sponsored subscribe".split()
 )
 _PROSE = set("p h1 h2 h3 h4 h5 h6 li dt dd blockquote pre address figcaption caption summary thead tbody tfoot tr td th".split())
+_NEVER_NAMED = set("html body main article p h1 h2 h3 h4 h5 h6".split())
 _SPACE = re.compile(r"\s+")
 _BROADCAST_ROWS = 200_000
 
@@ -41,8 +42,10 @@ _BROADCAST_ROWS = 200_000
 def _is_aside(tag: str, attributes: str, in_article: bool) -> bool:
     if tag in _ASIDE or (tag == "header" and not in_article):
         return True
-    named = " ".join(a or b or c for a, b, c in _NAMED.findall(attributes)) if "=" in attributes else ""
-    return any(x in _ASIDE_NAMES for x in re.split(r"[\s_-]+", named.lower()))
+    if tag in _NEVER_NAMED or "=" not in attributes:
+        return False
+    named = (a or b or c for name, a, b, c in _ATTRIBUTE.findall(attributes) if name.lower() in ("class", "id", "role"))
+    return any(x in _ASIDE_NAMES for names in named for x in names.lower().split())
 
 
 def _subtree(html: str) -> int:
@@ -60,7 +63,7 @@ def _walk(html: str) -> tuple[list[tuple[int, list[int], str]], dict[int, tuple[
     def close_block() -> None:
         joined = _SPACE.sub(" ", unescape("".join(text))).strip()
         text.clear()
-        if joined and not any(x[2] for x in stack):
+        if joined and not (stack and stack[-1][2]):
             article = stack[-1][3] if stack else 0
             blocks.append((article, [n for tag, n, _, inside in stack if tag != "main" and not (inside and tag in _PROSE)], joined))
 
@@ -85,9 +88,10 @@ def _walk(html: str) -> tuple[list[tuple[int, list[int], str]], dict[int, tuple[
                 _, number, _, _ = stack.pop()
                 ranges[number] = (ranges[number][0], token.start())
             article = stack[-1][3] if stack else 0
+            aside = tag != "main" and ((stack[-1][2] if stack else False) or _is_aside(tag, token[4], article > 0))
             count += 1
             ranges[count] = (token.start(), len(html))
-            stack.append((tag, count, _is_aside(tag, token[4], article > 0), article or (count if tag in ("article", "main") else 0)))
+            stack.append((tag, count, aside, article or (count if tag in ("article", "main") else 0)))
     text.append(html[at:])
     close_block()
     return blocks, ranges

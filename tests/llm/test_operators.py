@@ -223,6 +223,12 @@ def test_page_text_beside_teaser_articles(spark):
     assert main_texts(spark, pages) == [*(f"Text {i}" for i in range(8)), "One\n\nTwo\n\nThe text of this page"]
 
 
+def test_page_text_under_names_that_only_resemble_asides(spark):
+    page = """<body class="no-sidebar menu"><div class="social"><main id="share"><h2 id="related-work" class="related">Related work</h2>
+        <div data-id="menu" title="class=ad" class="share-price">Text</div><div class="box ad">Buy</div></main>Follow us</div></body>"""
+    assert main_texts(spark, [page]) == ["Related work\n\nText"]
+
+
 def test_tokens_match_the_tokenizer(spark, docs, rows, scratch):
     import os
 
