@@ -35,6 +35,7 @@ _ASIDE_NAMES = set(
 )
 _PROSE = set("p h1 h2 h3 h4 h5 h6 li dt dd blockquote pre address figcaption caption summary thead tbody tfoot tr td th".split())
 _NEVER_NAMED = set("html body main article p h1 h2 h3 h4 h5 h6".split())
+_WHOLE = {"html", "body", "main"}
 _SPACE = re.compile(r"\s+")
 _BROADCAST_ROWS = 200_000
 
@@ -65,7 +66,7 @@ def _walk(html: str) -> tuple[list[tuple[int, list[int], str]], dict[int, tuple[
         text.clear()
         if joined and not (stack and stack[-1][2]):
             article = stack[-1][3] if stack else 0
-            blocks.append((article, [n for tag, n, _, inside in stack if tag != "main" and not (inside and tag in _PROSE)], joined))
+            blocks.append((article, [n for tag, n, _, inside in stack if tag not in _WHOLE and not (inside and tag in _PROSE)], joined))
 
     for token in _TOKEN.finditer(html):
         text.append(html[at : token.start()])
@@ -97,10 +98,11 @@ def _walk(html: str) -> tuple[list[tuple[int, list[int], str]], dict[int, tuple[
     return blocks, ranges
 
 
-def _subtrees(html: str) -> set[int]:
-    """Hashes of all elements that may be template."""
+def _subtrees(html: str) -> tuple[int, set[int]]:
+    """A hash of the page's text, and hashes of all elements that may be template."""
     blocks, ranges = _walk(html)
-    return {_subtree(html[slice(*ranges[n])]) for n in {n for _, inside, _ in blocks for n in inside}}
+    content = _subtree(" ".join(text for _, _, text in blocks))
+    return content, {_subtree(html[slice(*ranges[n])]) for n in {n for _, inside, _ in blocks for n in inside}}
 
 
 def _main_text(html: str, template: set[int]) -> str:
@@ -120,14 +122,17 @@ def extract_main_text(pages: DataFrame, least_pages: int = 5, least_share: float
     """The main text of every page: page_id, url, text.
 
     ``pages`` has page_id, url and html; other columns are ignored. An element is template when it occurs
-    on at least ``least_pages`` pages and ``least_share`` of all pages of its host. A null page is empty;
-    pages without a url share one host.
+    on at least ``least_pages`` pages and ``least_share`` of all pages of its host. Pages of a host with the
+    same text count as one, so copies of a page don't make its text template. A null page is empty; pages
+    without a url share one host.
     """
 
     def hashes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows = [(h, s) for h, html in zip(batch["host"].to_pylist(), batch["html"].to_pylist(), strict=True) for s in {0} | _subtrees(html or "")]
-            yield pa.record_batch([pa.array([h for h, _ in rows], pa.string()), pa.array([s for _, s in rows], pa.int64())], names=["host", "subtree"])
+            pages = [(h, *_subtrees(html or "")) for h, html in zip(batch["host"].to_pylist(), batch["html"].to_pylist(), strict=True)]
+            rows = [(h, content, s) for h, content, found in pages for s in {0} | found]
+            columns = [pa.array([row[i] for row in rows], t) for i, t in enumerate((pa.string(), pa.int64(), pa.int64()))]
+            yield pa.record_batch(columns, names=["host", "content", "subtree"])
 
     def texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -137,7 +142,7 @@ def extract_main_text(pages: DataFrame, least_pages: int = 5, least_share: float
 
     host = F.lower(F.coalesce(F.regexp_extract("url", r"^[a-zA-Z][a-zA-Z0-9+.-]*://([^/?#]*)", 1), F.lit("")))
     hosted = pages.select("page_id", "url", "html", host.alias("host"))
-    counted = hosted.select("host", "html").mapInArrow(hashes, "host string, subtree long").groupBy("host", "subtree").count()
+    counted = hosted.select("host", "html").mapInArrow(hashes, "host string, content long, subtree long").distinct().groupBy("host", "subtree").count()
     counted = cut_lineage(counted.where(F.col("count") >= least_pages))
     all_pages = counted.where("subtree = 0").select("host", F.col("count").alias("pages"))
     recurring = counted.where("subtree != 0").join(all_pages, "host").where(F.col("count") >= F.col("pages") * least_share)

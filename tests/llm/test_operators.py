@@ -229,6 +229,12 @@ def test_page_text_under_names_that_only_resemble_asides(spark):
     assert main_texts(spark, [page]) == ["Related work\n\nText"]
 
 
+def test_page_text_of_copied_pages(spark):
+    copy = "<html><body><div><p>Text of a page with copies</p></div><div class='ad'>{}</div></body></html>"
+    pages = [copy.format(i) for i in range(6)] + [f"<html><body><p>Text {i}</p></body></html>" for i in range(6)]
+    assert main_texts(spark, pages) == ["Text of a page with copies"] * 6 + [f"Text {i}" for i in range(6)]
+
+
 def test_tokens_match_the_tokenizer(spark, docs, rows, scratch):
     import os
 
