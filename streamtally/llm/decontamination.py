@@ -1,4 +1,4 @@
-"""Finding benchmark items inside documents by size-partitioned MinHash containment search.
+"""Finding benchmark items inside documents by a prefix filter on shingle hashes.
 
 An item is short and a document may be long, so their Jaccard similarity says little. Instead each item
 is looked up by its smallest shingle hashes. How many depends on the item's size: one more than the
