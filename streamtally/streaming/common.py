@@ -17,17 +17,13 @@ def log_stream(spark: SparkSession, base_dir: str, max_files_per_trigger: int |
     return read_log_stream(spark, table_path(base_dir, "log_records*"), max_files_per_trigger)
 
 
-def drop_landed_copies(stream: DataFrame, horizon: str | None = None) -> DataFrame:
+def drop_landed_copies(stream: DataFrame) -> DataFrame:
     """Drop landed copies across micro-batches.
 
-    Without ``horizon`` the state keeps every record key (exact; use the RocksDB state store at
-    scale). With a horizon such as ``"7 hours"`` the state forgets keys once the event-time watermark
-    passes them; copies carry the same timestamp as their original, so they are still dropped as
-    long as they land within the horizon.
+    The state keeps every record key; use the RocksDB state store at scale. Forgetting keys by a
+    watermark would also drop late records that are no copies.
     """
-    if horizon is None:
-        return stream.dropDuplicates(KEY)
-    return stream.withWatermark("timestamp", horizon).dropDuplicatesWithinWatermark(KEY)
+    return stream.dropDuplicates(KEY)
 
 
 def first_output_number(spark: SparkSession, checkpoint: str, table: str, column: str, only: Column | None = None) -> int:

@@ -5,6 +5,7 @@ All records here are made up for the tests.
 
 import datetime as dt
 import os
+from inspect import signature
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -234,3 +235,9 @@ def test_landing_rerun_leaves_table_unchanged(spark, scratch):
     assert len(first) == 2
     quarantined = spark.read.parquet(f"{scratch}/q").collect()
     assert [(r.offset, r.value, r.malformed) for r in quarantined] == [(1, "bad \ufffd", True)]
+
+
+def test_no_time_limit_on_counted_records():
+    """A watermark on the de-duplication would drop late records that are no copies."""
+    for job in (drop_landed_copies, count_from_positions):
+        assert not [name for name in signature(job).parameters if "horizon" in name]
