@@ -146,11 +146,12 @@ def _replay(state, asks: Sequence, answers: pa.Table | None) -> Answers:
         for _, packed in sorted(by_question.get(question, [])):
             count, *_ = np.frombuffer(packed[:8], "<u8")
             bits.append(np.unpackbits(np.frombuffer(packed[8:], np.uint8), count=int(count)).astype(bool))
-        known.append((keys, np.concatenate(bits)))
+        found = np.concatenate(bits)
+        known.append((keys, found.reshape(-1, 2) if len(found) > len(keys) else found))
     return known
 
 
-def _answerer(earlier_only: bool):
+def _answerer(earlier_only: bool | None):
     def answer(sent):
         sent = sent.sort_by("block")
         coded = [decode_sorted(x.as_buffer()) for x in sent["keys"].combine_chunks()]
@@ -162,9 +163,12 @@ def _answerer(earlier_only: bool):
         same = keys[1:] == keys[:-1]
         held = np.zeros(len(keys), bool)
         held[order[1:]] = same
+        earlier = held.copy() if earlier_only is None else None
         if not earlier_only:
             held[order[:-1]] |= same
-        bits = [np.array([n], "<u8").tobytes() + np.packbits(x).tobytes() for n, x in zip(sizes, np.split(held, np.cumsum(sizes)[:-1]), strict=True)]
+        if earlier is not None:
+            held = np.stack([held, earlier], axis=1)
+        bits = [np.array([x.size], "<u8").tobytes() + np.packbits(x).tobytes() for x in np.split(held, np.cumsum(sizes)[:-1])]
         return pa.table({"block": sent["block"], "owner": sent["owner"], "question": sent["question"], "bits": pa.array(bits, pa.binary())})
 
     return answer
@@ -173,7 +177,7 @@ def _answerer(earlier_only: bool):
 def ask_all(
     blocks: DataFrame,
     read: Callable[[pa.Table], T],
-    questions: Sequence[tuple[Callable[[T, Answers], np.ndarray], bool]],
+    questions: Sequence[tuple[Callable[[T, Answers], np.ndarray], bool | None]],
     finish: Callable[[T, Answers], pa.Table],
     schema: str,
 ) -> DataFrame:
@@ -181,7 +185,7 @@ def ask_all(
 
     ``read(docs)`` prepares a block, once per task. A question is (keys, earlier_only): ``keys(prepared,
     answers so far)`` gives the block's 64-bit keys, and each comes back with a bit: whether another block
-    holds it too, or with ``earlier_only`` whether a block of smaller ids does. ``finish(prepared,
+    holds it too, or with ``earlier_only`` whether a block of smaller ids does; None gives both bits. ``finish(prepared,
     answers)`` returns the block's result rows.
     """
     partitions = int(blocks.sparkSession.conf.get("spark.sql.shuffle.partitions"))

@@ -3,7 +3,8 @@
 Positions are named by the bytes that follow them, for doubling lengths: the name for 2n bytes is made of
 the names for n bytes at two positions n apart. Equal strings get equal names in every task, which takes
 the place of a global rank. After half of the wanted length, positions whose names occur once in the whole
-table drop out; only the rest are compared at full length.
+table drop out; only the rest are compared at full length. Different strings can share a 64-bit name, so
+those whose full-length names match are compared once more by names made in another way.
 
 Half-length names are not needed for every position. A window's position is the one with the smallest
 16-byte name inside it, which is the same wherever the window occurs, so neighbouring windows share it.
@@ -61,6 +62,19 @@ def _chosen(seeds: np.ndarray, width: int) -> np.ndarray:
     return np.where(at - np.arange(len(at)) <= width - width // 2, at, at - width // 2)
 
 
+def _second_names(data: np.ndarray, at: np.ndarray, width: int) -> np.ndarray:
+    """Names of the strings that start at ``at``, made from eight bytes at a time and not by doubling."""
+    found = np.zeros(len(at), np.uint64)
+    if not len(at):
+        return found
+    lanes = np.ndarray((len(data) - 7,), "<u8", data, strides=(1,))
+    for i in range(0, len(at), _PIECE):
+        starts, names = at[i : i + _PIECE], found[i : i + _PIECE]
+        for step in (*range(0, width - 8, 8), width - 8):
+            names[:] = scramble((names ^ lanes[starts + step]) * _FACTORS[0])
+    return found
+
+
 class _Block:
     """The names of a block's strings: half-length ones where they stand for windows, and full-length ones."""
 
@@ -81,7 +95,9 @@ class _Block:
             halves.append(scramble(half[used]))
             self.parts.append((int(self.borders[first]), starts.astype(np.int32), number[at[starts]], full[starts]))
         self.halves = np.concatenate(halves)
+        self.width = width
         self.open_windows: tuple[np.ndarray, np.ndarray] | None = None
+        self.matched_windows: tuple[np.ndarray, np.ndarray, np.ndarray] | None = None
 
     def windows(self, answers: Answers) -> tuple[np.ndarray, np.ndarray]:
         """Starts and names of all windows whose half-length string occurs more than once."""
@@ -96,6 +112,15 @@ class _Block:
             self.open_windows = np.concatenate(starts), np.concatenate(names)
         return self.open_windows
 
+    def matched(self, answers: Answers) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Of all windows whose name occurs more than once: starts, second names, and whether an earlier block has the first name."""
+        if not self.matched_windows:
+            at, names = self.windows(answers)
+            elsewhere, earlier = lookup(names, answers[1]).reshape(-1, 2).T
+            shared = elsewhere | repeated(names)
+            self.matched_windows = at[shared], _second_names(self.data, at[shared], self.width), earlier[shared]
+        return self.matched_windows
+
 
 def remove_repeated_strings(docs: DataFrame, width: int = 100) -> DataFrame:
     """Remove each byte covered by a string of ``width`` bytes that also starts earlier in the table.
@@ -105,13 +130,13 @@ def remove_repeated_strings(docs: DataFrame, width: int = 100) -> DataFrame:
     documents. Returns one row per row of ``docs``: doc_id, n_bytes, n_removed, n_spans (maximal removed
     runs) and as text the bytes that stay (binary, as a cut may split a character). A null text is empty;
     a null doc_id comes before all others; rows with equal doc_id are taken in a repeatable order by text.
-    ``width`` is 34 or more. Strings are compared by 64-bit names.
+    ``width`` is 34 or more. Strings are compared by two independent 64-bit names.
     """
     if width < 2 * _SEED + 2:
         raise ValueError("width must be 34 or more")
 
     def remove(block: _Block, answers: Answers) -> pa.Table:
-        at, names = block.windows(answers)
+        at, names, earlier = block.matched(answers)
         order = np.argsort(names)
         fresh = np.ones(len(order), bool)
         fresh[1:] = names[order[1:]] != names[order[:-1]]
@@ -119,7 +144,7 @@ def remove_repeated_strings(docs: DataFrame, width: int = 100) -> DataFrame:
         seen = np.ones(len(order), bool)
         if len(order):
             seen[np.minimum.reduceat(order, groups)] = False
-            seen[order] |= np.repeat(answers[1][1], np.diff(groups, append=len(order)))
+            seen[order] |= np.repeat(answers[2][1], np.diff(groups, append=len(order))) & earlier[order]
         del order, names, fresh
         data, borders = block.data, block.borders
         gone = covered(at[seen], width, len(data))
@@ -139,5 +164,9 @@ def remove_repeated_strings(docs: DataFrame, width: int = 100) -> DataFrame:
         )
 
     blocks = in_blocks(docs.select("doc_id", "text"), "doc_id")
-    questions = [(lambda block, _: block.halves, False), (lambda block, answers: block.windows(answers)[1], True)]
+    questions = [
+        (lambda block, _: block.halves, False),
+        (lambda block, answers: block.windows(answers)[1], None),
+        (lambda block, answers: block.matched(answers)[1], True),
+    ]
     return ask_all(blocks, lambda docs: _Block(docs, width), questions, remove, _RESULT)

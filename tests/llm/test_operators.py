@@ -235,6 +235,14 @@ def test_page_text_of_copied_pages(spark):
     assert main_texts(spark, pages) == ["Text of a page with copies"] * 6 + [f"Text {i}" for i in range(6)]
 
 
+def test_different_strings_with_equal_names(spark):
+    """Made-up strings that were searched for because their names by doubling are equal."""
+    found = "rfiouefnjlgsvmwjtbaifqpxzpvjuicqzz", "zynfwsmgiosoyaansyoxdjkiidmkpxcvzz"
+    texts = [*found, *("-" + x[1:] for x in found), *(x[:-1] + "-" for x in found)]
+    rows = [(i, x) for i, x in enumerate(texts)]
+    assert not [r for r in remove_repeated_strings(spark.createDataFrame(rows, "doc_id long, text string"), 34).collect() if r.n_removed]
+
+
 def test_tokens_match_the_tokenizer(spark, docs, rows, scratch):
     import os
 
