@@ -12,6 +12,7 @@ from streamtally.llm.exact_dedup import exact_duplicates
 from streamtally.llm.html_extraction import extract_main_text
 from streamtally.llm.jaccard_join import near_duplicates
 from streamtally.llm.mixing import mix_sources
+from streamtally.llm.periodic_runs import collapse_periodic_runs
 from streamtally.llm.substring_dedup import remove_repeated_passages
 from streamtally.llm.suffix_dedup import remove_repeated_strings
 from streamtally.llm.token_files import document_tokens, write_token_files
@@ -82,3 +83,22 @@ def near_duplicate_groups(spark: SparkSession, base_dir: str) -> DataFrame:
 def page_texts(spark: SparkSession, base_dir: str) -> DataFrame:
     """The main text of every web page."""
     return extract_main_text(_table(spark, base_dir, "pages")).withColumn("n_chars", F.char_length("text").cast("long"))
+
+
+def run_digest(documents: DataFrame) -> DataFrame:
+    """Per document the number of its periodic runs, the longest one, and digests of all runs and of the text without repeats."""
+    found = collapse_periodic_runs(documents)
+    negated = F.transform("runs", lambda r: F.struct(r["length"].alias("length"), (-r["start"]).alias("start"), (-r["period"]).alias("period")))
+    lines = F.transform("runs", lambda r: F.concat_ws(",", r["start"], r["length"], r["period"]))
+    found = found.withColumn("longest", F.array_max(negated)).withColumn("lines", F.array_join(F.transform(lines, lambda x: F.concat(x, F.lit("\n"))), ""))
+    length, period = F.col("longest.length"), -F.col("longest.period")
+    return found.select(
+        "doc_id",
+        F.size("runs").cast("long").alias("n_runs"),
+        (-F.col("longest.start")).alias("start"),
+        length.alias("length"),
+        period.alias("period"),
+        F.floor(1000 * length / period).alias("exponent_milli"),
+        F.sha2("lines", 256).alias("runs_sha256"),
+        F.sha2("text", 256).alias("collapsed_sha256"),
+    )
