@@ -9,10 +9,11 @@ from streamtally.operators import offsets as O
 from streamtally.operators.records import offset_extent
 from streamtally.plans import common
 from streamtally.plans.duck import utf8_repair
-from streamtally.session import cut_lineage, new_run_dir
+from streamtally.session import new_run_dir
 from streamtally.sources.schemas import LEDGER_SCHEMA
-from streamtally.sources.tables import path_exists, read_parquet_or_empty
-from streamtally.sinks.tables import append_rows, merge_by_key, overwrite_partitions
+from streamtally.sources.tables import read_parquet_or_empty
+from streamtally.sinks.tables import append_rows
+from streamtally.sinks.versioned import VersionedTable
 
 TEST_TOPIC = "test"
 TEST_GROUP = "test"
@@ -317,37 +318,23 @@ FROM stats s LEFT JOIN x USING (topic, group_id, "partition")
 """
 
 
-def merge_positions(current: DataFrame, commits: DataFrame) -> DataFrame:
-    """Upsert commits into a current-positions table: the winning commit per (topic, group, partition)."""
-    return merge_by_key(
-        current, O.current_positions(commits), O.SLOT, ["commit_seq", "committed_at", "until_offset"]
-    ).select(*O.SLOT, "until_offset", "commit_seq", "committed_at")
-
-
-def upsert_positions(spark: SparkSession, table_path: str, commits: DataFrame) -> None:
-    """Merge ``commits`` into the positions table at ``table_path``, rewriting only touched groups.
-
-    The table is partitioned by topic and group; the merged rows of the touched partitions are
-    checkpointed (cutting the read of the table from the plan) and then overwrite those partitions.
-    """
-    touched = commits.select("topic", "group_id").distinct()
-    current = read_parquet_or_empty(spark, table_path, LEDGER_SCHEMA).select(*O.SLOT, "until_offset", "commit_seq", "committed_at")
-    current = current.join(touched, ["topic", "group_id"], "left_semi")
-    merged = merge_positions(current, commits)
-    if path_exists(spark, table_path):
-        # The merge reads partitions it is about to replace: cut the lineage first.
-        merged = cut_lineage(merged)
-    overwrite_partitions(merged, table_path, ["topic", "group_id"])
+def positions_table(spark: SparkSession, path: str) -> VersionedTable:
+    """Current positions: the winning commit of every topic, group and partition."""
+    combine = {
+        "until_offset": "max_by(until_offset, struct(commit_seq, committed_at, until_offset))",
+        "commit_seq": "max(commit_seq)",
+        "committed_at": "max_by(committed_at, struct(commit_seq, committed_at))",
+    }
+    return VersionedTable(spark, path, "topic string, group_id string, partition int, until_offset bigint, commit_seq bigint, committed_at timestamp", O.SLOT, combine)
 
 
 def positions_upsert(spark: SparkSession, base_dir: str) -> DataFrame:
     """The current-positions table after merging the ledger into it, and merging it again."""
-    out = new_run_dir(spark, "positions_upsert")
+    positions = positions_table(spark, new_run_dir(spark, "positions_upsert"))
     ledger = common.ledger(spark, base_dir)
-    upsert_positions(spark, f"{out}/positions", ledger)
-    upsert_positions(spark, f"{out}/positions", ledger)
-    positions = read_parquet_or_empty(spark, f"{out}/positions", LEDGER_SCHEMA)
-    return positions.select(*O.SLOT, "until_offset", "commit_seq", "committed_at")
+    positions.merge(ledger)
+    positions.merge(ledger)
+    return positions.read()
 
 
 POSITIONS_UPSERT_SQL = f"""

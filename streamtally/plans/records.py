@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from streamtally.operators import records as R
+from streamtally.operators.compaction import CompactedLog
 from streamtally.operators.sequence import previous_in_order, running_max_before
 from streamtally.operators.sessions import activity_sessions, purchase_funnel
 from streamtally.plans import common
@@ -262,3 +263,17 @@ buys AS (SELECT DISTINCT b.key, b.item FROM a b JOIN carts c USING (key, item) W
 SELECT item, count(DISTINCT a.key) AS viewers, count(DISTINCT c.key) AS carters, count(DISTINCT b.key) AS buyers
 FROM a LEFT JOIN carts c USING (key, item) LEFT JOIN buys b USING (key, item) WHERE action = 'view' GROUP BY item
 """
+
+
+def compact_keyed_log(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The newest message of every key, after merging the log into a compacted table."""
+    table = CompactedLog(spark, new_run_dir(spark, "compact_keyed_log"))
+    table.merge(common.log(spark, base_dir))
+    return table.read().select("topic", "partition", "key", "offset", "value", "timestamp", "headers")
+
+
+COMPACT_KEYED_LOG_SQL = """
+WITH newest AS (SELECT topic, "partition", key, max("offset") AS "offset" FROM log_records WHERE key IS NOT NULL GROUP BY ALL)
+SELECT DISTINCT topic, "partition", key, "offset", value, "timestamp", headers
+FROM log_records JOIN newest USING (topic, "partition", key, "offset") WHERE value IS NOT NULL
+"""

@@ -4,11 +4,10 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql import functions as F
 
-from streamtally.operators.records import KEY
 from streamtally.sources.tables import path_exists, read_log_stream, read_parquet_or_empty, table_path
 
 
@@ -17,40 +16,27 @@ def log_stream(spark: SparkSession, base_dir: str, max_files_per_trigger: int |
     return read_log_stream(spark, table_path(base_dir, "log_records*"), max_files_per_trigger)
 
 
-def drop_landed_copies(stream: DataFrame) -> DataFrame:
-    """Drop landed copies across micro-batches.
-
-    The state keeps every record key; use the RocksDB state store at scale. Forgetting keys by a
-    watermark would also drop late records that are no copies.
-    """
-    return stream.dropDuplicates(KEY)
-
-
-def first_output_number(spark: SparkSession, checkpoint: str, table: str, column: str, only: Column | None = None) -> int:
+def first_output_number(spark: SparkSession, checkpoint: str, table: str) -> int:
     """The number under which a stream with this checkpoint writes its first micro-batch into ``table``.
 
     One past the largest number there when the checkpoint was new, saved beside the checkpoint, so that a
     stream started anew never overwrites what an earlier one wrote, and a replayed batch replaces itself.
-    ``only`` picks the rows of this stream in a table that several write.
     """
     saved = f"{checkpoint.rstrip('/')}-first-number"
     if not path_exists(spark, f"{saved}/_SUCCESS"):
-        written = read_parquet_or_empty(spark, table, f"group_id string, {column} bigint")
-        last = (written if only is None else written.where(only)).agg(F.max(column)).first()[0]
+        last = read_parquet_or_empty(spark, table, "micro_batch bigint").agg(F.max("micro_batch")).first()[0]
         number = F.lit(0 if last is None else last + 1).cast("bigint").alias("number")
         spark.range(1).select(number).write.mode("append").parquet(saved)
     return spark.read.parquet(saved).agg(F.min("number")).first()[0]
 
 
-def continuing(
-    body: Callable[[DataFrame, int], None], checkpoint: str, table: str, column: str = "micro_batch", only: Column | None = None
-) -> Callable[[DataFrame, int], None]:
+def continuing(body: Callable[[DataFrame, int], None], checkpoint: str, table: str) -> Callable[[DataFrame, int], None]:
     """``body`` with micro-batch numbers that go on after those already in ``table``."""
     first: list[int] = []
 
     def write(batch: DataFrame, batch_id: int) -> None:
         if not first:
-            first.append(first_output_number(batch.sparkSession, checkpoint, table, column, only))
+            first.append(first_output_number(batch.sparkSession, checkpoint, table))
         body(batch, first[0] + batch_id)
 
     return write
@@ -89,9 +75,3 @@ def run_until_caught_up(
 ) -> None:
     """Run a query over everything available now and wait for it to stop."""
     await_all([start_until_caught_up(stream, checkpoint, body, **sink)])
-
-
-def latest_per_key(df: DataFrame, key: list[str], order: str) -> DataFrame:
-    """The row with the largest ``order`` for each key (an upsert log read as a table)."""
-    best = df.groupBy(*key).agg(F.max(order).alias("_latest"))
-    return df.join(best, key).where(F.col(order) == F.col("_latest")).drop("_latest")

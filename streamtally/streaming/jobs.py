@@ -91,10 +91,10 @@ def stream_resumable_word_count(
 
 
 def running_word_totals(spark: SparkSession, base_dir: str, topic: str = TEST_TOPIC) -> DataFrame:
-    """Word totals carried across micro-batches in the state store."""
+    """Word totals carried across micro-batches, each batch merged into them."""
     run = new_run_dir(spark, "running_word_totals")
     stateful.running_totals(log_stream(spark, base_dir), f"{run}/out", f"{run}/checkpoint", topic)
-    return stateful.read_running_totals(spark, f"{run}/out")
+    return stateful.running_totals_table(spark, f"{run}/out/totals").read()
 
 
 def watermarked_window_word_count(spark: SparkSession, base_dir: str, topic: str = TEST_TOPIC) -> DataFrame:
@@ -154,8 +154,7 @@ def daily_word_totals_upsert(spark: SparkSession, base_dir: str) -> DataFrame:
     run = new_run_dir(spark, "daily_word_totals_upsert")
     for _ in range(2):
         stateful.daily_totals(log_stream(spark, base_dir), f"{run}/totals", f"{run}/checkpoint")
-    t = read_parquet_or_empty(spark, f"{run}/totals", stateful.DAILY_SCHEMA)
-    return t.select("topic", "day", "word", "count")
+    return stateful.daily_totals_table(spark, f"{run}/totals").read().select("topic", "day", "word", "count")
 
 
 def subscription_word_counts(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -168,7 +167,7 @@ def subscription_word_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     running = []
     for i, g in enumerate(groups):
         one = starts.where(F.col("group_id") == F.lit(g))
-        running.append(start_subscription(log_stream(spark, base_dir), one, f"{run}/out", f"{run}/groups/{i}/checkpoint", g))
+        running.append(start_subscription(log_stream(spark, base_dir), one, f"{run}/out", f"{run}/groups/{i}/read", f"{run}/groups/{i}/checkpoint", g))
     await_all(running)
     counts = read_parquet_or_empty(
         spark, f"{run}/out", "capped_batch bigint, word string, count bigint, group_id string, micro_batch bigint"

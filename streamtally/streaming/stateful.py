@@ -1,4 +1,4 @@
-"""Streaming jobs that keep state across micro-batches."""
+"""Streaming jobs whose results carry over from batch to batch."""
 
 from __future__ import annotations
 
@@ -14,11 +14,12 @@ from streamtally.operators.records import landed_columns
 from streamtally.operators.sequence import number_in_order
 from streamtally.operators.words import explode_words
 from streamtally.sinks.tables import overwrite_partitions
-from streamtally.session import cut_lineage
-from streamtally.sources.tables import path_exists, read_ledger, read_parquet_or_empty
-from streamtally.streaming.common import continuing, drop_landed_copies, latest_per_key, run_until_caught_up
+from streamtally.sinks.versioned import VersionedTable
+from streamtally.sources.schemas import LOG_SCHEMA
+from streamtally.sources.tables import read_ledger, read_parquet_or_empty
+from streamtally.streaming.common import continuing, run_until_caught_up
+from streamtally.streaming.memory import once_per_record
 
-DAILY_SCHEMA = "word string, count bigint, last_batch bigint, topic string, day date"
 MIRROR_SCHEMA = (
     "src_partition int, src_offset bigint, topic string, offset bigint, key binary, value binary, "
     "headers array<struct<key:string,value:binary>>, timestamp timestamp, partition int, micro_batch bigint"
@@ -28,63 +29,64 @@ MIRROR_SCHEMA = (
 MIRROR_CHUNK = 1 << 20
 
 
-def running_totals(stream: DataFrame, out_dir: str, checkpoint: str, topic: str, seconds: int = 6) -> None:
-    """Word totals that carry across batches, kept in the state store; each batch writes updated words."""
-    s = drop_landed_copies(stream.where(F.col("topic") == F.lit(topic)))
-    texts = s.select(floor_time("timestamp", seconds).alias("batch_start"), decode_utf8("value").alias("text"))
-    totals = explode_words(texts).groupBy("word").agg(
-        F.count(F.lit(1)).alias("total"), F.max("batch_start").alias("last_batch_start")
-    )
+def running_totals_table(spark: SparkSession, path: str) -> VersionedTable:
+    """Totals so far: word, total, last_batch_start (the latest interval in which the word occurred)."""
+    combine = {"total": "sum(total)", "last_batch_start": "max(last_batch_start)"}
+    return VersionedTable(spark, path, "word string, total bigint, last_batch_start timestamp", ["word"], combine)
 
-    def write(batch: DataFrame, batch_id: int) -> None:
-        overwrite_partitions(batch.withColumn("micro_batch", F.lit(batch_id).cast("bigint")), f"{out_dir}/updates", ["micro_batch"])
 
-    run_until_caught_up(totals, checkpoint, write, output_mode="update")
+def running_totals(stream: DataFrame, out_dir: str, checkpoint: str, topic: str, seconds: int = 6) -> None:
+    """Word totals that carry across batches: each batch's counts are merged into the totals under ``out_dir``/totals."""
 
+    def write(batch: DataFrame, number: int) -> None:
+        texts = batch.select(floor_time("timestamp", seconds).alias("batch_start"), decode_utf8("value").alias("text"))
+        words = explode_words(texts).select("word", F.lit(1).cast("bigint").alias("total"), F.col("batch_start").alias("last_batch_start"))
+        running_totals_table(batch.sparkSession, f"{out_dir}/totals").merge(words, (checkpoint, number))
 
-def read_running_totals(spark: SparkSession, out_dir: str) -> DataFrame:
-    """Final totals: the latest update of each word."""
-    u = read_parquet_or_empty(spark, f"{out_dir}/updates", "word string, total bigint, last_batch_start timestamp, micro_batch bigint")
-    return latest_per_key(u, ["word"], "micro_batch").select("word", F.col("total").cast("bigint").alias("total"), "last_batch_start")
+    run_until_caught_up(stream.where(F.col("topic") == F.lit(topic)), checkpoint, once_per_record(write, f"{out_dir}/read", checkpoint))
 
 
 def windowed_counts(stream: DataFrame, out_dir: str, checkpoint: str, topic: str, seconds: int = 6, watermark: str = "10 minutes") -> None:
     """Event-time window counts with a watermark; records behind the watermark are dropped.
 
-    Windows are emitted once the watermark passes their end (append mode) to an exactly-once
-    Parquet sink.
+    Windows are written once the watermark passes their end. State is bounded by the watermark, so a stream started
+    with a new checkpoint counts afresh; its windows are added to those that an earlier one wrote.
     """
     s = stream.where(F.col("topic") == F.lit(topic)).withWatermark("timestamp", watermark)
     s = s.dropDuplicatesWithinWatermark(["topic", "partition", "offset"])
     words = explode_words(s.select("timestamp", decode_utf8("value").alias("text")))
     counts = words.groupBy(F.window("timestamp", f"{seconds} seconds"), "word").agg(F.count(F.lit(1)).alias("count"))
     out = counts.select(F.col("window.start").alias("window_start"), F.col("window.end").alias("window_end"), "word", "count")
-    run_until_caught_up(out, checkpoint, path=f"{out_dir}/windows", format="parquet")
 
+    def write(batch: DataFrame, number: int) -> None:
+        overwrite_partitions(batch.withColumn("micro_batch", F.lit(number).cast("bigint")), f"{out_dir}/windows", ["micro_batch"])
 
-def first_landing_per_message(stream: DataFrame, out_dir: str, checkpoint: str, topic: str) -> None:
-    """Per msg_id, the landing with the smallest (partition, offset) seen so far, kept as state.
+    run_until_caught_up(out, checkpoint, continuing(write, checkpoint, f"{out_dir}/windows"))
 
-    Records without a msg_id go to a separate exactly-once sink after dropping landed copies.
-    """
-    s = stream.where(F.col("topic") == F.lit(topic)).withColumn("msg_id", msg_id_from_headers("headers"))
-    ids = s.where(F.col("msg_id").isNotNull()).groupBy("msg_id").agg(F.min(F.struct("partition", "offset")).alias("first"))
-    ids = ids.select("msg_id", F.col("first.partition").alias("partition"), F.col("first.offset").alias("offset"))
 
-    def write(batch: DataFrame, batch_id: int) -> None:
-        overwrite_partitions(batch.withColumn("micro_batch", F.lit(batch_id).cast("bigint")), f"{out_dir}/ids", ["micro_batch"])
+def first_landings_table(spark: SparkSession, path: str) -> VersionedTable:
+    """For every msg_id the smallest (partition, offset) that carries it."""
+    return VersionedTable(spark, path, "msg_id bigint, first struct<partition:int,offset:bigint>", ["msg_id"], {"first": "min(first)"})
 
-    run_until_caught_up(ids, f"{checkpoint}/ids", write, output_mode="update")
-    plain = drop_landed_copies(s.where(F.col("msg_id").isNull())).select("partition", "offset", "msg_id")
-    run_until_caught_up(plain, f"{checkpoint}/plain", path=f"{out_dir}/plain", format="parquet")
+
+def first_landing_per_message(stream: DataFrame, out_dir: str, checkpoint: str, topic: str) -> None:
+    """Keep the first landing of every msg_id in a table, and write records without a msg_id once each."""
+    s = stream.where(F.col("topic") == F.lit(topic)).select("topic", "partition", "offset", msg_id_from_headers("headers").alias("msg_id"))
+
+    def write(batch: DataFrame, number: int) -> None:
+        ids = batch.where("msg_id is not null").select("msg_id", F.struct("partition", "offset").alias("first"))
+        first_landings_table(batch.sparkSession, f"{out_dir}/ids").merge(ids, (checkpoint, number))
+        plain = batch.where("msg_id is null").select("partition", "offset", "msg_id", F.lit(number).cast("bigint").alias("micro_batch"))
+        overwrite_partitions(plain, f"{out_dir}/plain", ["micro_batch"])
+
+    run_until_caught_up(s, checkpoint, once_per_record(write, f"{out_dir}/read", checkpoint))
 
 
 def read_first_landings(spark: SparkSession, out_dir: str) -> DataFrame:
     """Records without msg_id plus the current first landing of every msg_id."""
-    ids = read_parquet_or_empty(spark, f"{out_dir}/ids", "msg_id bigint, partition int, offset bigint, micro_batch bigint")
-    ids = latest_per_key(ids, ["msg_id"], "micro_batch").select("partition", "offset", "msg_id")
+    ids = first_landings_table(spark, f"{out_dir}/ids").read().select("first.partition", "first.offset", "msg_id")
     plain = read_parquet_or_empty(spark, f"{out_dir}/plain", "partition int, offset bigint, msg_id bigint")
-    return ids.unionByName(plain)
+    return ids.unionByName(plain.select("partition", "offset", "msg_id"))
 
 
 class MirrorWriter:
@@ -110,15 +112,6 @@ class MirrorWriter:
             "headers",
             "timestamp",
         ).withColumn("_chunk", F.floor(F.col("src_offset") / F.lit(MIRROR_CHUNK)).cast("bigint"))
-        # Numbering reads the batch twice (row numbers and chunk sizes): persisted, so the source scan
-        # and the de-duplication state run once per micro-batch.
-        routed = routed.persist()
-        try:
-            self._place(spark, routed, batch_id)
-        finally:
-            routed.unpersist()
-
-    def _place(self, spark: SparkSession, routed: DataFrame, batch_id: int) -> None:
         numbered = number_in_order(routed, ["partition"], ["src_partition", "src_offset"], ["src_partition", "_chunk"])
         ends_path = f"{self.out_dir}/ends"
         ends = read_parquet_or_empty(spark, ends_path, "partition int, end bigint, micro_batch bigint")
@@ -146,8 +139,8 @@ class MirrorWriter:
 
 def mirror(stream: DataFrame, out_dir: str, checkpoint: str, topic: str, target_topic: str, partitions: int = 6) -> None:
     """Copy ``topic`` into ``target_topic`` with key-hash routing and gap-free offsets per partition."""
-    s = drop_landed_copies(stream.where(F.col("topic") == F.lit(topic)))
-    run_until_caught_up(s, checkpoint, continuing(MirrorWriter(out_dir, target_topic, partitions), checkpoint, f"{out_dir}/records"))
+    writer = once_per_record(MirrorWriter(out_dir, target_topic, partitions), f"{out_dir}/read", checkpoint)
+    run_until_caught_up(stream.where(F.col("topic") == F.lit(topic)), checkpoint, writer)
 
 
 def lag_monitor(stream: DataFrame, ledger_path: str, out_dir: str, checkpoint: str) -> None:
@@ -177,64 +170,49 @@ def lag_monitor(stream: DataFrame, ledger_path: str, out_dir: str, checkpoint: s
     run_until_caught_up(ends, checkpoint, continuing(write, checkpoint, f"{out_dir}/lag"), output_mode="complete")
 
 
-def land_stream(stream: DataFrame, out_dir: str, checkpoint: str) -> None:
-    """Ingest landed files into the clean log table, partitioned by topic and partition.
+def reject_other_schemas(batch: DataFrame) -> None:
+    """Fail if a file of the batch lacks a column of the log.
 
-    The Parquet file sink commits each batch's files through its metadata log (exactly once), the
-    file source checkpoint processes each file once, and the state store drops copies across batches.
-    A file whose rows lack the log's always-present columns (another schema) fails the query.
+    Reads one footer per file in turn; ``max_files_per_trigger`` bounds how many a batch has.
     """
-    required = ["topic", "partition", "offset", "timestamp", "timestamp_type"]
-    checked = stream
-    for c in required:
-        checked = checked.withColumn(
-            c, F.when(F.col(c).isNull(), F.raise_error(F.lit(f"landed file without column {c}; schema rejected"))).otherwise(F.col(c))
-        )
-    s = drop_landed_copies(checked)
-    rows = s.select("topic", "partition", "offset", *landed_columns())
-    run_until_caught_up(rows, checkpoint, path=f"{out_dir}/log", format="parquet", partition_by=["topic", "partition"])
+    for row in batch.select("file_path").distinct().toLocalIterator():
+        missing = {f.name for f in LOG_SCHEMA.fields} - set(batch.sparkSession.read.parquet(row["file_path"]).columns)
+        if missing:
+            raise ValueError(f"{row['file_path']} has another schema: no {', '.join(sorted(missing))}")
 
 
-class DailyTotalsMerger:
-    """foreachBatch body: merge a batch's word counts into totals per (topic, UTC day, word).
+def land_stream(stream: DataFrame, out_dir: str, checkpoint: str) -> None:
+    """Ingest landed files into the clean log table under ``out_dir``/log, partitioned by topic and partition.
 
-    The totals table is partitioned by topic and day and every row carries ``last_batch``, the last
-    micro-batch merged into its partition. A partition already holding this batch is skipped, so a
-    batch replayed after a restart is never merged twice.
+    ``stream`` is a file stream. Every record lands once, however many files and streams bring it; a file without the
+    log's columns stops the stream before anything of its batch lands.
     """
 
-    def __init__(self, table: str):
-        self.table = table
+    def write(batch: DataFrame, number: int) -> None:
+        rows = batch.select("topic", "partition", "offset", *landed_columns(), F.lit(number).cast("bigint").alias("micro_batch"))
+        overwrite_partitions(rows, f"{out_dir}/log", ["topic", "partition", "micro_batch"])
 
-    def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        texts = batch.select("topic", utc_day("timestamp").alias("day"), decode_utf8("value").alias("text"))
-        # Used three times below (touched days, skipped days, the merge): computed once.
-        counts = explode_words(texts).groupBy("topic", "day", "word").agg(F.count(F.lit(1)).alias("n")).persist()
-        try:
-            self._merge(spark, counts, batch_id)
-        finally:
-            counts.unpersist()
-
-    def _merge(self, spark: SparkSession, counts: DataFrame, batch_id: int) -> None:
-        touched = counts.select("topic", "day").distinct()
-        current = read_parquet_or_empty(spark, self.table, DAILY_SCHEMA).join(touched, ["topic", "day"], "left_semi")
-        done = current.where(F.col("last_batch") >= F.lit(batch_id)).select("topic", "day").distinct()
-        todo = counts.join(done, ["topic", "day"], "left_anti")
-        cur = current.join(todo.select("topic", "day").distinct(), ["topic", "day"], "left_semi")
-        merged = (
-            cur.select("topic", "day", "word", F.col("count").alias("n"))
-            .unionByName(todo)
-            .groupBy("topic", "day", "word")
-            .agg(F.sum("n").cast("bigint").alias("count"))
-            .withColumn("last_batch", F.lit(batch_id).cast("bigint"))
-        )
-        if path_exists(spark, self.table):
-            # The merge reads partitions it is about to replace: cut the lineage first.
-            merged = cut_lineage(merged)
-        overwrite_partitions(merged, self.table, ["topic", "day"])
+    land = once_per_record(write, f"{out_dir}/read", checkpoint)
+
+    def checked(batch: DataFrame, batch_id: int) -> None:
+        reject_other_schemas(batch)
+        land(batch.drop("file_path"), batch_id)
+
+    run_until_caught_up(stream.select("*", "_metadata.file_path"), checkpoint, checked)
+
+
+def daily_totals_table(spark: SparkSession, path: str) -> VersionedTable:
+    """Totals per topic, UTC day and word. A day's words lie in 16 buckets of their own, so a merge rewrites only days it touches."""
+    bucket = "unix_date(day) * 16 + pmod(xxhash64(topic, word), 16)"
+    return VersionedTable(spark, path, "topic string, day date, word string, count bigint", ["topic", "day", "word"], {"count": "sum(count)"}, bucket)
 
 
 def daily_totals(stream: DataFrame, table: str, checkpoint: str) -> None:
     """Merge every micro-batch's counts into the daily totals table, at most once per batch."""
-    run_until_caught_up(drop_landed_copies(stream), checkpoint, continuing(DailyTotalsMerger(table), checkpoint, table, "last_batch"))
+
+    def merge(batch: DataFrame, number: int) -> None:
+        texts = batch.select("topic", utc_day("timestamp").alias("day"), decode_utf8("value").alias("text"))
+        words = explode_words(texts).select("topic", "day", "word", F.lit(1).cast("bigint").alias("count"))
+        daily_totals_table(batch.sparkSession, table).merge(words, (checkpoint, number))
+
+    run_until_caught_up(stream, checkpoint, once_per_record(merge, f"{table}-read", checkpoint))

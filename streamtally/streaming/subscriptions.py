@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 from streamtally.functions.text import decode_utf8
 from streamtally.operators.words import explode_words
 from streamtally.sinks.tables import overwrite_partitions
-from streamtally.streaming.common import continuing, drop_landed_copies, start_until_caught_up
+from streamtally.streaming.common import start_until_caught_up
+from streamtally.streaming.memory import once_per_record
 
 
 class CappedCountWriter:
@@ -25,15 +26,6 @@ class CappedCountWriter:
         self.group_id = group_id
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        # The batch is read twice (its first offsets, then its records): persisted, so the source scan
-        # and the de-duplication state run once per micro-batch.
-        rows = batch.select("topic", "partition", "offset", "value", "cap").persist()
-        try:
-            self._write(rows, batch_id)
-        finally:
-            rows.unpersist()
-
-    def _write(self, batch: DataFrame, batch_id: int) -> None:
         # The batch's first offset per partition: one row per partition, so it is broadcast back.
         firsts = batch.groupBy("topic", "partition").agg(F.min("offset").alias("first"))
         capped = batch.join(F.broadcast(firsts), ["topic", "partition"]).withColumn(
@@ -50,10 +42,12 @@ class CappedCountWriter:
         overwrite_partitions(counts, self.out_dir, ["group_id", "micro_batch"])
 
 
-def start_subscription(stream: DataFrame, starts: DataFrame, out_dir: str, checkpoint: str, group_id: str) -> StreamingQuery:
-    """Start one group's stream; ``starts`` holds its topic, partitions, start_offset and cap settings."""
+def start_subscription(stream: DataFrame, starts: DataFrame, out_dir: str, memory_path: str, checkpoint: str, group_id: str) -> StreamingQuery:
+    """Start one group's stream; ``starts`` holds its topic, partitions, start_offset and cap settings.
+
+    ``memory_path`` keeps which records the group has read.
+    """
     cap = (F.col("max_rate_per_partition").cast("bigint") * F.col("interval_s").cast("bigint")).alias("cap")
     s = starts.select("topic", "partition", "start_offset", cap)
     joined = stream.join(F.broadcast(s), ["topic", "partition"]).where(F.col("offset") >= F.col("start_offset"))
-    numbered = continuing(CappedCountWriter(out_dir, group_id), checkpoint, out_dir, only=F.col("group_id") == group_id)
-    return start_until_caught_up(drop_landed_copies(joined), checkpoint, numbered)
+    return start_until_caught_up(joined, checkpoint, once_per_record(CappedCountWriter(out_dir, group_id), memory_path, checkpoint))

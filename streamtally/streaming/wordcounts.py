@@ -18,7 +18,8 @@ from streamtally.functions.timebuckets import floor_time
 from streamtally.operators.words import explode_words, top_words
 from streamtally.sinks.tables import overwrite_partitions
 from streamtally.sources.tables import read_parquet_or_empty
-from streamtally.streaming.common import continuing, drop_landed_copies, run_until_caught_up
+from streamtally.streaming.common import run_until_caught_up
+from streamtally.streaming.memory import once_per_record
 
 log = logging.getLogger(__name__)
 
@@ -82,8 +83,7 @@ def count_from_positions(
     s = s.join(starts, ["topic", "partition"], how).where(
         F.col("start_offset").isNull() | (F.col("offset") >= F.col("start_offset"))
     )
-    s = drop_landed_copies(s.drop("start_offset"))
-    run_until_caught_up(s, checkpoint, continuing(IntervalCountWriter(out_dir, seconds), checkpoint, f"{out_dir}/counts"))
+    run_until_caught_up(s.drop("start_offset"), checkpoint, once_per_record(IntervalCountWriter(out_dir, seconds), f"{out_dir}/read", checkpoint))
 
 
 def start_live_counts(
@@ -105,9 +105,9 @@ def start_live_counts(
     s = s.join(starts, ["topic", "partition"], "left").where(
         F.col("start_offset").isNull() | (F.col("offset") >= F.col("start_offset"))
     )
-    s = drop_landed_copies(s.drop("start_offset"))
     return (
-        s.writeStream.foreachBatch(continuing(IntervalCountWriter(out_dir, seconds, show_preview=True), checkpoint, f"{out_dir}/counts"))
+        s.drop("start_offset")
+        .writeStream.foreachBatch(once_per_record(IntervalCountWriter(out_dir, seconds, show_preview=True), f"{out_dir}/read", checkpoint))
         .option("checkpointLocation", checkpoint)
         .trigger(processingTime=interval)
         .start()

@@ -62,3 +62,37 @@ def test_crash_between_counts_and_commit(spark, scratch, monkeypatch):
     assert totals(spark, scratch) == {"red": 1, "blue": 1}
     run(spark, scratch, "second")
     assert totals(spark, scratch) == {"red": 1, "blue": 1}
+
+
+def test_records_that_arrive_late_count_once(spark, scratch):
+    made_up = {"a": [(0, 10, "red", 0), (0, 15, "blue", 5)], "b": [(0, 12, "late", 2), (0, 15, "blue", 5)], "c": [(0, 3, "later", 1), (0, 12, "late", 2)]}
+    for name, rows in made_up.items():
+        land(f"{scratch}/log", f"{name}.parquet", rows)
+        run(spark, scratch, "first" if name < "c" else "second")
+        assert position(spark, scratch) == {0: 16}
+    assert totals(spark, scratch) == {"red": 1, "blue": 1, "late": 1, "later": 1}
+
+
+def test_a_long_backlog_is_committed_in_parts(spark, scratch, monkeypatch):
+    land(f"{scratch}/log", "a.parquet", [(p, o, f"w{o}", o) for p in (0, 1) for o in range(12 - p)])
+    log = spark.read.parquet(f"{scratch}/log")
+    monkeypatch.setattr(resumable, "BATCHES_PER_COMMIT", 2)
+    append, appended = resumable.append_rows, []
+
+    def crash_at_third(*args):
+        if len(appended) == 2:
+            raise RuntimeError("stopped in the third part")
+        appended.append(append(*args))
+
+    def count():
+        ledger = resumable.read_commits(spark, f"{scratch}/ledger")
+        resumable.run_resumable_count(spark, log, ledger, f"{scratch}/ledger", f"{scratch}/out", "test", "g", 2)
+
+    with monkeypatch.context() as m:
+        m.setattr(resumable, "append_rows", crash_at_third)
+        with pytest.raises(RuntimeError, match="third part"):
+            count()
+    assert position(spark, scratch) == {0: 8, 1: 8}
+    count()
+    assert position(spark, scratch) == {0: 12, 1: 11}
+    assert totals(spark, scratch) == {f"w{o}": 2 if o < 11 else 1 for o in range(12)}

@@ -35,10 +35,34 @@ def test_mirrored_records_survive(spark, scratch):
 
 def test_daily_totals_add_up(spark, scratch):
     run_twice(spark, scratch, lambda s, c: stateful.daily_totals(s, f"{scratch}/totals", c))
-    found = {r.word: r["count"] for r in spark.read.parquet(f"{scratch}/totals").collect()}
+    found = {r.word: r["count"] for r in stateful.daily_totals_table(spark, f"{scratch}/totals").read().collect()}
     assert found == {"red": 3, "blue": 1, "green": 2}
 
 
+def test_running_totals_go_on(spark, scratch):
+    run_twice(spark, scratch, lambda s, c: stateful.running_totals(s, f"{scratch}/out", c, "test"))
+    found = {r.word: (r.total, r.last_batch_start.second) for r in stateful.running_totals_table(spark, f"{scratch}/out/totals").read().collect()}
+    assert found == {"red": (3, 6), "blue": (1, 0), "green": (2, 6)}
+
+
+def test_landed_records_survive(spark, scratch):
+    run_twice(spark, scratch, lambda s, c: stateful.land_stream(s, f"{scratch}/out", c))
+    assert sorted(r.offset for r in spark.read.parquet(f"{scratch}/out/log").collect()) == [0, 1, 2, 3]
+
+
+def test_records_without_message_id_survive(spark, scratch):
+    run_twice(spark, scratch, lambda s, c: stateful.first_landing_per_message(s, f"{scratch}/out", c, "test"))
+    assert sorted(r.offset for r in stateful.read_first_landings(spark, f"{scratch}/out").collect()) == [0, 1, 2, 3]
+
+
+def test_windows_survive(spark, scratch):
+    for name, seconds in (("a", 1), ("b", 2000)):
+        land(f"{scratch}/{name}", "1.parquet", [(0, seconds, name, seconds)])
+        land(f"{scratch}/{name}", "2.parquet", [(0, seconds + 1, "later", seconds + 1000)])
+        stateful.windowed_counts(read_log_stream(spark, f"{scratch}/{name}", 1), f"{scratch}/out", f"{scratch}/checkpoint-{name}", "test")
+    assert {"a", "b"} <= {r.word for r in spark.read.parquet(f"{scratch}/out/windows").collect()}
+
+
 def test_numbers_end_where_the_text_ends(spark):
     texts = spark.createDataFrame([("5",), ("5\n",), ("-7",), (" 5",)], "t string")
     assert [r[0] for r in texts.select(parse_decimal_long(F.col("t"))).collect()] == [5, None, -7, None]

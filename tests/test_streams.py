@@ -13,12 +13,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from streamtally.operators.offsets import current_positions
-from streamtally.plans.offsets import upsert_positions
+from streamtally.plans.offsets import positions_table
 from streamtally.sources.schemas import LEDGER_SCHEMA
 from streamtally.sources.tables import read_log_stream
 from streamtally.streaming import resumable, stateful
 from streamtally.streaming.wordcounts import IntervalCountWriter, count_from_positions, read_interval_counts
-from streamtally.streaming.common import drop_landed_copies, run_until_caught_up
+from streamtally.streaming.common import run_until_caught_up
+from streamtally.streaming.memory import RecordMemory, once_per_record
 
 ARROW_LOG = pa.schema(
     [
@@ -65,7 +66,7 @@ def run_counts(spark, src, out, ck, writer=None):
         starts = spark.createDataFrame([], "topic string, partition int, start_offset bigint")
         count_from_positions(stream, starts, out, ck, "test", 6, "all")
     else:
-        run_until_caught_up(drop_landed_copies(stream.where(F.col("topic") == "test")), ck, writer)
+        run_until_caught_up(stream.where(F.col("topic") == "test"), ck, once_per_record(writer, f"{out}/read", ck))
 
 
 def test_counts_reset_every_batch_and_restart_resumes(spark, scratch):
@@ -139,16 +140,21 @@ def stateful_log_schema():
     return LOG_SCHEMA
 
 
-def test_daily_merge_is_idempotent_per_batch(spark, scratch):
-    src = f"{scratch}/in"
+def test_daily_merge_is_idempotent_per_batch(spark, scratch, monkeypatch):
+    src, table, ck = f"{scratch}/in", f"{scratch}/totals", f"{scratch}/ck"
     land(src, "a.parquet", [(0, 0, "a b a", 0), (0, 1, "b", 90000)])
-    batch = spark.read.schema(stateful_log_schema()).parquet(src)
-    merger = stateful.DailyTotalsMerger(f"{scratch}/totals")
-    merger(batch, 0)
-    merger(batch, 0)
-    merger(batch.where(F.col("offset") == 1), 1)
-    t = spark.read.parquet(f"{scratch}/totals")
-    got = {(str(r.day), r.word): r["count"] for r in t.collect()}
+
+    def stop(*_):
+        raise RuntimeError("stopped after the merge")
+
+    with monkeypatch.context() as m:
+        m.setattr(RecordMemory, "add", stop)
+        with pytest.raises(Exception, match="stopped after the merge"):
+            stateful.daily_totals(read_log_stream(spark, src), table, ck)
+    stateful.daily_totals(read_log_stream(spark, src), table, ck)
+    land(src, "b.parquet", [(0, 1, "b", 90000), (0, 2, "b", 90001)])
+    stateful.daily_totals(read_log_stream(spark, src), table, ck)
+    got = {(str(r.day), r.word): r["count"] for r in stateful.daily_totals_table(spark, table).read().collect()}
     assert got == {("2026-03-02", "a"): 2, ("2026-03-02", "b"): 1, ("2026-03-03", "b"): 2}
 
 
@@ -162,13 +168,14 @@ def test_positions_upsert_in_slices_equals_one_merge(spark, scratch):
         ("t", "other", 2, 333, 0, T0),
     ]
     ledger = spark.createDataFrame(rows, LEDGER_SCHEMA)
-    upsert_positions(spark, f"{scratch}/one", ledger)
+    one, sliced = (positions_table(spark, f"{scratch}/{name}") for name in ("one", "sliced"))
+    one.merge(ledger)
     for i in (3, 0, 5, 1, 4, 2):
-        upsert_positions(spark, f"{scratch}/sliced", ledger.where(F.col("until_offset") == rows[i][3]))
-    upsert_positions(spark, f"{scratch}/sliced", ledger)
+        sliced.merge(ledger.where(F.col("until_offset") == rows[i][3]))
+    sliced.merge(ledger)
     cols = ["topic", "group_id", "partition", "until_offset", "commit_seq", "committed_at"]
-    a = sorted(tuple(r) for r in spark.read.parquet(f"{scratch}/one").select(*cols).collect())
-    b = sorted(tuple(r) for r in spark.read.parquet(f"{scratch}/sliced").select(*cols).collect())
+    a = sorted(tuple(r) for r in one.read().select(*cols).collect())
+    b = sorted(tuple(r) for r in sliced.read().select(*cols).collect())
     assert a == b
     assert {(r[2], r[3]) for r in a} == {(0, 100), (1, 200), (2, 333)}
 
@@ -177,7 +184,7 @@ def test_land_stream_rejects_files_without_log_columns(spark, scratch):
     src = f"{scratch}/in"
     land(src, "a.parquet", [(0, 0, "ok", 0)])
     pq.write_table(pa.table({"something": ["else"]}), os.path.join(src, "b.parquet"))
-    with pytest.raises(Exception):
+    with pytest.raises(Exception, match="has another schema"):
         stateful.land_stream(read_log_stream(spark, src), f"{scratch}/out", f"{scratch}/ck")
 
 
@@ -239,5 +246,5 @@ def test_landing_rerun_leaves_table_unchanged(spark, scratch):
 
 def test_no_time_limit_on_counted_records():
     """A watermark on the de-duplication would drop late records that are no copies."""
-    for job in (drop_landed_copies, count_from_positions):
+    for job in (once_per_record, count_from_positions):
         assert not [name for name in signature(job).parameters if "horizon" in name]
