@@ -5,14 +5,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from streamtally.operators import latency
 from streamtally.operators import offsets as O
+from streamtally.operators import repartitioning
 from streamtally.operators.records import offset_extent
 from streamtally.plans import common
 from streamtally.plans.duck import utf8_repair
-from streamtally.session import new_run_dir
+from streamtally.session import cut_lineage, new_run_dir
 from streamtally.sources.schemas import LEDGER_SCHEMA
 from streamtally.sources.tables import read_parquet_or_empty
-from streamtally.sinks.tables import append_rows
+from streamtally.sinks.tables import append_rows, overwrite_partitions
 from streamtally.sinks.versioned import VersionedTable
 
 TEST_TOPIC = "test"
@@ -341,3 +343,56 @@ POSITIONS_UPSERT_SQL = f"""
 WITH {_POSITIONS_SQL}
 SELECT topic, group_id, "partition", until_offset, commit_seq, committed_at FROM positions
 """
+
+
+def consumption_latency(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How long records waited until each group committed past them, per topic, group and hour."""
+    return latency.consumption_latency(common.log(spark, base_dir), common.ledger(spark, base_dir))
+
+
+CONSUMPTION_LATENCY_SQL = """
+WITH records AS (SELECT DISTINCT topic, "partition", "offset", "timestamp" FROM log_records),
+groups AS (SELECT DISTINCT topic, group_id FROM offset_ledger),
+commits AS (
+  SELECT *, max(until_offset) OVER (PARTITION BY topic, group_id, "partition" ORDER BY commit_seq, committed_at, until_offset
+                                    ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS high
+  FROM offset_ledger
+),
+advances AS (SELECT * FROM commits WHERE high IS NULL OR until_offset > high),
+points AS (SELECT * FROM records JOIN groups USING (topic)),
+waits AS (
+  SELECT p.topic, p.group_id, to_timestamp(epoch_us(p."timestamp") // 3600000000 * 3600) AS hour_start,
+         epoch_us(a.committed_at) - epoch_us(p."timestamp") AS wait
+  FROM points p ASOF LEFT JOIN advances a
+    ON p.topic = a.topic AND p.group_id = a.group_id AND p."partition" = a."partition" AND p."offset" < a.until_offset
+),
+listed AS (
+  SELECT topic, group_id, hour_start, count(*) AS records, count(wait) AS consumed, max(wait) AS max_us,
+         list_sort(list(wait) FILTER (WHERE wait IS NOT NULL)) AS sorted
+  FROM waits GROUP BY ALL
+)
+SELECT topic, group_id, hour_start, records, consumed, sorted[(consumed * 50 + 99) // 100] AS p50_us,
+       sorted[(consumed * 95 + 99) // 100] AS p95_us, max_us
+FROM listed
+"""
+
+
+def move_topic(log: DataFrame, ledger: DataFrame, commits_path: str, records_path: str, topic: str, new_topic: str, partitions: int) -> DataFrame:
+    """Write ``topic`` as ``new_topic`` with another number of partitions, then commit where every group goes on there.
+
+    ``ledger`` is the ledger so far, new commits included. Groups that have a position in the new topic keep it, and
+    records are written to the same places again, so a rerun adds nothing. Returns the new positions.
+    """
+    places = cut_lineage(repartitioning.new_places(log, topic, partitions))
+    overwrite_partitions(repartitioning.moved_records(log, places, topic, new_topic), records_path, ["topic", "partition"])
+    positions = cut_lineage(repartitioning.moved_positions(places, ledger, topic))
+    commits = positions.select(F.lit(new_topic).alias("topic"), "group_id", "partition", "until_offset").join(ledger, O.SLOT, "left_anti")
+    commits = commits.withColumn("commit_seq", F.lit(0).cast("bigint")).withColumn("committed_at", F.current_timestamp())
+    append_rows(commits.repartition(1), commits_path)
+    return positions
+
+
+def repartition_topic(spark: SparkSession, base_dir: str, topic: str = TEST_TOPIC, partitions: int = 12) -> DataFrame:
+    """A topic moved to twelve partitions, with every consumer group's position."""
+    out = new_run_dir(spark, "repartition_topic")
+    return move_topic(common.log(spark, base_dir), common.ledger(spark, base_dir), f"{out}/ledger", f"{out}/log", topic, f"{topic}-{partitions}", partitions)
