@@ -160,7 +160,8 @@ def read_packs(spark: SparkSession, path: str) -> DataFrame:
     earlier = Window.orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
     blocks = packs.groupBy("block").agg(F.sum("n_ids").alias("ids_here"))
     before = blocks.select("block", F.coalesce(F.sum("ids_here").over(earlier), F.lit(0)).alias("before"))
-    return packs.join(before, "block").withColumn("start", F.col("before") + F.col("first_id")).drop("before")
+    # One number per block: packed ids never travel to meet it.
+    return packs.join(F.broadcast(before), "block").withColumn("start", F.col("before") + F.col("first_id")).drop("before")
 
 
 def document_tokens(spark: SparkSession, path: str) -> DataFrame:
