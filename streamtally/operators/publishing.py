@@ -74,18 +74,21 @@ def landings(log: DataFrame) -> DataFrame:
     return h.select("topic", "partition", "offset", decode_utf8("value").alias("msg_text"))
 
 
+def first_landings(log: DataFrame) -> DataFrame:
+    """For every topic and msg_id text the smallest partition, then offset, that carries it: first_partition, first_offset."""
+    land = landings(log).where(parse_decimal_long(F.col("msg_text")).isNotNull())
+    # Smallest (partition, offset) in two hash aggregations with fixed-width buffers.
+    per_part = land.groupBy("topic", "msg_text", "partition").agg(F.min("offset").alias("lo"))
+    return per_part.groupBy("topic", "msg_text").agg(F.min("partition").alias("first_partition"), F.min_by("lo", "partition").alias("first_offset"))
+
+
 def delivery_report(outgoing: DataFrame, log: DataFrame) -> DataFrame:
     """Where each outgoing message landed (smallest partition, then offset), or ``send Fail``.
 
     A landing matches when the header text is exactly the decimal text of msg_id. Landed copies do
     not matter because only the minimum landing is kept.
     """
-    land = landings(log).where(parse_decimal_long(F.col("msg_text")).isNotNull())
-    # Smallest (partition, offset) in two hash aggregations with fixed-width buffers.
-    per_part = land.groupBy("topic", "msg_text", "partition").agg(F.min("offset").alias("lo"))
-    first = per_part.groupBy("topic", "msg_text").agg(
-        F.min("partition").alias("first_partition"), F.min_by("lo", "partition").alias("first_offset")
-    )
+    first = first_landings(log)
     out = outgoing.select("msg_id", "topic", F.col("msg_id").cast("string").alias("msg_text")).join(
         first, ["topic", "msg_text"], "left"
     )
