@@ -112,11 +112,15 @@ def run_resumable_count(
     the ledger table itself). A long backlog is committed in about ten parts, so a crash repeats at most a tenth of it.
     """
     state = cut_lineage(start_state(log, ledger, topic, group_id))
-    total = state.agg(F.max(F.ceil((F.col("end_offset") - F.col("start")) / F.lit(cap)))).first()[0] or 0
+    furthest = F.max(F.ceil((F.col("end_offset") - F.col("start")) / F.lit(cap)))
+    total, low, high = state.agg(furthest, F.min("start"), F.max("start")).first()
+    total = total or 0
     at_once = max(BATCHES_PER_COMMIT, -(-total // 10))
     for first in range(0, total, at_once):
         place = F.floor((F.col("offset") - F.col("start")) / F.lit(cap))
-        part = lambda *cols: capped_batches(log, state, topic, cap, *cols, only=(place >= first) & (place < first + at_once))
+        # These bounds reach the Parquet scan, which skips what lies before or behind this part in every partition.
+        near = log.where((F.col("offset") >= low + first * cap) & (F.col("offset") < high + (first + at_once) * cap))
+        part = lambda *cols: capped_batches(near, state, topic, cap, *cols, only=(place >= first) & (place < first + at_once))
         write_counts(part("value"), out_dir)
         append_commits(batch_commits(part(), group_id), commits_path)
 
