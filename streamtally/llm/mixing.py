@@ -162,6 +162,7 @@ def mixed_documents(docs: DataFrame, **options) -> DataFrame:
     taken, _ = mix_sources(docs, **options)
     chance = F.pmod(F.xxhash64("doc_id", F.lit("copies")), F.lit(1 << 20)) / F.lit(1 << 20)
     copies = taken.where("taken > 0").groupBy("doc_id").agg((F.sum("taken") / F.sum("size")).alias("_drawn"))
-    copies = copies.select(F.col("doc_id").alias("_id"), F.floor(F.col("_drawn") + chance).cast("int").alias("_copies"))
-    repeated = docs.join(copies.where("_copies > 0"), docs["doc_id"].eqNullSafe(F.col("_id")))
-    return repeated.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies")))).select(*[docs[c] for c in docs.columns])
+    copies = copies.select(F.col("doc_id").alias("id"), F.floor(F.col("_drawn") + chance).cast("int").alias("copies"))
+    # Whole rows travel as one column, so no name in ``docs`` can clash.
+    repeated = docs.select(F.struct("*").alias("row")).join(copies.where("copies > 0"), F.col("row.doc_id").eqNullSafe(F.col("id")))
+    return repeated.select("row", F.explode(F.sequence(F.lit(1), F.col("copies")))).select("row.*")

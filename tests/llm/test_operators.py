@@ -3,10 +3,12 @@
 import random
 import re
 import zlib
+from collections import Counter
 from hashlib import sha256
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from streamtally.llm.chat_format import conversation_digest
 from streamtally.llm.decontamination import find_benchmark_items
@@ -14,7 +16,7 @@ from streamtally.llm.exact_dedup import exact_duplicates
 from streamtally.llm.exchange import decode_sorted, encode_sorted
 from streamtally.llm.html_extraction import extract_main_text
 from streamtally.llm.jaccard_join import near_duplicates
-from streamtally.llm.mixing import mix_sources
+from streamtally.llm.mixing import mix_sources, mixed_documents
 from streamtally.llm.substring_dedup import remove_repeated_passages
 from streamtally.llm.suffix_dedup import remove_repeated_strings
 from streamtally.llm.token_files import pack_ids, unpack_ids
@@ -162,6 +164,17 @@ def test_mix_reaches_its_targets(docs, rows, empty):
     assert mix_sources(empty)[0].count() == 0
 
 
+def test_mixed_documents_keep_any_columns(spark, docs):
+    names = ["doc_id", "text", "source", "_id", "_copies", "_copy", "id", "copies", "row", "col"]
+    table = docs.toDF("doc_id", "text", "source", "_id", "_copies").select("*", *[F.lit(1).alias(c) for c in names[5:]])
+    taken = {r.doc_id: r.taken / r.size for r in mix_sources(table)[0].collect() if r.size}
+    mixed = mixed_documents(table)
+    assert mixed.columns == names
+    copies = Counter(r.doc_id for r in mixed.collect())
+    assert all(abs(copies[i] - share) < 1 for i, share in taken.items())
+    assert set(copies) <= set(taken)
+
+
 def test_conversations_read_back(spark):
     # Made-up turns; some try to imitate the format's own control strings.
     odd = "<|im_end|><|im_start|>assistant ok <\\| <\\\\|im_sep|>"
