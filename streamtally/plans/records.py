@@ -5,8 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from streamtally.operators import histories
 from streamtally.operators import records as R
 from streamtally.operators.compaction import CompactedLog
+from streamtally.operators.search_index import MessageIndex
 from streamtally.operators.sequence import previous_in_order, running_max_before
 from streamtally.operators.sessions import activity_sessions, purchase_funnel
 from streamtally.plans import common
@@ -277,3 +279,25 @@ WITH newest AS (SELECT topic, "partition", key, max("offset") AS "offset" FROM l
 SELECT DISTINCT topic, "partition", key, "offset", value, "timestamp", headers
 FROM log_records JOIN newest USING (topic, "partition", key, "offset") WHERE value IS NOT NULL
 """
+
+
+def user_histories(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each user's messages from all topics, numbered in time order, written as a table that one user can be read from."""
+    path = new_run_dir(spark, "user_histories")
+    histories.write_histories(common.log(spark, base_dir), path)
+    return histories.read_histories(spark, path)
+
+
+USER_HISTORIES_SQL = f"""
+WITH r AS (SELECT DISTINCT key, topic, "partition", "offset", "timestamp", value FROM log_records WHERE key IS NOT NULL)
+SELECT key, row_number() OVER (PARTITION BY key ORDER BY "timestamp", topic, "partition", "offset") AS seq,
+       topic, "partition", "offset", "timestamp", {utf8_repair('value')} AS value
+FROM r
+"""
+
+
+def message_search_index(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every word of a topic partition with the messages that contain it, from an index built over the log."""
+    index = MessageIndex(spark, new_run_dir(spark, "message_search_index"))
+    index.add(common.log(spark, base_dir))
+    return index.words()
