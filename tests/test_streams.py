@@ -49,7 +49,11 @@ def land(folder, name, rows):
         "timestamp_type": [0] * len(rows),
         "headers": [None] * len(rows),
     }
-    pq.write_table(pa.table(data, schema=ARROW_LOG), os.path.join(folder, name))
+    path = os.path.join(folder, name)
+    pq.write_table(pa.table(data, schema=ARROW_LOG), path)
+    # Streams take files by time of change; files landed in the same instant would come in any order.
+    changed = os.path.getmtime(path) - 1000 + len(os.listdir(folder))
+    os.utime(path, (changed, changed))
 
 
 def batch_counts(spark, out_dir):
