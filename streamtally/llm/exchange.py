@@ -28,11 +28,15 @@ def encode_sorted(keys: np.ndarray) -> bytes:
     """Golomb code (power-of-two divisor) of ascending distinct 64-bit keys.
 
     Differences are split at the bit width of their mean: quotients in unary, remainders in fixed width.
+    Zero bits at the end of all differences, as between shortened keys, are left out.
     """
     if not len(keys):
         return b""
     steps = np.diff(keys)
-    width = max(0, int(int(keys[-1] - keys[0]) // max(1, len(steps))).bit_length() - 1)
+    bits = int(np.bitwise_or.reduce(steps)) if len(steps) else 1
+    zeros = (bits & -bits).bit_length() - 1
+    steps >>= np.uint64(zeros)
+    width = max(0, ((int(keys[-1] - keys[0]) >> zeros) // max(1, len(steps))).bit_length() - 1)
     quotient = (steps >> np.uint64(width)).astype(np.int64)
     rest = steps & np.uint64((1 << width) - 1)
     unary = np.zeros(int(quotient.sum()) + len(steps), np.uint8)
@@ -41,7 +45,7 @@ def encode_sorted(keys: np.ndarray) -> bytes:
     low = np.ascontiguousarray(rest.astype("<u8").view(np.uint8).reshape(-1, 8)[:, :whole])
     high = (rest >> np.uint64(8 * whole)).astype(np.uint8)
     packed = np.packbits(np.unpackbits(high[:, None], axis=1)[:, 8 - odd :]) if odd else np.zeros(0, np.uint8)
-    head = np.array([len(keys), width, len(unary), int(keys[0])], "<u8")
+    head = np.array([len(keys), width, zeros, len(unary), int(keys[0])], "<u8")
     return b"".join(x.tobytes() for x in (head, np.packbits(unary), low, packed))
 
 
@@ -50,9 +54,9 @@ def decode_sorted(code: bytes) -> np.ndarray:
     if not len(code):
         return np.zeros(0, np.uint64)
     raw = np.frombuffer(code, np.uint8)
-    n, width, bits, first = (int(x) for x in raw[:32].view("<u8"))
-    steps, at = n - 1, 32 + (bits + 7) // 8
-    ones = np.flatnonzero(np.unpackbits(raw[32:at], count=bits))
+    n, width, zeros, bits, first = (int(x) for x in raw[:40].view("<u8"))
+    steps, at = n - 1, 40 + (bits + 7) // 8
+    ones = np.flatnonzero(np.unpackbits(raw[40:at], count=bits))
     quotient = np.diff(ones, prepend=-1) - 1
     whole, odd = divmod(width, 8)
     rest = np.zeros((steps, 8), np.uint8)
@@ -63,7 +67,7 @@ def decode_sorted(code: bytes) -> np.ndarray:
         rest[:, whole] = np.packbits(high, axis=1)[:, 0]
     keys = np.empty(n, np.uint64)
     keys[0] = first
-    keys[1:] = (quotient.astype(np.uint64) << np.uint64(width)) + rest.view("<u8")[:, 0]
+    keys[1:] = ((quotient.astype(np.uint64) << np.uint64(width)) + rest.view("<u8")[:, 0]) << np.uint64(zeros)
     return np.cumsum(keys, dtype=np.uint64)
 
 
@@ -84,6 +88,11 @@ def in_blocks(docs: DataFrame, order: str, per_partition: int = 2) -> DataFrame:
     return placed.repartition(partitions, "block")
 
 
+def shortened(keys: np.ndarray, bits: int = 40) -> np.ndarray:
+    """The first ``bits`` bits of each key: about half the bytes to send, enough where a rare false match does no harm."""
+    return keys & np.uint64((1 << 64) - (1 << 64 - bits))
+
+
 Answers = list[tuple[np.ndarray, np.ndarray]]
 
 

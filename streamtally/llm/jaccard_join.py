@@ -3,6 +3,8 @@
 Two sets that are similar enough differ in at most k elements. Elements are dealt into more than k / 2
 parts of three sub-parts each: some part then holds at most one difference, so two of its three sub-parts
 are the same in both sets. Hashes of all such choices are the signatures, made per band of set sizes.
+Only sets that can have a link get any: an element that no other set holds is missing from every
+intersection, so a set with too many of them is linked with nothing.
 
 Sets that share a signature are compared with one of them, the pivot, not with each other. A set that the
 pivot isn't linked with can only be linked to sets that differ from the pivot in nearly the same elements,
@@ -21,7 +23,7 @@ from pyspark.sql import functions as F
 
 from streamtally.llm.arrays import lower_ascii, name_spans, name_windows, scramble, text_bytes, word_spans
 from streamtally.llm.components import smallest_reachable
-from streamtally.llm.exchange import Answers, ask_all, by_id, in_blocks, lookup, repeated
+from streamtally.llm.exchange import Answers, ask_all, by_id, in_blocks, lookup, repeated, shortened
 from streamtally.session import cut_lineage
 
 _SETS = "doc_id long, n_shingles long, set_name long, signatures array<long>, shingles array<long>"
@@ -50,8 +52,26 @@ class _Block:
             own = words[a:b]
             self.sets.append(np.unique(name_windows(own, min(width, len(own))) if len(own) else own))
         self.names = np.array([scramble(s).sum(dtype=np.uint64) + np.uint64(len(s)) for s in self.sets], np.uint64)
+        self.different: np.ndarray | None = None
         self.signed: tuple[np.ndarray, np.ndarray] | None = None
 
+    def elements(self, answers: Answers) -> np.ndarray:
+        """Shortened names of the shingles of each different set, taken from its first document."""
+        if self.different is None:
+            first = np.zeros(len(self.names), bool)
+            first[np.unique(self.names, return_index=True)[1]] = True
+            self.different = np.flatnonzero(first & ~lookup(self.names, answers[0]))
+        return shortened(np.concatenate([np.zeros(0, np.uint64), *(self.sets[i] for i in self.different)]))
+
+    def _linkable(self, answers: Answers) -> set[int]:
+        """Documents whose set shares enough elements with others to be linked with one of them."""
+        names = self.elements(answers)
+        held = np.concatenate([[0], np.cumsum(lookup(names, answers[1]) | repeated(names))])
+        sizes = np.array([len(self.sets[i]) for i in self.different], np.int64)
+        ends = np.cumsum(sizes)
+        enough = (held[ends] - held[ends - sizes]) * 100 >= sizes * self.percent
+        return set(self.different[enough & (sizes > 0)].tolist())
+
     def _sign(self, shingles: np.ndarray) -> np.ndarray:
         """The signatures of one set, for its own size band and the next."""
         tops, found = _bands(self.percent), []
@@ -69,19 +89,17 @@ class _Block:
         return np.concatenate(found)
 
     def signatures(self, answers: Answers) -> tuple[np.ndarray, np.ndarray]:
-        """Signatures of the first document of each different set, and the borders between the documents'."""
+        """Signatures of the first document of each set that can have links, and the borders between the documents'."""
         if not self.signed:
-            first = np.zeros(len(self.names), bool)
-            first[np.unique(self.names, return_index=True)[1]] = True
-            first &= ~lookup(self.names, answers[0])
-            signed = [self._sign(s) if f and len(s) else np.zeros(0, np.uint64) for s, f in zip(self.sets, first, strict=True)]
+            linkable = self._linkable(answers)
+            signed = [self._sign(s) if i in linkable else np.zeros(0, np.uint64) for i, s in enumerate(self.sets)]
             self.signed = np.concatenate([np.zeros(0, np.uint64), *signed]), np.cumsum([0, *map(len, signed)])
         return self.signed
 
 
 def _finish(block: _Block, answers: Answers) -> pa.Table:
     signatures, borders = block.signatures(answers)
-    shared = lookup(signatures, answers[1]) | repeated(signatures)
+    shared = lookup(signatures, answers[2]) | repeated(signatures)
     signs = [signatures[a:b][shared[a:b]].view(np.int64) for a, b in zip(borders[:-1], borders[1:], strict=True)]
     return pa.table(
         {
@@ -158,7 +176,11 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
     smallest doc_id reachable by links). A document with a null id is a component of its own, without id.
     """
     blocks = in_blocks(docs.select("doc_id", "text").where("doc_id is not null"), "doc_id")
-    questions = [(lambda block, _: block.names, True), (lambda block, answers: block.signatures(answers)[0], False)]
+    questions = [
+        (lambda block, _: block.names, True),
+        (lambda block, answers: block.elements(answers), False),
+        (lambda block, answers: block.signatures(answers)[0], False),
+    ]
     found = cut_lineage(ask_all(blocks, lambda docs: _Block(docs, width, percent), questions, _finish, _SETS))
     groups = found.where("n_shingles > 0").groupBy("set_name").agg(F.min("doc_id").alias("first_id"))
     sets = found.where("shingles is not null").select(F.col("doc_id").alias("id"), "signatures", "shingles")

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from streamtally.llm.chat_format import conversation_digest
 from streamtally.llm.decontamination import find_benchmark_items
 from streamtally.llm.exact_dedup import exact_duplicates
-from streamtally.llm.exchange import decode_sorted, encode_sorted
+from streamtally.llm.exchange import decode_sorted, encode_sorted, shortened
 from streamtally.llm.html_extraction import extract_main_text
 from streamtally.llm.jaccard_join import near_duplicates
 from streamtally.llm.mixing import mix_sources, mixed_documents
@@ -60,6 +60,9 @@ def test_sorted_keys_round_trip():
     for n, top in ((1, 9), (2, 1 << 63), (5000, 1 << 62), (5000, 6000)):
         keys = np.unique(rng.integers(0, top, n, np.uint64))
         assert (decode_sorted(encode_sorted(keys)) == keys).all()
+        short = np.unique(shortened(keys))
+        assert (decode_sorted(encode_sorted(short)) == short).all()
+        assert n < 5000 or top < 1 << 62 or len(encode_sorted(short)) < 0.6 * len(encode_sorted(keys))
 
 
 def test_exact_duplicates(docs, rows, empty):
