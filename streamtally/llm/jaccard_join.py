@@ -6,7 +6,8 @@ are the same in both sets. Hashes of all such choices are the signatures, made p
 Only sets that can have a link get any: an element that no other set holds is missing from every
 intersection, so a set with too many of them is linked with nothing.
 
-Sets that share a signature are compared with one of them, the pivot, not with each other. A set that the
+Sets that share a signature make a group around one of them, the pivot. In a group of few sets, one task
+compares them all. In a larger one, they are compared with the pivot only. A set that the
 pivot isn't linked with can only be linked to sets that differ from the pivot in nearly the same elements,
 so the rarest of those elements make the next, smaller buckets. This goes on until no bucket is left, and
 loses no connection.
@@ -138,7 +139,31 @@ def _smaller_buckets(compared: DataFrame, percent: int) -> DataFrame:
     )
 
 
-def _links(sets: DataFrame, percent: int) -> DataFrame:
+def _compare_all(percent: int):
+    """Makes links that connect all linked sets of a small group."""
+
+    def compare(group: pa.Table) -> pa.Table:
+        ids, sets = group["id"].to_numpy(), group["shingles"].combine_chunks()
+        sizes = sets.value_lengths().to_numpy().astype(np.int64)
+        borders = np.concatenate([[0], np.cumsum(sizes)])
+        different, elements = np.unique(sets.flatten().to_numpy(), return_inverse=True)
+        component, links = np.arange(len(ids)), []
+        for i in range(len(ids) - 1):
+            held = np.zeros(len(different), np.int64)
+            held[elements[borders[i] : borders[i + 1]]] = 1
+            later = borders[i + 1 : -1]
+            both = np.add.reduceat(held[elements[later[0] :]], later - later[0])
+            linked = both * 100 >= (sizes[i] + sizes[i + 1 :] - both) * percent
+            for j in np.flatnonzero(linked) + i + 1:
+                if component[j] != component[i]:
+                    links.append((ids[i], ids[j]))
+                    component[component == component[j]] = component[i]
+        return pa.table({"a": pa.array([a for a, _ in links], pa.int64()), "b": pa.array([b for _, b in links], pa.int64())})
+
+    return compare
+
+
+def _links(sets: DataFrame, percent: int, few: int) -> DataFrame:
     """Links between different sets (id, signatures, shingles) that connect all linked ones: a, b."""
     own = sets.select("id", "shingles")
     other = sets.select(F.col("id").alias("pivot"), F.col("shingles").alias("pivot_shingles"))
@@ -148,8 +173,18 @@ def _links(sets: DataFrame, percent: int) -> DataFrame:
         best = F.max(F.struct("weight", (-F.col("id")).alias("id")))
         pivots = members.groupBy("bucket").agg((-best["id"]).alias("pivot"), F.count("*").alias("n"), F.max("open").alias("any_open"), F.max("near").alias("any_near"))
         pairs = members.join(pivots.where("n > 1 and any_open and any_near"), "bucket").where("id != pivot").select("id", "weight", "pivot").distinct()
+        pairs = cut_lineage(pairs)
+        groups = pairs.groupBy("pivot").agg(F.count("*").alias("others"))
+        small = groups.where(F.col("others") < few).select("pivot")
+        grouped = pairs.join(small, "pivot").select("pivot", "id").unionByName(small.select("pivot", F.col("pivot").alias("id")))
+        found = cut_lineage(grouped.join(own, "id").groupBy("pivot").applyInArrow(_compare_all(percent), "a long, b long"))
+        links = found if links is None else links.unionByName(found)
+        large = groups.where(F.col("others") >= few).select("pivot")
+        if large.isEmpty():
+            return links
         compared = (
-            pairs.join(other, "pivot")
+            pairs.join(large, "pivot")
+            .join(other, "pivot")
             .join(own, "id")
             .withColumn("added", F.array_except("shingles", "pivot_shingles"))
             .withColumn("size", F.size("shingles"))
@@ -158,22 +193,22 @@ def _links(sets: DataFrame, percent: int) -> DataFrame:
             .select("id", "pivot", "weight", "linked", "size", F.concat("added", F.array_except("pivot_shingles", "shingles")).alias("differ"))
         )
         compared = cut_lineage(compared)
-        found = compared.where("linked").select(F.col("id").alias("a"), F.col("pivot").alias("b"))
-        links = found if links is None else links.unionByName(found)
+        links = links.unionByName(compared.where("linked").select(F.col("id").alias("a"), F.col("pivot").alias("b")))
         unsettled = compared.where("not linked").select("pivot").distinct()
         if unsettled.isEmpty():
             return links
         members = _smaller_buckets(compared.join(unsettled, "pivot", "left_semi"), percent)
 
 
-def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
+def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80, few: int = 256) -> DataFrame:
     """The component of every document under links between nearly equal sets of ``width``-word shingles.
 
     ``docs`` has doc_id and text; other columns are ignored. A-Z are lower-cased; words are runs of
     characters other than space and U+0009 to U+000D. A text with fewer words is one shingle; one that is
     null or without words has none and is linked with nothing. Two documents link when the intersection of
     their sets is at least ``percent`` per cent of the union. Returns doc_id, n_shingles, component_id (the
-    smallest doc_id reachable by links). A document with a null id is a component of its own, without id.
+    smallest doc_id reachable by links). Groups of at most ``few`` sets are compared in one task; the result
+    doesn't depend on it. A document with a null id is a component of its own, without id.
     """
     blocks = in_blocks(docs.select("doc_id", "text").where("doc_id is not null"), "doc_id")
     questions = [
@@ -184,7 +219,7 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
     found = cut_lineage(ask_all(blocks, lambda docs: _Block(docs, width, percent), questions, _finish, _SETS))
     groups = found.where("n_shingles > 0").groupBy("set_name").agg(F.min("doc_id").alias("first_id"))
     sets = found.where("shingles is not null").select(F.col("doc_id").alias("id"), "signatures", "shingles")
-    components = smallest_reachable(_links(sets, percent)).withColumnRenamed("id", "first_id")
+    components = smallest_reachable(_links(sets, percent, few)).withColumnRenamed("id", "first_id")
     placed = groups.join(components, "first_id", "left").select("set_name", F.coalesce("component_id", "first_id").alias("component_id"))
     named = found.select("doc_id", "n_shingles", "set_name").join(placed, "set_name", "left")
     known = named.select("doc_id", "n_shingles", F.when(F.col("n_shingles") > 0, F.col("component_id")).otherwise(F.col("doc_id")).alias("component_id"))

@@ -123,8 +123,8 @@ def test_near_duplicates(docs, rows, empty):
     assert near_duplicates(empty).count() == 0
 
 
-@pytest.mark.parametrize(("width", "percent"), [(3, 90), (5, 80)])
-def test_near_duplicates_among_many_similar_texts(spark, width, percent):
+@pytest.mark.parametrize(("width", "percent", "few"), [(3, 90, 40), (5, 80, 256)])
+def test_near_duplicates_among_many_similar_texts(spark, width, percent, few):
     # Made-up copies of copies around the threshold: many are close to the first text but not to each other.
     rng = random.Random(percent)
     texts = [[f"w{rng.randrange(2000)}" for _ in range(200)] for _ in range(3)]
@@ -135,7 +135,7 @@ def test_near_duplicates_among_many_similar_texts(spark, width, percent):
             copy[at : at + rng.randint(0, 2)] = [f"w{rng.randrange(2000)}"] * rng.randint(0, 2)
         texts.append(copy)
     rows = [(i, " ".join(t)) for i, t in enumerate(texts)]
-    found = {r.doc_id: tuple(r)[1:] for r in near_duplicates(spark.createDataFrame(rows, "doc_id long, text string"), width, percent).collect()}
+    found = {r.doc_id: tuple(r)[1:] for r in near_duplicates(spark.createDataFrame(rows, "doc_id long, text string"), width, percent, few).collect()}
     want = near_duplicates_by_hand(rows, width, percent)
     assert 3 < len({group for _, group in want.values()}) < len(rows)
     assert found == want
