@@ -131,8 +131,8 @@ def window_fits(borders: np.ndarray, width: int) -> np.ndarray:
     return fits
 
 
-def covered(starts: np.ndarray, width: int, n: int) -> np.ndarray:
-    """Which of n positions lie in at least one window of ``width`` from the given starts."""
+def covered(starts: np.ndarray, width: int | np.ndarray, n: int) -> np.ndarray:
+    """Which of n positions lie in at least one window of ``width`` (one for all, or one each) from the given starts."""
     steps = np.zeros(n + 1, np.int32)
     steps[starts] += 1
     np.subtract.at(steps, starts + width, 1)

@@ -4,7 +4,11 @@ Positions are named by the bytes that follow them, for doubling lengths: the nam
 the names for n bytes at two positions n apart. Equal strings get equal names in every task, which takes
 the place of a global rank. After half of the wanted length, positions whose names occur once in the whole
 table drop out; only the rest are compared at full length. Different strings can share a 64-bit name, so
-those whose full-length names match are compared once more by names made in another way.
+all are compared by two names, made in different ways.
+
+Long copies are settled before that. Texts are cut into stretches at places that depend only on the bytes
+there, so a copied passage is cut like its original. All strings in a stretch that also stands earlier do so
+too; and the first occurrence of any string is in a stretch that doesn't, so only those are read further.
 
 Half-length names are not needed for every position. A window's position is the one with the smallest
 16-byte name inside it, which is the same wherever the window occurs, so neighbouring windows share it.
@@ -16,11 +20,13 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from streamtally.llm.arrays import covered, pieces, scramble, sums_by_text, text_bytes, window_fits
+from streamtally.llm.arrays import covered, name_spans, pieces, scramble, sums_by_text, text_bytes, window_fits
 from streamtally.llm.exchange import Answers, ask_all, by_id, in_blocks, lookup, repeated
 
 _SEED = 16
 _PIECE = 1 << 18
+# One place in so many starts a new stretch.
+_STRETCH = 64
 _RANDOM = np.random.default_rng(7)
 _BYTE_NAMES = _RANDOM.integers(0, 1 << 63, 256, np.uint64) * np.uint64(2) + np.uint64(1)
 _FACTORS = _RANDOM.integers(0, 1 << 63, 64, np.uint64) * np.uint64(2) + np.uint64(1)
@@ -75,52 +81,86 @@ def _second_names(data: np.ndarray, at: np.ndarray, width: int) -> np.ndarray:
     return found
 
 
+def _stretches(data: np.ndarray, borders: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
+    """Starts and ends of stretches; each window of ``width`` bytes lies in the one in which it starts."""
+    cuts = [borders[:-1]]
+    if len(data) >= 8:
+        lanes = np.ndarray((len(data) - 7,), "<u8", data, strides=(1,))
+        often = np.uint64((1 << 64) // _STRETCH)
+        cuts += [np.flatnonzero(lanes[i : i + _PIECE] * _FACTORS[1] < often) + i for i in range(0, len(lanes), _PIECE)]
+    starts = np.unique(np.concatenate(cuts))
+    starts = starts[starts < len(data)]
+    ends = np.minimum(np.append(starts[1:], len(data)) + width - 1, borders[np.searchsorted(borders, starts, "right")])
+    long = ends - starts >= width
+    return starts[long], ends[long]
+
+
 class _Block:
-    """The names of a block's strings: half-length ones where they stand for windows, and full-length ones."""
+    """The names of a block's strings: stretches, half-length ones where they stand for windows, and full-length ones."""
 
     def __init__(self, docs: pa.Table, width: int):
         self.docs = by_id(docs.sort_by("text"))
         self.data, self.borders = text_bytes(self.docs["text"])
-        halves, self.parts = [np.zeros(0, np.uint64)], []
-        for first, last in pieces(self.borders, _PIECE):
-            part = self.data[self.borders[first] : self.borders[last]]
-            if len(part) < width:
-                continue
-            seeds, half, full = name_prefixes(part, [_SEED, width // 2, width])
-            at = _chosen(seeds, width)
-            starts = np.flatnonzero(window_fits(self.borders[first : last + 1] - self.borders[first], width))
+        self.width = width
+        self.starts, self.ends = _stretches(self.data, self.borders, width)
+        # Strings that differ only in their first eight bytes never share the first name, others are named twice.
+        self.first, self.second = (name_spans(self.data, self.starts + skip, self.ends) for skip in (0, 8))
+        self.known: np.ndarray | None = None
+        self.open_windows: tuple[np.ndarray, np.ndarray, np.ndarray] | None = None
+
+    def stretches(self) -> np.ndarray:
+        """Both names of every stretch."""
+        return np.concatenate([self.first, self.second])
+
+    def halves(self, answers: Answers) -> np.ndarray:
+        """Names of half-length strings, from the stretches that have no earlier copy."""
+        if self.known is None:
+            _, at, back = np.unique(self.first, return_index=True, return_inverse=True)
+            here = at[back]
+            self.known = (here < np.arange(len(here))) & (self.second[here] == self.second)
+            self.known |= lookup(self.first, answers[0]) & lookup(self.second, answers[0])
+            self._read(self.starts[~self.known], self.ends[~self.known])
+        return self.half_names
+
+    def _read(self, starts: np.ndarray, ends: np.ndarray) -> None:
+        """Name the strings in these stretches. Neighbours are joined, then each is read like a text of its own."""
+        opens = np.ones(len(starts), bool)
+        opens[1:] = starts[1:] != ends[:-1] - self.width + 1
+        starts, ends = starts[opens], ends[np.append(opens[1:], True)[: len(ends)]]
+        self.new = np.concatenate([self.data[:0], *(self.data[a:b] for a, b in zip(starts.tolist(), ends.tolist(), strict=True))])
+        borders = np.concatenate([[0], np.cumsum(ends - starts)])
+        self.moved = starts - borders[:-1], borders
+        halves, self.parts, count = [np.zeros(0, np.uint64)], [], 0
+        for first, last in pieces(borders, _PIECE):
+            part = self.new[borders[first] : borders[last]]
+            seeds, half, full = name_prefixes(part, [_SEED, self.width // 2, self.width])
+            at = _chosen(seeds, self.width)
+            fits = np.flatnonzero(window_fits(borders[first : last + 1] - borders[first], self.width))
             used = np.zeros(len(half), bool)
-            used[at[starts]] = True
-            number = (np.cumsum(used) - 1 + sum(map(len, halves))).astype(np.int32)
+            used[at[fits]] = True
+            number = (np.cumsum(used) - 1 + count).astype(np.int32)
             halves.append(scramble(half[used]))
-            self.parts.append((int(self.borders[first]), starts.astype(np.int32), number[at[starts]], full[starts]))
-        self.halves = np.concatenate(halves)
-        self.width = width
-        self.open_windows: tuple[np.ndarray, np.ndarray] | None = None
-        self.matched_windows: tuple[np.ndarray, np.ndarray, np.ndarray] | None = None
+            count += len(halves[-1])
+            self.parts.append((int(borders[first]), fits.astype(np.int32), number[at[fits]], full[fits]))
+        self.half_names = np.concatenate(halves)
 
-    def windows(self, answers: Answers) -> tuple[np.ndarray, np.ndarray]:
-        """Starts and names of all windows whose half-length string occurs more than once."""
+    def windows(self, answers: Answers) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Starts and both names of all windows whose half-length string occurs more than once."""
         if not self.open_windows:
-            shared = lookup(self.halves, answers[0]) | repeated(self.halves)
+            halves = self.halves(answers)
+            shared = lookup(halves, answers[1]) | repeated(halves)
             starts, names = [np.zeros(0, np.int64)], [np.zeros(0, np.uint64)]
             for first, at, half, full in self.parts:
                 open_ = shared[half]
                 starts.append(at[open_].astype(np.int64) + first)
                 names.append(scramble(full[open_]))
             self.parts = []
-            self.open_windows = np.concatenate(starts), np.concatenate(names)
+            at, (moved, borders) = np.concatenate(starts), self.moved
+            second = _second_names(self.new, at, self.width)
+            at = at + moved[np.searchsorted(borders, at, "right") - 1] if len(at) else at
+            self.open_windows = at, np.concatenate(names), second
         return self.open_windows
 
-    def matched(self, answers: Answers) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Of all windows whose name occurs more than once: starts, second names, and whether an earlier block has the first name."""
-        if not self.matched_windows:
-            at, names = self.windows(answers)
-            elsewhere, earlier = lookup(names, answers[1]).reshape(-1, 2).T
-            shared = elsewhere | repeated(names)
-            self.matched_windows = at[shared], _second_names(self.data, at[shared], self.width), earlier[shared]
-        return self.matched_windows
-
 
 def remove_repeated_strings(docs: DataFrame, width: int = 100) -> DataFrame:
     """Remove each byte covered by a string of ``width`` bytes that also starts earlier in the table.
@@ -136,18 +176,13 @@ def remove_repeated_strings(docs: DataFrame, width: int = 100) -> DataFrame:
         raise ValueError("width must be 34 or more")
 
     def remove(block: _Block, answers: Answers) -> pa.Table:
-        at, names, earlier = block.matched(answers)
-        order = np.argsort(names)
-        fresh = np.ones(len(order), bool)
-        fresh[1:] = names[order[1:]] != names[order[:-1]]
-        groups = np.flatnonzero(fresh)
-        seen = np.ones(len(order), bool)
-        if len(order):
-            seen[np.minimum.reduceat(order, groups)] = False
-            seen[order] |= np.repeat(answers[2][1], np.diff(groups, append=len(order))) & earlier[order]
-        del order, names, fresh
+        at, first, second = block.windows(answers)
+        seen = np.ones(len(at), bool)
+        seen[np.unique(second, return_index=True)[1]] = False
+        seen |= lookup(first, answers[2]) & lookup(second, answers[2])
         data, borders = block.data, block.borders
-        gone = covered(at[seen], width, len(data))
+        copies = block.starts[block.known]
+        gone = covered(at[seen], width, len(data)) | covered(copies, block.ends[block.known] - copies, len(data))
         opens = gone.copy()
         opens[1:] &= ~gone[:-1]
         inner = borders[borders < len(data)]
@@ -165,8 +200,8 @@ def remove_repeated_strings(docs: DataFrame, width: int = 100) -> DataFrame:
 
     blocks = in_blocks(docs.select("doc_id", "text"), "doc_id")
     questions = [
-        (lambda block, _: block.halves, False),
-        (lambda block, answers: block.windows(answers)[1], None),
-        (lambda block, answers: block.matched(answers)[1], True),
+        (lambda block, _: block.stretches(), True),
+        (lambda block, answers: block.halves(answers), False),
+        (lambda block, answers: np.concatenate(block.windows(answers)[1:]), True),
     ]
     return ask_all(blocks, lambda docs: _Block(docs, width), questions, remove, _RESULT)

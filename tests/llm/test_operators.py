@@ -7,9 +7,11 @@ from collections import Counter
 from hashlib import sha256
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from streamtally.llm import suffix_dedup
 from streamtally.llm.chat_format import conversation_digest
 from streamtally.llm.decontamination import find_benchmark_items
 from streamtally.llm.exact_dedup import exact_duplicates
@@ -276,3 +278,10 @@ def test_tokens_match_the_tokenizer(spark, docs, rows, scratch):
         start += len(ids)
     write_token_files(docs, f"{scratch}/tokens", default_tokenizer(), 2)
     assert {r.doc_id: tuple(r)[1:] for r in document_tokens(spark, f"{scratch}/tokens").collect()} == want
+
+
+def test_long_copies_are_settled_as_a_whole():
+    text = "".join(random.Random(1).choices("abcdefgh ", k=20_000))
+    block = suffix_dedup._Block(pa.table({"doc_id": [1, 2, 3], "text": [text, text, text]}), 100)
+    nothing = np.zeros(0, np.uint64), np.zeros(0, bool)
+    assert not len(block.windows([nothing] * 3)[0])
