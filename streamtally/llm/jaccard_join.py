@@ -6,8 +6,9 @@ are the same in both sets. Hashes of all such choices are the signatures, made p
 Only sets that can have a link get any: an element that no other set holds is missing from every
 intersection, so a set with too many of them is linked with nothing.
 
-Sets that share a signature make a group around one of them, the pivot. In a group of few sets, one task
-compares them all. In a larger one, they are compared with the pivot only. A set that the
+Sets that share a signature make a group around one of them, the pivot, and groups that share a set hang
+together. If few sets do, each is sent once, to one task that compares them all. Otherwise, so it is with
+single groups of few sets; in a larger group, sets are compared with the pivot only. A set that the
 pivot isn't linked with can only be linked to sets that differ from the pivot in nearly the same elements,
 so the rarest of those elements make the next, smaller buckets. This goes on until no bucket is left, and
 loses no connection.
@@ -27,6 +28,8 @@ from streamtally.llm.components import smallest_reachable
 from streamtally.llm.exchange import Answers, ask_all, by_id, in_blocks, lookup, repeated, shortened
 from streamtally.session import cut_lineage
 
+# Elements of all sets together that one task compares.
+_TASK_SHINGLES = 1 << 23
 _SETS = "doc_id long, n_shingles long, set_name long, signatures array<long>, shingles array<long>"
 
 
@@ -148,16 +151,20 @@ def _compare_all(percent: int):
         borders = np.concatenate([[0], np.cumsum(sizes)])
         different, elements = np.unique(sets.flatten().to_numpy(), return_inverse=True)
         component, links = np.arange(len(ids)), []
+        held = np.zeros(len(different), bool)
         for i in range(len(ids) - 1):
-            held = np.zeros(len(different), np.int64)
-            held[elements[borders[i] : borders[i + 1]]] = 1
-            later = borders[i + 1 : -1]
-            both = np.add.reduceat(held[elements[later[0] :]], later - later[0])
-            linked = both * 100 >= (sizes[i] + sizes[i + 1 :] - both) * percent
-            for j in np.flatnonzero(linked) + i + 1:
+            own = elements[borders[i] : borders[i + 1]]
+            held[own] = True
+            # Sets that are connected already, and those of too different a size, need no comparing.
+            later = np.flatnonzero(component[i + 1 :] != component[i]) + i + 1
+            alike = np.minimum(sizes[later], sizes[i]) * 100 >= np.maximum(sizes[later], sizes[i]) * percent
+            for j in later[alike]:
                 if component[j] != component[i]:
-                    links.append((ids[i], ids[j]))
-                    component[component == component[j]] = component[i]
+                    both = np.count_nonzero(held[elements[borders[j] : borders[j + 1]]])
+                    if both * 100 >= (sizes[i] + sizes[j] - both) * percent:
+                        links.append((ids[i], ids[j]))
+                        component[component == component[j]] = component[i]
+            held[own] = False
         return pa.table({"a": pa.array([a for a, _ in links], pa.int64()), "b": pa.array([b for _, b in links], pa.int64())})
 
     return compare
@@ -166,6 +173,7 @@ def _compare_all(percent: int):
 def _links(sets: DataFrame, percent: int, few: int) -> DataFrame:
     """Links between different sets (id, signatures, shingles) that connect all linked ones: a, b."""
     own = sets.select("id", "shingles")
+    lengths = sets.select("id", F.size("shingles").alias("length"))
     other = sets.select(F.col("id").alias("pivot"), F.col("shingles").alias("pivot_shingles"))
     members = sets.select("id", F.size("signatures").alias("weight"), F.explode("signatures").alias("bucket"), F.lit(True).alias("open"), F.lit(True).alias("near"))
     links = None
@@ -174,12 +182,21 @@ def _links(sets: DataFrame, percent: int, few: int) -> DataFrame:
         pivots = members.groupBy("bucket").agg((-best["id"]).alias("pivot"), F.count("*").alias("n"), F.max("open").alias("any_open"), F.max("near").alias("any_near"))
         pairs = members.join(pivots.where("n > 1 and any_open and any_near"), "bucket").where("id != pivot").select("id", "weight", "pivot").distinct()
         pairs = cut_lineage(pairs)
-        groups = pairs.groupBy("pivot").agg(F.count("*").alias("others"))
-        small = groups.where(F.col("others") < few).select("pivot")
+        # The sets that hang together by any pairs, if one task can compare them all.
+        together = cut_lineage(smallest_reachable(pairs.select(F.col("id").alias("a"), F.col("pivot").alias("b"))))
+        together = together.select("id", F.col("component_id").alias("group"))
+        together = together.unionByName(together.select(F.col("group").alias("id"), "group").distinct())
+        sizes = together.join(lengths, "id").groupBy("group").agg(F.count("*").alias("n"), F.sum("length").alias("size"))
+        fitting = sizes.where((F.col("n") <= few) & (F.col("size") <= _TASK_SHINGLES)).select("group")
+        whole = cut_lineage(together.join(fitting, "group"))
+        pairs = pairs.join(whole.select("id"), "id", "left_anti")
+        groups = pairs.join(lengths, "id").groupBy("pivot").agg(((F.count("*") < few) & (F.sum("length") <= _TASK_SHINGLES)).alias("small"))
+        small = groups.where("small").select("pivot")
         grouped = pairs.join(small, "pivot").select("pivot", "id").unionByName(small.select("pivot", F.col("pivot").alias("id")))
-        found = cut_lineage(grouped.join(own, "id").groupBy("pivot").applyInArrow(_compare_all(percent), "a long, b long"))
+        grouped = grouped.withColumnRenamed("pivot", "group").unionByName(whole.select("group", "id"))
+        found = cut_lineage(grouped.join(own, "id").groupBy("group").applyInArrow(_compare_all(percent), "a long, b long"))
         links = found if links is None else links.unionByName(found)
-        large = groups.where(F.col("others") >= few).select("pivot")
+        large = groups.where("not small").select("pivot")
         if large.isEmpty():
             return links
         compared = (
@@ -200,7 +217,7 @@ def _links(sets: DataFrame, percent: int, few: int) -> DataFrame:
         members = _smaller_buckets(compared.join(unsettled, "pivot", "left_semi"), percent)
 
 
-def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80, few: int = 256) -> DataFrame:
+def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80, few: int = 4096) -> DataFrame:
     """The component of every document under links between nearly equal sets of ``width``-word shingles.
 
     ``docs`` has doc_id and text; other columns are ignored. A-Z are lower-cased; words are runs of

@@ -11,7 +11,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from streamtally.llm import suffix_dedup
+from streamtally.llm import jaccard_join, suffix_dedup
 from streamtally.llm.chat_format import conversation_digest
 from streamtally.llm.decontamination import find_benchmark_items
 from streamtally.llm.exact_dedup import exact_duplicates
@@ -285,3 +285,12 @@ def test_long_copies_are_settled_as_a_whole():
     block = suffix_dedup._Block(pa.table({"doc_id": [1, 2, 3], "text": [text, text, text]}), 100)
     nothing = np.zeros(0, np.uint64), np.zeros(0, bool)
     assert not len(block.windows([nothing] * 3)[0])
+
+
+def test_a_set_with_several_pivots_is_sent_once(spark, monkeypatch):
+    def sent(percent):
+        return lambda group: pa.table({"a": group["id"], "b": group["id"]})
+
+    monkeypatch.setattr(jaccard_join, "_compare_all", sent)
+    sets = spark.createDataFrame([(i, [i, i + 1], [1, 2, 3]) for i in range(6)], "id long, signatures array<long>, shingles array<long>")
+    assert sorted(r.a for r in jaccard_join._links(sets, 90, 256).collect()) == list(range(6))
