@@ -88,17 +88,14 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, sample: int = 10_000, steps
 def _fit(data: np.ndarray, borders: np.ndarray, toxic: np.ndarray, steps: int, least_share: float) -> ToxicityModel:
     weights, bias = np.zeros(_DIMENSIONS), -6.0
     in_docs, in_toxic = np.zeros(_DIMENSIONS), np.zeros(_DIMENSIONS)
-    parts, texts, sentences = [], [np.zeros(0, np.int64)], 0
+    parts = []
     for first, last in pieces(borders, _PIECE):
         read = _read(data[borders[first] : borders[last]], borders[first : last + 1] - borders[first])
         sentence = np.repeat(np.arange(len(read.text)), np.diff(read.first_word))
         in_text = np.unique(read.text[sentence] * _DIMENSIONS + read.words)
         in_docs += np.bincount(in_text % _DIMENSIONS, minlength=_DIMENSIONS)
         in_toxic += np.bincount(in_text % _DIMENSIONS, toxic[first + in_text // _DIMENSIONS], _DIMENSIONS)
-        parts.append((read.words.astype(np.int32), (sentence + sentences).astype(np.int32)))
-        texts.append(read.text + first)
-        sentences += len(read.text)
-    text = np.concatenate(texts)
+        parts.append((read.words.astype(np.int32), read.first_word.astype(np.int32), read.text.astype(np.int32), toxic[first:last]))
     if not in_docs.any():
         return ToxicityModel(weights.astype(np.float32), bias)
 
@@ -106,23 +103,33 @@ def _fit(data: np.ndarray, borders: np.ndarray, toxic: np.ndarray, steps: int, l
     # Weights are never negative, so words that make it no likelier are left out.
     prior, rate = (toxic.sum() + 1) / (len(toxic) + 2), (in_toxic + 0.1) / (in_docs + 2)
     odds = np.log(rate / (1 - rate)) - np.log(prior / (1 - prior))
-    weights = np.maximum(0, odds) * (in_docs >= max(3, least_share * len(toxic)))
-    parts = [(w[used], s[used]) for w, s in parts for used in [weights[w] > 0]]
-    words, word_sentence = (np.concatenate(x) for x in zip(*parts, strict=True))
-    del parts, texts
-    borders = np.searchsorted(word_sentence, np.arange(sentences + 1))
-    mean, square = np.zeros(_DIMENSIONS + 1), np.zeros(_DIMENSIONS + 1)
+    start = np.maximum(0, odds) * (in_docs >= max(3, least_share * len(toxic)))
+    known = np.flatnonzero(start)
+    number = np.full(_DIMENSIONS, -1, np.int32)
+    number[known] = np.arange(len(known))
+    for i, (words, first_word, text, labels) in enumerate(parts):
+        words = number[words]
+        kept = np.concatenate([[0], np.cumsum(words >= 0)])
+        parts[i] = words[words >= 0], kept[first_word], text, labels
+
+    # One part of the texts at a time, so that a step needs little memory beside the words themselves.
+    fitted = start[known]
+    mean, square = np.zeros(len(known) + 1), np.zeros(len(known) + 1)
     for step in range(1, steps + 1):
-        chance, any_ = _scores(_sums(weights[words], borders) + bias, text, len(toxic))
-        any_ = np.maximum(any_, 1e-9)
-        pull = chance * ((any_ - toxic) / np.where(toxic > 0, any_, 1.0) * (toxic > 0) + (toxic <= 0))[text]
-        slope = np.append(np.bincount(words, pull[word_sentence], _DIMENSIONS) + 0.01 * weights + 1.0, pull.sum())
+        slope = np.append(0.01 * fitted + 1.0, 0.0)
+        for words, first_word, text, labels in parts:
+            chance, any_ = _scores(_sums(fitted[words], first_word) + bias, text, len(labels))
+            any_ = np.maximum(any_, 1e-9)
+            pull = chance * ((any_ - labels) / np.where(labels > 0, any_, 1.0) * (labels > 0) + (labels <= 0))[text]
+            slope[:-1] += np.bincount(words, np.repeat(pull, np.diff(first_word)), len(known))
+            slope[-1] += pull.sum()
         mean = 0.9 * mean + 0.1 * slope
         square = 0.99 * square + 0.01 * slope**2
         move = 0.2 * (mean / (1 - 0.9**step)) / (np.sqrt(square / (1 - 0.99**step)) + 1e-3)
         # Words can only make a sentence likelier to be toxic, so harmless company never hides an insult.
-        weights = np.maximum(0, weights - move[:-1])
+        fitted = np.maximum(0, fitted - move[:-1])
         bias -= move[-1]
+    weights[known] = fitted
     return ToxicityModel(weights.astype(np.float32), float(bias))
 
 

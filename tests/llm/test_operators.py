@@ -2,6 +2,7 @@
 
 import random
 import re
+import tracemalloc
 import zlib
 from collections import Counter
 from hashlib import sha256
@@ -11,7 +12,8 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from streamtally.llm import jaccard_join, suffix_dedup
+from streamtally.llm import jaccard_join, suffix_dedup, toxicity
+from streamtally.llm.arrays import text_bytes
 from streamtally.llm.chat_format import conversation_digest
 from streamtally.llm.decontamination import find_benchmark_items
 from streamtally.llm.exact_dedup import exact_duplicates
@@ -294,3 +296,15 @@ def test_a_set_with_several_pivots_is_sent_once(spark, monkeypatch):
     monkeypatch.setattr(jaccard_join, "_compare_all", sent)
     sets = spark.createDataFrame([(i, [i, i + 1], [1, 2, 3]) for i in range(6)], "id long, signatures array<long>, shingles array<long>")
     assert sorted(r.a for r in jaccard_join._links(sets, 90, 256).collect()) == list(range(6))
+
+
+def test_learning_toxicity_needs_little_memory():
+    rng = random.Random(2)
+    words = ["".join(rng.choices("abcdefghij", k=5)) for _ in range(500)]
+    texts = [" ".join(rng.choices(words[: 500 if i % 2 else 400], k=8000)) for i in range(160)]
+    data, borders = text_bytes(pa.chunked_array([texts]))
+    tracemalloc.start()
+    toxicity._fit(data, borders, np.arange(160) % 2.0, 2, 0.002)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 14 * len(data)
