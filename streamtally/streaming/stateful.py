@@ -51,15 +51,19 @@ def windowed_counts(stream: DataFrame, out_dir: str, checkpoint: str, topic: str
 
     Windows are written once the watermark passes their end. State is bounded by the watermark, so a stream started
     with a new checkpoint counts afresh; its windows are added to those that an earlier one wrote.
+
+    State holds one row per open window and partition, with the window's records, each once. Their words are counted when
+    the window is written, so that no word and no record needs a state row of its own.
     """
     s = stream.where(F.col("topic") == F.lit(topic)).withWatermark("timestamp", watermark)
-    s = s.dropDuplicatesWithinWatermark(["topic", "partition", "offset"])
-    words = explode_words(s.select("timestamp", decode_utf8("value").alias("text")))
-    counts = words.groupBy(F.window("timestamp", f"{seconds} seconds"), "word").agg(F.count(F.lit(1)).alias("count"))
-    out = counts.select(F.col("window.start").alias("window_start"), F.col("window.end").alias("window_end"), "word", "count")
+    records = F.collect_set(F.struct("offset", decode_utf8("value").alias("text"))).alias("records")
+    windows = s.groupBy(F.window("timestamp", f"{seconds} seconds"), "partition").agg(records)
+    out = windows.select(F.col("window.start").alias("window_start"), F.col("window.end").alias("window_end"), "records.text")
 
     def write(batch: DataFrame, number: int) -> None:
-        overwrite_partitions(batch.withColumn("micro_batch", F.lit(number).cast("bigint")), f"{out_dir}/windows", ["micro_batch"])
+        words = explode_words(batch.select("window_start", "window_end", F.explode("text").alias("text")))
+        counts = words.groupBy("window_start", "window_end", "word").agg(F.count(F.lit(1)).alias("count"))
+        overwrite_partitions(counts.withColumn("micro_batch", F.lit(number).cast("bigint")), f"{out_dir}/windows", ["micro_batch"])
 
     run_until_caught_up(out, checkpoint, continuing(write, checkpoint, f"{out_dir}/windows"))
 
