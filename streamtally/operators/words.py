@@ -14,13 +14,16 @@ from pyspark.sql import functions as F
 
 from streamtally.functions.text import decode_utf8, space_split
 from streamtally.functions.timebuckets import floor_time
-from streamtally.operators.records import distinct_records
+from streamtally.operators.records import KEY, dealt_by_size, distinct_records
 
 
-def record_texts(log: DataFrame, *cols: str | Column) -> DataFrame:
-    """One row per record with its decoded body as ``text`` plus ``cols``."""
-    recs = distinct_records(log, "value", *cols)
-    return recs.withColumn("text", decode_utf8("value")).drop("value")
+def record_texts(log: DataFrame, *cols: str | Column, together: Sequence[str] = KEY) -> DataFrame:
+    """One row per record with its decoded body as ``text`` plus ``cols``.
+
+    A large log is dealt to tasks by ``together``: columns in which copies of a record agree.
+    """
+    rows = dealt_by_size(log.select(*KEY, "value", *cols), log.count(), *together)
+    return rows.distinct().withColumn("text", decode_utf8("value")).drop("value")
 
 
 def explode_words(texts: DataFrame, text_col: str = "text", with_pos: bool = False) -> DataFrame:
