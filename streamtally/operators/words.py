@@ -51,8 +51,11 @@ def count_words(log: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 
 
 def interval_counts(log: DataFrame, seconds: int, name: str = "batch_start") -> DataFrame:
-    """Word counts per epoch-aligned interval of record time."""
-    texts = record_texts(log, floor_time("timestamp", seconds).alias(name))
+    """Word counts per epoch-aligned interval of record time.
+
+    In a large log the records of an interval meet in one task, so its words are counted without another shuffle.
+    """
+    texts = record_texts(log, floor_time("timestamp", seconds).alias(name), together=[name])
     return explode_words(texts).groupBy(name, "word").agg(F.count(F.lit(1)).alias("count"))
 
 
