@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from streamtally.operators import records
+from streamtally.operators.search_index import MessageIndex
 from streamtally.operators.words import first_seen, interval_counts, record_texts
 from tests.helpers import rows_of_spark
 
@@ -26,8 +27,13 @@ def test_tasks_follow_the_number_of_records(log, monkeypatch):
     assert record_texts(log).rdd.getNumPartitions() == 24
 
 
-def test_a_large_log_gives_the_same_rows(log, monkeypatch):
-    jobs = [lambda: interval_counts(log, 6), lambda: first_seen(log)]
-    small = [rows_of_spark(job()) for job in jobs]
+def test_a_large_log_gives_the_same_rows(spark, log, scratch, monkeypatch):
+    def index(name):
+        found = MessageIndex(spark, f"{scratch}/{name}")
+        found.add(log)
+        return found.words()
+
+    jobs = [lambda _: interval_counts(log, 6), lambda _: first_seen(log), index]
+    small = [rows_of_spark(job("small")) for job in jobs]
     monkeypatch.setattr(records, "TEXTS_PER_TASK", 20)
-    assert [rows_of_spark(job()) for job in jobs] == small
+    assert [rows_of_spark(job("large")) for job in jobs] == small
