@@ -70,6 +70,14 @@ def spans(inside: np.ndarray, borders: np.ndarray) -> tuple[np.ndarray, np.ndarr
     return starts, ends, np.searchsorted(starts, borders)
 
 
+def distinct(values: np.ndarray) -> np.ndarray:
+    """The different values in ascending order; for 64-bit names, sorting is many times faster than ``np.unique``."""
+    ordered = np.sort(values)
+    keep = np.ones(len(ordered), bool)
+    keep[1:] = ordered[1:] != ordered[:-1]
+    return ordered[keep]
+
+
 def scramble(x: np.ndarray) -> np.ndarray:
     """A bijection of 64-bit values in which every input bit moves every output bit."""
     x = x ^ (x >> np.uint64(32))
@@ -136,7 +144,7 @@ def covered(starts: np.ndarray, width: int | np.ndarray, n: int) -> np.ndarray:
     steps = np.zeros(n + 1, np.int32)
     steps[starts] += 1
     np.subtract.at(steps, starts + width, 1)
-    return np.cumsum(steps[:n]) > 0
+    return np.cumsum(steps[:n], dtype=np.int32) > 0
 
 
 def sums_by_text(values: np.ndarray, borders: np.ndarray) -> np.ndarray:

@@ -18,6 +18,8 @@ from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from streamtally.llm.arrays import distinct
+
 T = TypeVar("T")
 
 _SENT = "owner int, block int, question int, keys binary"
@@ -99,16 +101,23 @@ Answers = list[tuple[np.ndarray, np.ndarray]]
 def lookup(keys: np.ndarray, answer: tuple[np.ndarray, np.ndarray]) -> np.ndarray:
     """The answered bit of each key; keys may repeat and come in any order."""
     asked, bits = answer
-    return bits[np.searchsorted(asked, keys)] if len(asked) else np.zeros(len(keys), bool)
+    if not len(asked):
+        return np.zeros(len(keys), bool)
+    # Searching in ascending order stays in the processor's cache.
+    order = np.argsort(keys)
+    found = np.empty((len(keys), *bits.shape[1:]), bool)
+    found[order] = bits[np.searchsorted(asked, keys[order])]
+    return found
 
 
 def repeated(keys: np.ndarray) -> np.ndarray:
     """Whether each key occurs more than once in this array."""
-    ordered = np.sort(keys)
-    twice = ordered[1:][ordered[1:] == ordered[:-1]]
-    if not len(twice):
-        return np.zeros(len(keys), bool)
-    return twice[np.minimum(np.searchsorted(twice, keys), len(twice) - 1)] == keys
+    order = np.argsort(keys)
+    same = keys[order[1:]] == keys[order[:-1]]
+    found = np.zeros(len(keys), bool)
+    found[order[1:][same]] = True
+    found[order[:-1][same]] = True
+    return found
 
 
 def by_id(docs: pa.Table) -> pa.Table:
@@ -125,7 +134,7 @@ def _sender(read, earlier_asks: Sequence, ask, question: int, owners: int):
         rows = []
         if docs.num_rows:
             state = read(docs)
-            keys = np.unique(ask(state, _replay(state, earlier_asks, answers)))
+            keys = distinct(ask(state, _replay(state, earlier_asks, answers)))
             cuts = [0, *np.searchsorted(keys, _owner_borders(owners)), len(keys)]
             rows = [(o, keys[a:b]) for o, (a, b) in enumerate(zip(cuts[:-1], cuts[1:], strict=True)) if b > a]
         return pa.table(
@@ -150,7 +159,7 @@ def _replay(state, asks: Sequence, answers: pa.Table | None) -> Answers:
     for row in answers.to_pylist() if answers is not None else []:
         by_question.setdefault(row["question"], []).append((row["owner"], row["bits"]))
     for question, ask in enumerate(asks):
-        keys = np.unique(ask(state, known))
+        keys = distinct(ask(state, known))
         bits = [np.zeros(0, bool)]
         for _, packed in sorted(by_question.get(question, [])):
             count, *_ = np.frombuffer(packed[:8], "<u8")

@@ -23,7 +23,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from streamtally.llm.arrays import lower_ascii, name_spans, name_windows, scramble, text_bytes, word_spans
+from streamtally.llm.arrays import distinct, lower_ascii, name_spans, name_windows, scramble, text_bytes, word_spans
 from streamtally.llm.components import smallest_reachable
 from streamtally.llm.exchange import Answers, ask_all, by_id, in_blocks, lookup, repeated, shortened
 from streamtally.session import cut_lineage
@@ -54,7 +54,7 @@ class _Block:
         self.sets = []
         for a, b in zip(by_text[:-1], by_text[1:], strict=True):
             own = words[a:b]
-            self.sets.append(np.unique(name_windows(own, min(width, len(own))) if len(own) else own))
+            self.sets.append(distinct(name_windows(own, min(width, len(own))) if len(own) else own))
         self.names = np.array([scramble(s).sum(dtype=np.uint64) + np.uint64(len(s)) for s in self.sets], np.uint64)
         self.different: np.ndarray | None = None
         self.signed: tuple[np.ndarray, np.ndarray] | None = None

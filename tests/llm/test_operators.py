@@ -13,7 +13,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from streamtally.llm import jaccard_join, suffix_dedup, toxicity
-from streamtally.llm.arrays import text_bytes
+from streamtally.llm.arrays import distinct, text_bytes
 from streamtally.llm.chat_format import conversation_digest
 from streamtally.llm.decontamination import find_benchmark_items
 from streamtally.llm.exact_dedup import exact_duplicates
@@ -308,3 +308,9 @@ def test_learning_toxicity_needs_little_memory():
     peak = tracemalloc.get_traced_memory()[1]
     tracemalloc.stop()
     assert peak < 14 * len(data)
+
+
+def test_distinct_names():
+    names = np.random.default_rng(3).integers(0, 1 << 62, 500, np.uint64) << np.uint64(2)
+    for some in (names[:0], names[:1], np.concatenate([names, names[::3], names[:9]])):
+        assert distinct(some).tolist() == sorted(set(some.tolist()))
