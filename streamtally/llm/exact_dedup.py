@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from streamtally.llm.exchange import Answers, ask_all, in_blocks, lookup, repeated
+from streamtally.llm.exchange import Answers, ask_all, lookup, repeated
 from streamtally.session import cut_lineage
 
 _COLUMNS = "doc_id long, text_sha256 string, normalised binary"
@@ -54,8 +54,7 @@ def exact_duplicates(docs: DataFrame) -> DataFrame:
     them are marked as kept when theirs is the id that stays. Returns doc_id, keep_id, group_size, kept,
     text_sha256.
     """
-    blocks = in_blocks(docs.select("doc_id", "text"), "doc_id")
-    marked = cut_lineage(ask_all(blocks, _Texts, [(_fingerprints, False)], _mark, _COLUMNS))
+    marked = cut_lineage(ask_all(docs.select("doc_id", "text"), _Texts, [(_fingerprints, False)], _mark, _COLUMNS))
     groups = (
         marked.where("normalised is not null")
         .groupBy("text_sha256")

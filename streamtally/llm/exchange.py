@@ -24,6 +24,8 @@ T = TypeVar("T")
 
 _SENT = "owner int, block int, question int, keys binary"
 _ANSWERED = "block int, owner int, question int, bits binary"
+# Each block sends to each owner, so a table has no more owners than this many bytes of text each.
+_OWNER_TEXT = 1 << 21
 
 
 def encode_sorted(keys: np.ndarray) -> bytes:
@@ -80,7 +82,11 @@ def in_blocks(docs: DataFrame, order: str, per_partition: int = 2) -> DataFrame:
     borders (one number per block) reach the driver. Rows with equal ``order`` share a block.
     """
     partitions = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    count = max(2, partitions * per_partition)
+    return _deal(docs, order, max(2, partitions * per_partition))
+
+
+def _deal(docs: DataFrame, order: str, count: int) -> DataFrame:
+    partitions = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     at = [i / count for i in range(1, count)]
     found = docs.agg(F.percentile_approx(order, at, 20 * count).alias("at")).first()["at"] or [0]
     splits = [float("-inf"), *sorted({float(x) for x in found if x is not None}), float("inf")]
@@ -192,24 +198,31 @@ def _answerer(earlier_only: bool | None):
     return answer
 
 
+def _owners(docs: DataFrame) -> int:
+    """How many tasks answer: one per shuffle partition, fewer for a small table."""
+    size = docs.agg(F.sum(F.octet_length("text")).alias("size")).first()["size"] or 0
+    return min(int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")), size // _OWNER_TEXT + 1)
+
+
 def ask_all(
-    blocks: DataFrame,
+    docs: DataFrame,
     read: Callable[[pa.Table], T],
     questions: Sequence[tuple[Callable[[T, Answers], np.ndarray], bool | None]],
     finish: Callable[[T, Answers], pa.Table],
     schema: str,
 ) -> DataFrame:
-    """Put questions about keys to all blocks in turn, then finish each block with all answers.
+    """Put questions about keys to all blocks of ``docs`` (doc_id, text) in turn, then finish each with all answers.
 
     ``read(docs)`` prepares a block, once per task. A question is (keys, earlier_only): ``keys(prepared,
     answers so far)`` gives the block's 64-bit keys, and each comes back with a bit: whether another block
     holds it too, or with ``earlier_only`` whether a block of smaller ids does; None gives both bits. ``finish(prepared,
     answers)`` returns the block's result rows.
     """
-    partitions = int(blocks.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    partitions, owners = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")), _owners(docs)
+    blocks = _deal(docs, "doc_id", 2 * owners)
     answers, asks = None, []
     for question, (ask, earlier_only) in enumerate(questions):
-        send = _sender(read, list(asks), ask, question, partitions)
+        send = _sender(read, list(asks), ask, question, owners)
         documents = blocks.groupBy("block")
         sent = documents.cogroup(answers.groupBy("block")) if asks else documents
         got = sent.applyInArrow(send, _SENT).groupBy("owner").applyInArrow(_answerer(earlier_only), _ANSWERED)

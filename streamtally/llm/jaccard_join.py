@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from streamtally.llm.arrays import distinct, lower_ascii, name_spans, name_windows, scramble, text_bytes, word_spans
 from streamtally.llm.components import smallest_reachable
-from streamtally.llm.exchange import Answers, ask_all, by_id, in_blocks, lookup, repeated, shortened
+from streamtally.llm.exchange import Answers, ask_all, by_id, lookup, repeated, shortened
 from streamtally.session import cut_lineage
 
 # Elements of all sets together that one task compares.
@@ -227,13 +227,13 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80, few: int
     smallest doc_id reachable by links). Groups of at most ``few`` sets are compared in one task; the result
     doesn't depend on it. A document with a null id is a component of its own, without id.
     """
-    blocks = in_blocks(docs.select("doc_id", "text").where("doc_id is not null"), "doc_id")
+    known = docs.select("doc_id", "text").where("doc_id is not null")
     questions = [
         (lambda block, _: block.names, True),
         (lambda block, answers: block.elements(answers), False),
         (lambda block, answers: block.signatures(answers)[0], False),
     ]
-    found = cut_lineage(ask_all(blocks, lambda docs: _Block(docs, width, percent), questions, _finish, _SETS))
+    found = cut_lineage(ask_all(known, lambda docs: _Block(docs, width, percent), questions, _finish, _SETS))
     groups = found.where("n_shingles > 0").groupBy("set_name").agg(F.min("doc_id").alias("first_id"))
     sets = found.where("shingles is not null").select(F.col("doc_id").alias("id"), "signatures", "shingles")
     components = smallest_reachable(_links(sets, percent, few)).withColumnRenamed("id", "first_id")

@@ -25,7 +25,7 @@ from streamtally.llm.arrays import (
     window_fits,
     word_spans,
 )
-from streamtally.llm.exchange import Answers, ask_all, by_id, in_blocks, lookup, repeated
+from streamtally.llm.exchange import Answers, ask_all, by_id, lookup, repeated
 
 _FAR = 1 << 40
 _RESULT = "doc_id long, n_words long, n_removed long, text string"
@@ -166,5 +166,4 @@ def remove_repeated_passages(docs: DataFrame, width: int = 13, rounds: int = 2)
             }
         )
 
-    blocks = in_blocks(docs.select("doc_id", "text"), "doc_id")
-    return ask_all(blocks, _Block, [(symbols, False), (windows, True)], remove, _RESULT)
+    return ask_all(docs.select("doc_id", "text"), _Block, [(symbols, False), (windows, True)], remove, _RESULT)

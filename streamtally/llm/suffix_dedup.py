@@ -20,8 +20,8 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from streamtally.llm.arrays import covered, name_spans, pieces, scramble, sums_by_text, text_bytes, window_fits
-from streamtally.llm.exchange import Answers, ask_all, by_id, in_blocks, lookup, repeated
+from streamtally.llm.arrays import covered, distinct, name_spans, pieces, scramble, sums_by_text, text_bytes, window_fits
+from streamtally.llm.exchange import Answers, ask_all, by_id, lookup, repeated
 
 _SEED = 16
 _PIECE = 1 << 18
@@ -88,7 +88,7 @@ def _stretches(data: np.ndarray, borders: np.ndarray, width: int) -> tuple[np.nd
         lanes = np.ndarray((len(data) - 7,), "<u8", data, strides=(1,))
         often = np.uint64((1 << 64) // _STRETCH)
         cuts += [np.flatnonzero(lanes[i : i + _PIECE] * _FACTORS[1] < often) + i for i in range(0, len(lanes), _PIECE)]
-    starts = np.unique(np.concatenate(cuts))
+    starts = distinct(np.concatenate(cuts))
     starts = starts[starts < len(data)]
     ends = np.minimum(np.append(starts[1:], len(data)) + width - 1, borders[np.searchsorted(borders, starts, "right")])
     long = ends - starts >= width
@@ -138,7 +138,7 @@ class _Block:
             fits = np.flatnonzero(window_fits(borders[first : last + 1] - borders[first], self.width))
             used = np.zeros(len(half), bool)
             used[at[fits]] = True
-            number = (np.cumsum(used) - 1 + count).astype(np.int32)
+            number = np.cumsum(used, dtype=np.int32) + np.int32(count - 1)
             halves.append(scramble(half[used]))
             count += len(halves[-1])
             self.parts.append((int(borders[first]), fits.astype(np.int32), number[at[fits]], full[fits]))
@@ -198,10 +198,9 @@ def remove_repeated_strings(docs: DataFrame, width: int = 100) -> DataFrame:
             }
         )
 
-    blocks = in_blocks(docs.select("doc_id", "text"), "doc_id")
     questions = [
         (lambda block, _: block.stretches(), True),
         (lambda block, answers: block.halves(answers), False),
         (lambda block, answers: np.concatenate(block.windows(answers)[1:]), True),
     ]
-    return ask_all(blocks, lambda docs: _Block(docs, width), questions, remove, _RESULT)
+    return ask_all(docs.select("doc_id", "text"), lambda docs: _Block(docs, width), questions, remove, _RESULT)

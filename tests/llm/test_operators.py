@@ -12,7 +12,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from streamtally.llm import jaccard_join, suffix_dedup, toxicity
+from streamtally.llm import exchange, jaccard_join, suffix_dedup, toxicity
 from streamtally.llm.arrays import distinct, text_bytes
 from streamtally.llm.chat_format import conversation_digest
 from streamtally.llm.decontamination import find_benchmark_items
@@ -59,6 +59,12 @@ def empty(spark):
     return spark.createDataFrame([], SCHEMA)
 
 
+@pytest.fixture(autouse=True)
+def many_blocks(monkeypatch):
+    """Cut the small tables of these tests into as many blocks as large ones."""
+    monkeypatch.setattr(exchange, "_OWNER_TEXT", 1)
+
+
 def test_sorted_keys_round_trip():
     rng = np.random.default_rng(1)
     for n, top in ((1, 9), (2, 1 << 63), (5000, 1 << 62), (5000, 6000)):
@@ -314,3 +320,11 @@ def test_distinct_names():
     names = np.random.default_rng(3).integers(0, 1 << 62, 500, np.uint64) << np.uint64(2)
     for some in (names[:0], names[:1], np.concatenate([names, names[::3], names[:9]])):
         assert distinct(some).tolist() == sorted(set(some.tolist()))
+
+
+def test_a_small_table_sends_few_messages(docs, monkeypatch):
+    """With many shuffle partitions, too: otherwise their number would count twice, for blocks and for owners."""
+    monkeypatch.setattr(exchange, "_OWNER_TEXT", 1 << 21)
+    assert exchange._owners(docs) == 1
+    monkeypatch.setattr(exchange, "_OWNER_TEXT", 1)
+    assert exchange._owners(docs) == 8
