@@ -14,7 +14,7 @@ from streamtally.llm.jaccard_join import near_duplicates
 from streamtally.llm.jobs import END_OF_TEXT, default_tokenizer
 from streamtally.llm.mixing import mixed_documents
 from streamtally.llm.token_files import document_tokens, write_token_files
-from streamtally.llm.toxicity import fit_toxicity, held_out, score_toxicity
+from streamtally.llm.toxicity import fit_toxicity, held_out, with_toxicity
 from streamtally.session import new_run_dir
 from streamtally.sources.tables import table_path
 
@@ -22,8 +22,14 @@ from streamtally.sources.tables import table_path
 def drop_toxic(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
     """Documents that score below 0.3; the model learns from the labelled ones among them."""
     model = fit_toxicity(docs, spark.read.parquet(table_path(base_dir, "labels")).where(~held_out()))
-    toxic = score_toxicity(docs, model).where("score >= 0.3").select(F.col("doc_id").alias("_id")).distinct()
-    return docs.join(toxic, docs["doc_id"].eqNullSafe(toxic["_id"]), "left_anti")
+    path = new_run_dir(spark, "corpus-toxicity")
+    with_toxicity(docs, model).select("document", "score").write.parquet(path)
+    scored = spark.read.parquet(path)
+    kept = scored.where("score < 0.3").select("document.*")
+    # An id goes with all its rows. Texts are shuffled for that only if some id has toxic and other texts.
+    mixed = scored.groupBy(F.col("document.doc_id").alias("_id")).agg(F.min("score").alias("_least"), F.max("score").alias("_most"))
+    mixed = mixed.where("_least < 0.3 and _most >= 0.3").select("_id")
+    return kept if mixed.isEmpty() else kept.join(mixed, kept["doc_id"].eqNullSafe(mixed["_id"]), "left_anti")
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:

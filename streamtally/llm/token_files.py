@@ -16,12 +16,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from streamtally.llm.arrays import name_spans, text_bytes
+from streamtally.llm.arrays import distinct, name_spans, pieces, text_bytes
 from streamtally.llm.exchange import by_id, in_blocks
 
 _PACKS = "block int, pack int, first_id long, n_ids long, id_bits int, doc_ids array<long>, doc_lengths array<long>, ids binary"
 _PACK_IDS = 1 << 18
 _KNOWN_PIECES = 1 << 21
+_PIECE = 1 << 20
 
 
 def pack_ids(ids: np.ndarray, bits: int) -> bytes:
@@ -57,7 +58,7 @@ def _cuts(data: np.ndarray, borders: np.ndarray) -> np.ndarray:
     solid = accented | ((last > 32) & (last < 127))
     sign = np.isin(data[1:], np.frombuffer(b".,;:!?", np.uint8))
     inner = np.flatnonzero((white[1:] & solid) | (sign & letter)) + 1
-    return np.union1d(inner, borders)
+    return distinct(np.concatenate([inner, borders]))
 
 
 class PieceEncoder:
@@ -87,7 +88,12 @@ class PieceEncoder:
         self.names, self.at, self.lengths = (np.insert(old, place, new) for old, new in ((self.names, names), (self.at, at), (self.lengths, lengths)))
 
     def encode(self, data: np.ndarray, borders: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of all texts end to end, and how many each text has."""
+        """The ids of all texts end to end, and how many each text has; a part of the texts at a time, to save memory."""
+        parts = [self._encode(data[borders[a] : borders[b]], borders[a : b + 1] - borders[a]) for a, b in pieces(borders, _PIECE)]
+        ids, counts = zip((np.zeros(0, np.uint32), np.zeros(0, np.int64)), *parts, strict=True)
+        return np.concatenate(ids), np.concatenate(counts)
+
+    def _encode(self, data: np.ndarray, borders: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         if not len(data):
             return np.zeros(0, np.uint32), np.zeros(len(borders) - 1, np.int64)
         cuts = _cuts(data, borders)

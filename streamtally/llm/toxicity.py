@@ -14,8 +14,9 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, StringType, StructType
 
-from streamtally.llm.arrays import lower_ascii, name_spans, pieces, spans, text_bytes
+from streamtally.llm.arrays import distinct, lower_ascii, name_spans, pieces, spans, text_bytes
 
 _DIMENSIONS = 1 << 18
 _PIECE = 1 << 20
@@ -51,7 +52,7 @@ def _read(data: np.ndarray, borders: np.ndarray) -> _Sentences:
     sentence = np.searchsorted(s_starts, starts, "right") - 1
     parts = [ends, *(np.minimum(ends, starts + n) for n in _STEMS)]
     hashed = [(name_spans(low, starts, to) >> np.uint64(46)).astype(np.int64) for to in parts]
-    both = np.unique(np.concatenate([sentence * _DIMENSIONS + h for h in hashed]))
+    both = distinct(np.concatenate([sentence * _DIMENSIONS + h for h in hashed]))
     sentence, words = both // _DIMENSIONS, both % _DIMENSIONS
     text = np.repeat(np.arange(len(borders) - 1), np.diff(by_text))
     return _Sentences(words, np.searchsorted(sentence, np.arange(len(s_starts) + 1)), text, s_starts, s_ends)
@@ -92,7 +93,7 @@ def _fit(data: np.ndarray, borders: np.ndarray, toxic: np.ndarray, steps: int, l
     for first, last in pieces(borders, _PIECE):
         read = _read(data[borders[first] : borders[last]], borders[first : last + 1] - borders[first])
         sentence = np.repeat(np.arange(len(read.text)), np.diff(read.first_word))
-        in_text = np.unique(read.text[sentence] * _DIMENSIONS + read.words)
+        in_text = distinct(read.text[sentence] * _DIMENSIONS + read.words)
         in_docs += np.bincount(in_text % _DIMENSIONS, minlength=_DIMENSIONS)
         in_toxic += np.bincount(in_text % _DIMENSIONS, toxic[first + in_text // _DIMENSIONS], _DIMENSIONS)
         parts.append((read.words.astype(np.int32), read.first_word.astype(np.int32), read.text.astype(np.int32), toxic[first:last]))
@@ -138,31 +139,48 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, threshold: float = 0.3
 
     One row per row of ``docs``. A text that is null or has no words scores 0.
     """
-    weights, bias = model.weights, model.bias
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            data, borders = text_bytes(pa.chunked_array([batch["text"]]))
-            scores, offending = [], []
-            for first, last in pieces(borders, _PIECE):
-                part, cuts = data[borders[first] : borders[last]], borders[first : last + 1] - borders[first]
-                read = _read(part, cuts)
-                logits = _sums(weights[read.words], read.first_word) + bias
-                logits[np.diff(read.first_word) == 0] = -30
-                chance, any_ = _scores(logits, read.text, last - first)
-                scores.append(np.clip(any_, 0, 1))
-                found: list[list[str]] = [[] for _ in range(last - first)]
-                for i in np.flatnonzero(chance >= threshold):
-                    found[read.text[i]].append(part[read.start[i] : read.end[i]].tobytes().decode("utf-8", "replace").strip())
-                offending += found
-            yield pa.record_batch(
-                [batch["doc_id"], pa.array(np.concatenate([np.zeros(0), *scores])), pa.array(offending, pa.list_(pa.string()))],
-                names=["doc_id", "score", "offending"],
-            )
+            scores, offending = _score_texts(batch["text"], model, threshold)
+            yield pa.record_batch([batch["doc_id"], scores, offending], names=["doc_id", "score", "offending"])
 
     return docs.select("doc_id", "text").mapInArrow(score, _SCORED)
 
 
+def with_toxicity(docs: DataFrame, model: ToxicityModel, threshold: float = 0.3) -> DataFrame:
+    """Every row of ``docs`` as it is, in the struct ``document``, beside score and offending as in ``score_toxicity``.
+
+    Texts stay where they are read: nothing is shuffled to bring them and their scores together.
+    """
+    rows = docs.select(F.struct("*").alias("document"))
+
+    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            scores, offending = _score_texts(batch["document"].field("text"), model, threshold)
+            yield pa.record_batch([batch["document"], scores, offending], names=["document", "score", "offending"])
+
+    return rows.mapInArrow(score, StructType([*rows.schema]).add("score", "double").add("offending", ArrayType(StringType())))
+
+
+def _score_texts(texts: pa.Array, model: ToxicityModel, threshold: float) -> tuple[pa.Array, pa.Array]:
+    """The score of each text, and its sentences that alone reach ``threshold``."""
+    data, borders = text_bytes(pa.chunked_array([texts]))
+    scores, offending = [], []
+    for first, last in pieces(borders, _PIECE):
+        part, cuts = data[borders[first] : borders[last]], borders[first : last + 1] - borders[first]
+        read = _read(part, cuts)
+        logits = _sums(model.weights[read.words], read.first_word) + model.bias
+        logits[np.diff(read.first_word) == 0] = -30
+        chance, any_ = _scores(logits, read.text, last - first)
+        scores.append(np.clip(any_, 0, 1))
+        found: list[list[str]] = [[] for _ in range(last - first)]
+        for i in np.flatnonzero(chance >= threshold):
+            found[read.text[i]].append(part[read.start[i] : read.end[i]].tobytes().decode("utf-8", "replace").strip())
+        offending += found
+    return pa.array(np.concatenate([np.zeros(0), *scores])), pa.array(offending, pa.list_(pa.string()))
+
+
 def held_out(doc_id: str = "doc_id"):
     """Whether a document's label is kept for testing: a quarter of all ids, by their checksum."""
     return F.coalesce(F.crc32(F.col(doc_id).cast("string")) % 4 == 2, F.lit(False))

@@ -24,7 +24,7 @@ from streamtally.llm.mixing import mix_sources, mixed_documents
 from streamtally.llm.substring_dedup import remove_repeated_passages
 from streamtally.llm.suffix_dedup import remove_repeated_strings
 from streamtally.llm.token_files import pack_ids, unpack_ids
-from streamtally.llm.toxicity import fit_toxicity, score_toxicity
+from streamtally.llm.toxicity import fit_toxicity, score_toxicity, with_toxicity
 
 SCHEMA = "doc_id long, text string, source string, block int, size int"
 
@@ -328,3 +328,24 @@ def test_a_small_table_sends_few_messages(docs, monkeypatch):
     assert exchange._owners(docs) == 1
     monkeypatch.setattr(exchange, "_OWNER_TEXT", 1)
     assert exchange._owners(docs) == 8
+
+
+def test_texts_stay_in_place_beside_their_toxicity(spark, rows, capsys):
+    docs = spark.createDataFrame(rows, SCHEMA)
+    model = toxicity.ToxicityModel(np.full(1 << 18, 0.01, np.float32), -3.0)
+    beside = with_toxicity(docs, model)
+    beside.explain()
+    assert "Exchange" not in capsys.readouterr().out
+    scores = {r.doc_id: r.score for r in score_toxicity(docs, model).collect()}
+    assert sorted((*r.document, r.score) for r in beside.collect()) == [(*r, scores[r[0]]) for r in rows]
+
+
+def test_a_toxic_text_takes_all_rows_of_its_id_along(spark, scratch):
+    from corpus_pipeline import drop_toxic
+
+    # Texts and labels are made up for the test.
+    rows = [(i, "You are a nasty fool." if i % 2 else "A walk in the sun.") for i in range(40)]
+    rows += [(1, "A walk in the sun."), (None, "You are a nasty fool."), (None, "A walk in the sun."), (50, None)]
+    spark.createDataFrame([(i, i % 2) for i in range(40)], "doc_id long, toxic int").write.parquet(f"{scratch}/labels.parquet")
+    kept = drop_toxic(spark, spark.createDataFrame(rows, "doc_id long, text string"), scratch)
+    assert sorted(r.doc_id for r in kept.collect()) == [*range(0, 40, 2), 50]
