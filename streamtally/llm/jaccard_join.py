@@ -6,9 +6,11 @@ are the same in both sets. Hashes of all such choices are the signatures, made p
 Only sets that can have a link get any: an element that no other set holds is missing from every
 intersection, so a set with too many of them is linked with nothing.
 
-Sets that share a signature make a group around one of them, the pivot, and groups that share a set hang
-together. If few sets do, each is sent once, to one task that compares them all. Otherwise, so it is with
-single groups of few sets; in a larger group, sets are compared with the pivot only. A set that the
+Sets that share a signature make a group around one of them, the pivot. Most sets in a group are only
+half similar, and a set is in many groups, so at first groups of few sets get outlines, a few bits per element.
+These rule out nearly all pairs without a link and split groups into smaller ones. Groups that share a set
+hang together: if few sets do, each is sent once, to one task that compares them all. Otherwise, so it is with
+single groups; in a group of many sets, sets are compared with the pivot only. A set that the
 pivot isn't linked with can only be linked to sets that differ from the pivot in nearly the same elements,
 so the rarest of those elements make the next, smaller buckets. This goes on until no bucket is left, and
 loses no connection.
@@ -30,7 +32,7 @@ from streamtally.session import cut_lineage
 
 # Elements of all sets together that one task compares.
 _TASK_SHINGLES = 1 << 23
-_SETS = "doc_id long, n_shingles long, set_name long, signatures array<long>, shingles array<long>"
+_SETS = "doc_id long, n_shingles long, set_name long, signatures array<long>, shingles array<long>, outline binary"
 
 
 @cache
@@ -42,6 +44,17 @@ def _bands(percent: int) -> list[int]:
     return tops
 
 
+def _outline(shingles: np.ndarray) -> bytes:
+    """Whether an odd number of elements falls on each bit; there are at least two bits per element.
+
+    Two outlines differ in no more bits than their sets do in elements. Their length in bits is a power of two,
+    at least 64, and the two halves of one, combined by exclusive or, are the outline of half the length.
+    """
+    bits = max(64, 1 << (2 * len(shingles) - 1).bit_length())
+    odd = np.bincount((shingles & np.uint64(bits - 1)).astype(np.int64), minlength=bits) & 1
+    return np.packbits(odd.astype(np.uint8)).tobytes()
+
+
 class _Block:
     """The shingle sets of a block of documents in id order."""
 
@@ -112,6 +125,7 @@ def _finish(block: _Block, answers: Answers) -> pa.Table:
             "set_name": pa.array(block.names.view(np.int64)),
             "signatures": pa.array([s if len(s) else None for s in signs], pa.list_(pa.int64())),
             "shingles": pa.array([x.view(np.int64) if len(s) else None for x, s in zip(block.sets, signs, strict=True)], pa.list_(pa.int64())),
+            "outline": pa.array([_outline(x) if len(s) else None for x, s in zip(block.sets, signs, strict=True)], pa.binary()),
         }
     )
 
@@ -142,6 +156,40 @@ def _smaller_buckets(compared: DataFrame, percent: int) -> DataFrame:
     )
 
 
+def _split(percent: int):
+    """Splits a group into those of sets that may be linked by their outlines; sets that are left alone are dropped.
+
+    A new group is named by its members, so that equal ones found around several pivots are one.
+    """
+
+    def split(group: pa.Table) -> pa.Table:
+        group = group.sort_by([("length", "ascending"), ("id", "ascending")])
+        ids, sizes = group["id"].to_numpy(), group["length"].to_numpy().astype(np.int64)
+        outlines = group["outline"].to_pylist()
+        widths = np.array([len(x) for x in outlines])
+        component = np.arange(len(ids))
+        for width in np.unique(widths):
+            first, last = np.searchsorted(widths, [width, width + 1])
+            end = int(np.searchsorted(sizes * percent, sizes[last - 1] * 100, "right"))
+            folded = np.array([np.bitwise_xor.reduce(np.frombuffer(x, "<u8").reshape(-1, width // 8), axis=0) for x in outlines[first:end]])
+            for i in range(first, last):
+                near = int(np.searchsorted(sizes * percent, sizes[i] * 100, "right"))
+                later = np.flatnonzero(component[i + 1 : near] != component[i]) + i + 1
+                differ = np.bitwise_count(folded[later - first] ^ folded[i - first]).sum(axis=1, dtype=np.int64)
+                maybe = later[differ * (100 + percent) <= (sizes[later] + sizes[i]) * (100 - percent)]
+                if len(maybe):
+                    component[np.isin(component, component[maybe])] = component[i]
+        _, component, members = np.unique(component, return_inverse=True, return_counts=True)
+        least = np.full(len(members), np.iinfo(np.int64).max)
+        np.minimum.at(least, component, ids)
+        names = np.zeros(len(members), np.uint64)
+        np.add.at(names, component, scramble(ids.view(np.uint64)))
+        kept = members[component] > 1
+        return pa.table({"group": names.view(np.int64)[component][kept], "least": least[component][kept], "id": ids[kept]})
+
+    return split
+
+
 def _compare_all(percent: int):
     """Makes links that connect all linked sets of a small group."""
 
@@ -171,9 +219,10 @@ def _compare_all(percent: int):
 
 
 def _links(sets: DataFrame, percent: int, few: int) -> DataFrame:
-    """Links between different sets (id, signatures, shingles) that connect all linked ones: a, b."""
+    """Links between different sets (id, signatures, shingles, outline) that connect all linked ones: a, b."""
     own = sets.select("id", "shingles")
     lengths = sets.select("id", F.size("shingles").alias("length"))
+    outlines = sets.select("id", F.size("shingles").alias("length"), "outline")
     other = sets.select(F.col("id").alias("pivot"), F.col("shingles").alias("pivot_shingles"))
     members = sets.select("id", F.size("signatures").alias("weight"), F.explode("signatures").alias("bucket"), F.lit(True).alias("open"), F.lit(True).alias("near"))
     links = None
@@ -182,26 +231,29 @@ def _links(sets: DataFrame, percent: int, few: int) -> DataFrame:
         pivots = members.groupBy("bucket").agg((-best["id"]).alias("pivot"), F.count("*").alias("n"), F.max("open").alias("any_open"), F.max("near").alias("any_near"))
         pairs = members.join(pivots.where("n > 1 and any_open and any_near"), "bucket").where("id != pivot").select("id", "weight", "pivot").distinct()
         pairs = cut_lineage(pairs)
-        # The sets that hang together by any pairs, if one task can compare them all.
-        together = cut_lineage(smallest_reachable(pairs.select(F.col("id").alias("a"), F.col("pivot").alias("b"))))
+        groups = pairs.join(lengths, "id").groupBy("pivot").agg(((F.count("*") < few) & (F.sum("length") <= _TASK_SHINGLES)).alias("small"))
+        groups = cut_lineage(groups)
+        small, large = groups.where("small").select("pivot"), groups.where("not small").select("pivot")
+        near = pairs.join(small, "pivot").select("pivot", "id").unionByName(small.select("pivot", F.col("pivot").alias("id")))
+        near = near.join(outlines, "id").groupBy("pivot").applyInArrow(_split(percent), "group long, least long, id long")
+        near = cut_lineage(near.distinct())
+        pairs = pairs.join(large, "pivot")
+        # The sets that hang together by any groups, if one task can compare them all.
+        edges = near.select(F.col("id").alias("a"), F.col("least").alias("b")).unionByName(pairs.select(F.col("id").alias("a"), F.col("pivot").alias("b")))
+        together = cut_lineage(smallest_reachable(edges))
         together = together.select("id", F.col("component_id").alias("group"))
         together = together.unionByName(together.select(F.col("group").alias("id"), "group").distinct())
         sizes = together.join(lengths, "id").groupBy("group").agg(F.count("*").alias("n"), F.sum("length").alias("size"))
         fitting = sizes.where((F.col("n") <= few) & (F.col("size") <= _TASK_SHINGLES)).select("group")
         whole = cut_lineage(together.join(fitting, "group"))
         pairs = pairs.join(whole.select("id"), "id", "left_anti")
-        groups = pairs.join(lengths, "id").groupBy("pivot").agg(((F.count("*") < few) & (F.sum("length") <= _TASK_SHINGLES)).alias("small"))
-        small = groups.where("small").select("pivot")
-        grouped = pairs.join(small, "pivot").select("pivot", "id").unionByName(small.select("pivot", F.col("pivot").alias("id")))
-        grouped = grouped.withColumnRenamed("pivot", "group").unionByName(whole.select("group", "id"))
+        grouped = near.join(whole.select("id"), "id", "left_anti").select("group", "id").unionByName(whole.select("group", "id"))
         found = cut_lineage(grouped.join(own, "id").groupBy("group").applyInArrow(_compare_all(percent), "a long, b long"))
         links = found if links is None else links.unionByName(found)
-        large = groups.where("not small").select("pivot")
-        if large.isEmpty():
+        if pairs.isEmpty():
             return links
         compared = (
-            pairs.join(large, "pivot")
-            .join(other, "pivot")
+            pairs.join(other, "pivot")
             .join(own, "id")
             .withColumn("added", F.array_except("shingles", "pivot_shingles"))
             .withColumn("size", F.size("shingles"))
@@ -235,7 +287,7 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80, few: int
     ]
     found = cut_lineage(ask_all(known, lambda docs: _Block(docs, width, percent), questions, _finish, _SETS))
     groups = found.where("n_shingles > 0").groupBy("set_name").agg(F.min("doc_id").alias("first_id"))
-    sets = found.where("shingles is not null").select(F.col("doc_id").alias("id"), "signatures", "shingles")
+    sets = found.where("shingles is not null").select(F.col("doc_id").alias("id"), "signatures", "shingles", "outline")
     components = smallest_reachable(_links(sets, percent, few)).withColumnRenamed("id", "first_id")
     placed = groups.join(components, "first_id", "left").select("set_name", F.coalesce("component_id", "first_id").alias("component_id"))
     named = found.select("doc_id", "n_shingles", "set_name").join(placed, "set_name", "left")

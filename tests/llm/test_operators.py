@@ -151,6 +151,30 @@ def test_near_duplicates_among_many_similar_texts(spark, width, percent, few):
     assert found == want
 
 
+def test_only_sets_that_may_be_linked_are_compared(spark, monkeypatch):
+    # Made-up texts that share 150 of 200 words: alike enough to meet, too different for a link. Only the last two have one.
+    rng = random.Random(3)
+    common = [f"w{i}" for i in range(150)]
+    rows = [(i, " ".join(common + [f"w{rng.randrange(9999)}" for _ in range(50)])) for i in range(60)]
+    rows.append((60, rows[-1][1] + " end"))
+    compared = spark.sparkContext.accumulator(0)
+    compare_all = jaccard_join._compare_all
+
+    def counting(percent):
+        compare = compare_all(percent)
+
+        def count(group):
+            compared.add(group.num_rows)
+            return compare(group)
+
+        return count
+
+    monkeypatch.setattr(jaccard_join, "_compare_all", counting)
+    found = {r.doc_id: r.component_id for r in near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert found == {i: min(i, 59) for i in range(61)}
+    assert compared.value == 2
+
+
 def test_benchmark_items(spark, docs, rows, empty):
     words = rows[0][1].split()
     items = [(1, " ".join(words[60:95])), (2, "never seen words in any of these texts"), (3, None), (4, "one two")]
