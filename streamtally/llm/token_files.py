@@ -7,6 +7,7 @@ unpacks any part with a few numpy operations and nothing else.
 
 from __future__ import annotations
 
+import os
 from collections.abc import Iterator
 from functools import lru_cache
 from zlib import crc32
@@ -21,7 +22,7 @@ from streamtally.llm.exchange import by_id, in_blocks
 
 _PACKS = "block int, pack int, first_id long, n_ids long, id_bits int, doc_ids array<long>, doc_lengths array<long>, ids binary"
 _PACK_IDS = 1 << 18
-_KNOWN_PIECES = 1 << 21
+_KNOWN_PIECES = 1 << 20
 _PIECE = 1 << 20
 
 
@@ -67,6 +68,8 @@ class PieceEncoder:
     def __init__(self, tokenizer_json: str):
         from tokenizers import Tokenizer
 
+        # A Spark task has one core; more threads only keep more memory each.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
         self.forget()
 
