@@ -18,6 +18,7 @@ loses no connection.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from functools import cache
 
 import numpy as np
@@ -32,7 +33,7 @@ from streamtally.session import cut_lineage
 
 # Elements of all sets together that one task compares.
 _TASK_SHINGLES = 1 << 23
-_SETS = "doc_id long, n_shingles long, set_name long, signatures array<long>, shingles array<long>, outline binary"
+_SETS = "doc_id long, n_shingles long, set_name long, signatures array<long>, shingles array<long>"
 
 
 @cache
@@ -55,6 +56,15 @@ def _outline(shingles: np.ndarray) -> bytes:
     return np.packbits(odd.astype(np.uint8)).tobytes()
 
 
+def _outlines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        sets = batch["shingles"]
+        borders = np.concatenate([[0], np.cumsum(sets.value_lengths().to_numpy())])
+        shingles = sets.flatten().to_numpy().view(np.uint64)
+        outlines = [_outline(shingles[a:b]) for a, b in zip(borders[:-1], borders[1:], strict=True)]
+        yield pa.record_batch([batch["id"], pa.array(np.diff(borders), pa.int64()), pa.array(outlines, pa.binary())], names=["id", "length", "outline"])
+
+
 class _Block:
     """The shingle sets of a block of documents in id order."""
 
@@ -125,7 +135,6 @@ def _finish(block: _Block, answers: Answers) -> pa.Table:
             "set_name": pa.array(block.names.view(np.int64)),
             "signatures": pa.array([s if len(s) else None for s in signs], pa.list_(pa.int64())),
             "shingles": pa.array([x.view(np.int64) if len(s) else None for x, s in zip(block.sets, signs, strict=True)], pa.list_(pa.int64())),
-            "outline": pa.array([_outline(x) if len(s) else None for x, s in zip(block.sets, signs, strict=True)], pa.binary()),
         }
     )
 
@@ -219,10 +228,10 @@ def _compare_all(percent: int):
 
 
 def _links(sets: DataFrame, percent: int, few: int) -> DataFrame:
-    """Links between different sets (id, signatures, shingles, outline) that connect all linked ones: a, b."""
+    """Links between different sets (id, signatures, shingles) that connect all linked ones: a, b."""
     own = sets.select("id", "shingles")
     lengths = sets.select("id", F.size("shingles").alias("length"))
-    outlines = sets.select("id", F.size("shingles").alias("length"), "outline")
+    outlines = cut_lineage(own.mapInArrow(_outlines, "id long, length long, outline binary"))
     other = sets.select(F.col("id").alias("pivot"), F.col("shingles").alias("pivot_shingles"))
     members = sets.select("id", F.size("signatures").alias("weight"), F.explode("signatures").alias("bucket"), F.lit(True).alias("open"), F.lit(True).alias("near"))
     links = None
@@ -287,7 +296,7 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80, few: int
     ]
     found = cut_lineage(ask_all(known, lambda docs: _Block(docs, width, percent), questions, _finish, _SETS))
     groups = found.where("n_shingles > 0").groupBy("set_name").agg(F.min("doc_id").alias("first_id"))
-    sets = found.where("shingles is not null").select(F.col("doc_id").alias("id"), "signatures", "shingles", "outline")
+    sets = found.where("shingles is not null").select(F.col("doc_id").alias("id"), "signatures", "shingles")
     components = smallest_reachable(_links(sets, percent, few)).withColumnRenamed("id", "first_id")
     placed = groups.join(components, "first_id", "left").select("set_name", F.coalesce("component_id", "first_id").alias("component_id"))
     named = found.select("doc_id", "n_shingles", "set_name").join(placed, "set_name", "left")
